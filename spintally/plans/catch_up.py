@@ -24,9 +24,9 @@ def catch_up(tables: Tables, snapshots: SnapshotStore, settings: RunSettings, la
     days, keys_checked = {}, False
     for run_date in date_range(settings.run_date, last):
         day = snapshots.day(run_date)
-        if not day.is_complete(run_basis(tables, settings.on(run_date))):
+        if not (day.succeeded and day.basis == run_basis(tables, settings.on(run_date))):
             day = run_rollover(tables, snapshots, settings.on(run_date), check_keys=not keys_checked)
-            keys_checked = all(step["ok"] for step in day.steps)
+            keys_checked = day.succeeded
         days[run_date] = day
         tables |= day.tables()
     return days
