@@ -1,9 +1,13 @@
 """Tracks that a listener has not heard yet and is likely to play.
 
-On radio, taste shows in the choice of stations. The model is a mixture: a listener's affinity for a
-track sums, over stations, the listener's share of attention for the station times the track's share in
-the station's profile. Both shares are learned from recent plays and reactions. Popularity in the group
-adds a trace to every track, which orders all those that no profile of the listener holds.
+On radio, taste shows in the choice of stations. A listener reaches a track through a station with a
+strength of the listener's share of attention for the station times the track's share in the station's
+airplay, and the affinity is that of the strongest such path. Both shares are learned from recent plays
+and reactions. Popularity in the group is one more, faint path, which leads to every track.
+
+Along one path the order of tracks is the same for all listeners. A listener's `n` best unheard tracks
+therefore lie within the first `n` places of some path, extended by one for each track they have heard.
+Only those places are looked up, and the result is the exact top `n` of all tracks in the group.
 """
 
 from __future__ import annotations
@@ -14,42 +18,33 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spintally.functions.columns import SCORE_DECIMALS
 from spintally.model import GROUP_TRACK_KEY, LISTENER_KEY, STATION_KEY, USER_KEY
 from spintally.operators.activity import daily_activity
 from spintally.operators.joins import join_lookup
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
+from spintally.session import in_parallel
 from spintally.sources.scratch import materialize
 
 HALF_LIFE_DAYS = 21
-# The number of tracks that describe a station in the model.
-PROFILE_TRACKS = 100
 
 # How much each count speaks for a track, and how much popularity weighs beside a listener's own taste.
 _APPROVAL = {"plays": 1.0, "skips": -0.25, "likes": 1.0, "dislikes": -0.5, "shares": 1.0}
 _POPULARITY_WEIGHT = 1e-4
 
+# Interest is counted in whole millionths, so that sums and ties do not depend on the order of adding.
+_UNITS = 1_000_000
+
 
 def recommend_tracks(counts: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For every listener, `n` tracks that the group had played by `cutoff` and they had not; all if fewer."""
-    interest = materialize(_interest(counts, cutoff), "interest")
-    heard = interest.select(*LISTENER_KEY, "track_id").distinct()
-    offers = _from_stations(interest).unionByName(_from_popularity(heard, n))
-    candidates = (
-        offers.unionByName(heard.withColumn("heard", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*LISTENER_KEY, "track_id")
-        .agg(F.round(F.sum("affinity"), SCORE_DECIMALS).alias("affinity"), F.count("heard").alias("heard"))
-        .filter("heard = 0")
-    )
-    best = top_ranked(candidates, LISTENER_KEY, [F.desc("affinity"), F.asc("track_id")], n, "track_rank")
-    return best.select(*LISTENER_KEY, "track_rank", "track_id", "affinity")
+    return best_unheard(materialize(learn_interest(counts, cutoff), "interest"), n)
 
 
-def _interest(counts: DataFrame, cutoff: date) -> DataFrame:
-    """For each key with a play, a positive weight that fades with age and grows slowly with approval."""
+def learn_interest(counts: DataFrame, cutoff: date) -> DataFrame:
+    """For each key with a play, a positive `weight` that fades with age and grows slowly with approval."""
     approval = F.expr(" + ".join(f"{weight}D * {name}" for name, weight in _APPROVAL.items()))
     fading = F.pow(0.5, F.datediff(F.lit(cutoff), "startdate") / HALF_LIFE_DAYS)
-    weight = F.sum(F.log1p(F.greatest(approval, F.lit(0.0))) * fading) + 1e-6
+    weight = F.sum(F.floor(F.log1p(F.greatest(approval, F.lit(0.0))) * fading * _UNITS)) + 1
     return (
         daily_activity(counts)
         .filter(F.col("startdate") <= cutoff)
@@ -60,34 +55,44 @@ def _interest(counts: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _shares(interest: DataFrame, whole: Sequence[str], part: str, name: str) -> DataFrame:
-    parts = interest.groupBy(*whole, part).agg(F.sum("weight").alias("weight"))
-    wholes = parts.groupBy(*whole).agg(F.sum("weight").alias("whole"))
-    return join_lookup(parts, wholes, whole).selectExpr(*whole, part, f"weight / whole AS {name}")
+def best_unheard(interest: DataFrame, n: int) -> DataFrame:
+    """Each listener's `n` unheard tracks of highest affinity, given the rows of `learn_interest`."""
+    heard = interest.select(*LISTENER_KEY, "track_id").distinct()
+    depths = heard.groupBy(*LISTENER_KEY).agg((F.count("*") + n).alias("depth"))
+    by_station, by_popularity = in_parallel(
+        interest.sparkSession, lambda: _through_stations(interest, depths), lambda: _through_popularity(heard, depths)
+    )
+    candidates = (
+        by_station.unionByName(by_popularity)
+        .unionByName(heard.withColumn("heard", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*LISTENER_KEY, "track_id")
+        .agg(F.max("affinity").alias("affinity"), F.count("heard").alias("heard"))
+        .filter("heard = 0")
+    )
+    best = top_ranked(candidates, LISTENER_KEY, [F.desc("affinity"), F.asc("track_id")], n, "track_rank")
+    return best.select(*LISTENER_KEY, "track_rank", "track_id", "affinity")
 
 
-def _from_stations(interest: DataFrame) -> DataFrame:
+def _through_stations(interest: DataFrame, depths: DataFrame) -> DataFrame:
     airplay = _shares(interest, STATION_KEY, "track_id", "share")
-    profiles = (
-        top_ranked(airplay, STATION_KEY, [F.desc("share"), F.asc("track_id")], PROFILE_TRACKS, "place")
-        .groupBy(*STATION_KEY)
-        .agg(F.collect_list(F.struct("track_id", "share")).alias("profile"))
-    )
-    return (
-        join_lookup(_shares(interest, LISTENER_KEY, "station_id", "attention"), profiles, STATION_KEY)
-        .select(*LISTENER_KEY, "attention", F.inline("profile"))
-        .selectExpr(*LISTENER_KEY, "track_id", "attention * share AS affinity")
+    rotation = ranked(airplay, STATION_KEY, [F.desc("share"), F.asc("track_id")], "place")
+    lengths = rotation.groupBy(*STATION_KEY).agg(F.count("*").alias("tracks"))
+    paths = join_lookup(_shares(interest, LISTENER_KEY, "station_id", "attention"), depths, LISTENER_KEY)
+    paths = join_lookup(paths, lengths, STATION_KEY).withColumn("depth", F.least("depth", "tracks"))
+    return leading_rows(paths, rotation, STATION_KEY, "depth", "place").selectExpr(
+        *LISTENER_KEY, "track_id", "attention * share AS affinity"
     )
 
 
-def _from_popularity(heard: DataFrame, n: int) -> DataFrame:
-    """The group's most heard tracks, going `n` places further than the listener has heard tracks.
-
-    That always includes `n` unheard ones if the group has them, without pairing listeners and tracks.
-    """
+def _through_popularity(heard: DataFrame, depths: DataFrame) -> DataFrame:
     audiences = heard.groupBy(*GROUP_TRACK_KEY).agg(F.count("*").alias("listeners"))
     chart = ranked(audiences, ["group_id"], [F.desc("listeners"), F.asc("track_id")], "place")
-    listeners = heard.groupBy(*LISTENER_KEY).agg((F.count("*") + n).alias("depth"))
-    return leading_rows(listeners, chart, ["group_id"], "depth", "place").select(
+    return leading_rows(depths, chart, ["group_id"], "depth", "place").select(
         *LISTENER_KEY, "track_id", (_POPULARITY_WEIGHT / F.col("place")).alias("affinity")
     )
+
+
+def _shares(interest: DataFrame, whole: Sequence[str], part: str, name: str) -> DataFrame:
+    parts = interest.groupBy(*whole, part).agg(F.sum("weight").alias("weight"))
+    wholes = parts.groupBy(*whole).agg(F.sum("weight").alias("whole"))
+    return join_lookup(parts, wholes, whole).selectExpr(*whole, part, f"weight / whole AS {name}")

@@ -1,13 +1,15 @@
 """The models beat their baselines on held-out days, and cannot see those days."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spintally.model import COUNTS, LISTENER_KEY, TRACK_KEY, USER_KEY
 from spintally.models.forecast import forecast_week
 from spintally.models.lapse import predict_lapses
-from spintally.models.recommendations import recommend_tracks
+from spintally.models.recommendations import best_unheard, recommend_tracks
 from spintally.models.segments import segment_listeners
 from spintally.models.skips import predict_skips
 from spintally.queries import predictions
@@ -61,7 +63,7 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, duck):
                FROM activity WHERE plays > 0 GROUP BY ALL HAVING bool_or(age BETWEEN 8 AND 37)"""
     assert_same_rows(result.drop("forecast_plays"), duck.sql(facts))
     rows = result.toArrow().to_pandas()
-    error, naive_error = ((rows[name] - rows.actual_plays).abs().mean() for name in ("forecast_plays", "last_week_plays"))
+    error, naive_error = rows[["forecast_plays", "last_week_plays"]].sub(rows.actual_plays, axis=0).abs().mean()
     assert rows.forecast_plays.between(0, np.inf, inclusive="left").all() and error < 0.9 * naive_error
 
 
@@ -111,6 +113,29 @@ def test_every_listener_gets_ten_unheard_tracks_or_all_there_are(spark, request,
     assert ordered.groupby(list(LISTENER_KEY)).affinity.is_monotonic_decreasing.all()
 
 
+def test_recommendations_equal_scoring_every_track_for_every_listener(spark):
+    random, stations, tracks, users = np.random.default_rng(1), 4, 300, 30
+    weights = random.integers(1, 50, (stations, tracks, users)) * (random.random((stations, tracks, users)) < 0.03)
+    # One listener has heard the 150 tracks that lead a station, and nothing else.
+    weights[:, :, 0] = 0
+    weights[0, :150, 0] = 1000
+    found = np.argwhere(weights)
+    interest = pd.DataFrame(found, columns=USER_KEY[1:]).assign(group_id=1, weight=weights[tuple(found.T)])
+
+    share = weights.sum(2) / weights.sum((1, 2))[:, None]
+    attention = weights.sum(1) / weights.sum((0, 1))
+    heard = weights.any(0)
+    chart_place = np.argsort(np.argsort(-heard.sum(1), kind="stable")) + 1
+    affinity = np.maximum((share[:, :, None] * attention[:, None, :]).max(0), 1e-4 / chart_place[:, None])
+    affinity[heard | ~heard.any(1, keepdims=True)] = 0
+    best = np.argsort(-affinity, axis=0, kind="stable")[:10]
+
+    result = best_unheard(spark.createDataFrame(pa.Table.from_pandas(interest)), 10)
+    assert values(result, "user_id", "track_rank", "track_id") == [
+        (user, place + 1, best[place, user]) for user in range(users) for place in range(10)
+    ]
+
+
 def test_recommendations_are_played_more_often_than_popular_tracks(spark, sample_dir, duck):
     played = triples(duck.sql("FROM activity WHERE plays > 0 AND age BETWEEN 1 AND 7"))
 
