@@ -25,7 +25,7 @@ from spintally.model import (
     Table,
 )
 from spintally.operators.activity import complete_rows
-from spintally.operators.rollover import period_sums, sum_user_rows, with_period_flags
+from spintally.operators.rollover import period_sums, sum_counts, sum_user_rows, with_period_flags
 from spintally.settings import RunSettings
 
 
@@ -57,6 +57,40 @@ def missing_user_rows(users: DataFrame, counts: DataFrame, settings: RunSettings
     return as_state_rows(sums.join(users, list(USER_KEY), "left_anti"), USER_STATE, settings.run_date)
 
 
+def missing_track_rows(tracks: DataFrame, users: DataFrame, settings: RunSettings) -> DataFrame:
+    """Track rows for the station tracks that have user rows but no row, and so never reach a ranking.
+
+    They hold their user rows' sums and are stamped the day before, so that the next rollover takes them.
+    """
+    totals = [sum_or_zero(name).alias(name) for name in LIFETIME_TOTALS]
+    orphans = sum_user_rows(users, *totals).join(tracks, list(TRACK_KEY), "left_anti")
+    return as_state_rows(orphans.fillna(0), TRACK_STATE, settings.days_back(1))
+
+
+def released_user_rows(users: DataFrame, counts: DataFrame, settings: RunSettings) -> DataFrame:
+    """A stamp and true counters for the user rows that no rollover will put right, with the `reason`.
+
+    'no_stamp': a row without a stamp is never due. 'frozen': a row from before the run date that has no
+    count row in the lookback keeps counters other than 0 for good, and they inflate its track row.
+    """
+    sums = sum_counts(counts, settings, F.count("*").alias("count_rows")).alias("fresh")
+    is_blank = F.expr(" AND ".join(f"stored.{name} <=> 0" for name in USER_STATE.counters()))
+    is_frozen = (F.col("stamp_date") < settings.run_date) & F.col("count_rows").isNull() & ~is_blank
+    return (
+        users.alias("stored")
+        .join(sums, list(USER_KEY), "left")
+        .withColumn("reason", F.when(F.col("stamp_date").isNull(), "no_stamp").when(is_frozen, "frozen"))
+        .filter("reason IS NOT NULL")
+        .selectExpr(
+            *USER_KEY,
+            f"{date_literal(settings.run_date)} AS stamp_date",
+            *[f"0L AS {name}" for name in USER_STATE.counters("day")],
+            *[f"coalesce(fresh.{name}, 0) AS {name}" for name in USER_STATE.counters(*ROLLING_PERIODS)],
+            "reason",
+        )
+    )
+
+
 def dormant_user_rows(users: DataFrame, counts: DataFrame, settings: RunSettings) -> DataFrame:
     """User rows from before the run date without a like, a dislike or a count row in the lookback."""
     is_old = F.col("stamp_date").isNull() | (F.col("stamp_date") < settings.run_date)

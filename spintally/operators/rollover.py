@@ -49,14 +49,14 @@ def sum_counts(counts: DataFrame, settings: RunSettings, *more: Column) -> DataF
     return with_period_flags(recent, settings).groupBy(*USER_KEY).agg(*period_sums(), *more)
 
 
-def sum_user_rows(users: DataFrame) -> DataFrame:
-    """Week and month counters of every station track with user rows: sums, and listeners above 0."""
+def sum_user_rows(users: DataFrame, *more: Column) -> DataFrame:
+    """Week and month sums and listener counts, and any `more` aggregates, of every station track with user rows."""
     counters = []
     for period in ROLLING_PERIODS:
         prefix = f"current_{period}_"
         counters += [f"sum({prefix}{metric.name}) AS {prefix}{metric.name}" for metric in METRICS]
         counters += [f"count_if({prefix}{metric.name} > 0) AS {prefix}{metric.listeners}" for metric in METRICS]
-    return users.groupBy(*TRACK_KEY).agg(*map(F.expr, counters))
+    return users.groupBy(*TRACK_KEY).agg(*map(F.expr, counters), *more)
 
 
 def refresh(table: Table, state: DataFrame, sums: DataFrame, settings: RunSettings) -> Update:

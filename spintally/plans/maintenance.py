@@ -15,9 +15,11 @@ from spintally.operators.joins import join_lookup
 from spintally.operators.rebuilds import (
     dormant_user_rows,
     is_foldable,
+    missing_track_rows,
     missing_user_rows,
     monthly_rows,
     recount_lifetime_totals,
+    released_user_rows,
     upsert_totals,
 )
 from spintally.operators.trailing import listener_days, trailing_totals
@@ -45,9 +47,20 @@ def restate_late_changes(
 
 def insert_missing_user_rows(users: StoredTable, counts: DataFrame, settings: RunSettings) -> DataFrame:
     """Append a row for each key that has recent counts but no row. Existing files are not rewritten."""
-    before = users.version
-    users.append(missing_user_rows(users.read(), counts, settings))
-    return users.read(written_after=before)
+    return _inserted(users, missing_user_rows(users.read(), counts, settings))
+
+
+def insert_missing_track_rows(tracks: StoredTable, users: DataFrame, settings: RunSettings) -> DataFrame:
+    """Append a row for each station track that has user rows but no row. Existing files are not rewritten."""
+    return _inserted(tracks, missing_track_rows(tracks.read(), users, settings))
+
+
+def release_stuck_rows(users: StoredTable, counts: DataFrame, settings: RunSettings) -> DataFrame:
+    """Refresh the user rows that the rollover passes over for good. Their totals and scores stay."""
+    stored = users.read()
+    released = materialize(released_user_rows(stored, counts, settings).dropDuplicates(list(USER_KEY)), "released")
+    users.overwrite(update_from(stored, released.drop("reason"), USER_KEY).rows())
+    return released
 
 
 def archive_dormant_rows(
@@ -114,3 +127,9 @@ def publish_for_date(rows: DataFrame, location: str, run_date: date) -> DataFram
     table = StoredTable(rows.sparkSession, location, dated.schema, Layout("run_date"))
     table.replace([run_date], dated)
     return table.read([run_date]).drop("run_date")
+
+
+def _inserted(table: StoredTable, rows: DataFrame) -> DataFrame:
+    before = table.version
+    table.append(rows)
+    return table.read(written_after=before)

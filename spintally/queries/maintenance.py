@@ -29,6 +29,18 @@ def new_user_rows_insert(spark: SparkSession, data_dir: str, settings: RunSettin
     return maintenance.insert_missing_user_rows(users, read(spark, data_dir, COUNTS), settings)
 
 
+def new_track_rows_insert(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+    """Insert track rows for station tracks that have user rows but no row, and so are never ranked."""
+    tracks = stored_copy(spark, data_dir, TRACK_STATE)
+    return maintenance.insert_missing_track_rows(tracks, read(spark, data_dir, USER_STATE), settings)
+
+
+def stuck_user_rows_release(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+    """Refresh the user rows that the rollover never reaches: those without a stamp, and frozen ones."""
+    users = stored_copy(spark, data_dir, USER_STATE)
+    return maintenance.release_stuck_rows(users, read(spark, data_dir, COUNTS), settings)
+
+
 def dormant_user_rows_archive(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
     """Move user rows without recent activity or a lasting opinion to an archive, and return the archive."""
     users = stored_copy(spark, data_dir, USER_STATE)

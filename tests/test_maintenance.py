@@ -3,9 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spintally.model import CHANGES, COUNT_COLUMNS, COUNTS, LIFETIME_TOTALS, TRACK_STATE, USER_KEY, USER_STATE, USER_TOTALS
+from spintally.analytics.reconciliation import frozen_inflation, tracks_against_users
+from spintally.model import (
+    CHANGES,
+    COUNT_COLUMNS,
+    COUNTS,
+    LIFETIME_TOTALS,
+    TRACK_STATE,
+    USER_KEY,
+    USER_STATE,
+    USER_TOTALS,
+)
 from spintally.operators.rebuilds import is_foldable, user_totals_from_counts
-from spintally.operators.rollover import sum_counts
+from spintally.operators.rollover import refresh_users, sum_counts
 from spintally.plans import maintenance
 from spintally.queries.base import SETTINGS, read, stored_copy
 from spintally.sources.stored import StoredTable
@@ -38,6 +48,28 @@ def test_inserting_keeps_existing_rows_and_finds_nothing_the_second_time(users,
     assert_same_rows(users.read(), before.union(inserted))
 
 
+def test_after_inserting_track_rows_every_user_row_has_one(spark, awkward_dir):
+    users = read(spark, awkward_dir, USER_STATE)
+    tracks = stored_copy(spark, awkward_dir, TRACK_STATE)
+    before = tracks.read()
+    inserted = maintenance.insert_missing_track_rows(tracks, users, SETTINGS)
+    assert maintenance.insert_missing_track_rows(tracks, users, SETTINGS).isEmpty()
+    assert_same_rows(tracks.read(), before.union(inserted))
+    assert tracks_against_users(tracks.read(), users).filter("finding = 'no_track_row'").isEmpty()
+
+
+def test_releasing_ends_the_inflation_and_keeps_totals_scores_and_other_rows(users, counts):
+    before, key = users.read(), list(USER_KEY)
+    released = maintenance.release_stuck_rows(users, counts, SETTINGS)
+    after, kept = users.read(), [*key, *LIFETIME_TOTALS, "wilson_score"]
+    assert set(values(released, "reason")) == {("frozen",), ("no_stamp",)}
+    assert_same_rows(after[kept], before[kept])
+    assert_same_rows(after.join(released, key, "left_anti"), before.join(released, key, "left_anti"))
+    not_ahead = after.filter(F.col("stamp_date").isNull() | (F.col("stamp_date") <= TODAY))
+    assert frozen_inflation(refresh_users(not_ahead, counts, SETTINGS).rows(), SETTINGS).isEmpty()
+    assert maintenance.release_stuck_rows(users, counts, SETTINGS).isEmpty()
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2])
 def test_archive_and_table_hold_each_row_once_wherever_the_job_stops(
     spark, awkward_dir, home, users, counts, failing_commit
