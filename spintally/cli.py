@@ -13,8 +13,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from spintally.model import ALL_TABLES, JOB_TABLES, TRACK_STATE, TRACK_TOTALS, USER_STATE
-from spintally.plans.catch_up import catch_up
+from spintally.model import ALL_TABLES, JOB_TABLES, STATE_TABLES, TRACK_STATE, TRACK_TOTALS, USER_STATE
+from spintally.plans.catch_up import catch_up, write_update_set
 from spintally.plans.daily import RunRefusedError, run_rollover
 from spintally.plans.in_place import roll_over_catalog, roll_over_database, zero_fill_database
 from spintally.plans.live import LiveState
@@ -73,7 +73,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _rollover(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay]:
     """Run the daily job on Parquet tables and publish dated snapshots."""
-    snapshots = SnapshotStore(spark, args.output)
+    snapshots = _snapshots(spark, args)
     tables = _continued(_tables(spark, args), snapshots, args)
     if args.until:
         return list(catch_up(tables, snapshots, settings, args.until).values())
@@ -87,13 +87,13 @@ def _zero_fill(spark: SparkSession, args: Namespace, settings: RunSettings) -> N
 
 def _nightly(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay]:
     """Take in the three feeds, add missing state rows and run the daily job."""
-    job = NightlyJob(spark, args.output)
+    job = NightlyJob(spark, args.output, args.user_buckets)
     return [job.run(_continued(_tables(spark, args), job.snapshots, args), settings)]
 
 
 def _live_rollover(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay]:
     """Run the daily job beside the live-writer stream that has the same output folder."""
-    return [LiveState(spark, args.output, _tables(spark, args)).roll_over(settings)]
+    return [LiveState(spark, args.output, _tables(spark, args), args.user_buckets).roll_over(settings)]
 
 
 def _database(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay] | None:
@@ -102,12 +102,28 @@ def _database(spark: SparkSession, args: Namespace, settings: RunSettings) -> li
     database = Database(spark, args.url, properties, args.connections)
     if args.zero_fill:
         return zero_fill_database(database, _names(args), settings)
-    return [roll_over_database(database, _names(args), SnapshotStore(spark, args.output), settings)]
+    return [roll_over_database(database, _names(args), _snapshots(spark, args), settings)]
 
 
 def _catalog(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay]:
     """Run the daily job on catalog tables, which keep their names."""
-    return [roll_over_catalog(_names(args), SnapshotStore(spark, args.output), settings)]
+    return [roll_over_catalog(_names(args), _snapshots(spark, args), settings)]
+
+
+def _status(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay]:
+    """Print as JSON how the run date's latest run stands, and where its snapshots are."""
+    day = SnapshotStore(spark, args.snapshots).day(settings.run_date)
+    published = {table.name: day.location_of(table) for table in STATE_TABLES} if day.is_published else {}
+    print(json.dumps({"state": day.state, "steps": day.steps, "snapshots": published}, indent=2))
+    return [day]
+
+
+def _changes(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
+    """Write the state rows that changed between the day before and the run date."""
+    snapshots = SnapshotStore(spark, args.snapshots)
+    old, new = snapshots.day(settings.days_back(1)), snapshots.day(settings.run_date)
+    for table in STATE_TABLES:
+        write_update_set(old, new, table, location_in(args.output, table))
 
 
 def _stream(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
@@ -134,6 +150,10 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return parquet_tables(spark, in_folder | dict(args.table))
 
 
+def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotStore:
+    return SnapshotStore(spark, args.output, args.user_buckets)
+
+
 def _continued(tables: Tables, snapshots: SnapshotStore, args: Namespace) -> Tables:
     return tables | snapshots.day(args.state_from).tables() if args.state_from else tables
 
@@ -168,6 +188,12 @@ def _parser() -> ArgumentParser:
     files.add_argument("--tables", metavar="FOLDER", help="folder with <name>.parquet for the other tables")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps what it writes")
+    bucketed = ArgumentParser(add_help=False)
+    bucketed.add_argument(
+        "--user-buckets", type=int, metavar="N", help="keep the user rows in N buckets, which saves shuffling them"
+    )
+    finished = ArgumentParser(add_help=False)
+    finished.add_argument("--snapshots", required=True, metavar="FOLDER", help="where the daily job has published")
     chained = ArgumentParser(add_help=False)
     chained.add_argument(
         "--state-from", type=date.fromisoformat, metavar="DATE", help="start from that date's snapshots in the output"
@@ -181,14 +207,16 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    rollover = add("rollover", _rollover, files, output, chained)
+    rollover = add("rollover", _rollover, files, output, bucketed, chained)
     rollover.add_argument("--until", type=date.fromisoformat, metavar="DATE", help="catch up to this date")
     add("zero-fill", _zero_fill, files, output)
-    add("nightly", _nightly, files, output, chained)
-    add("live-rollover", _live_rollover, files, output)
-    add("catalog", _catalog, named, output)
+    add("nightly", _nightly, files, output, bucketed, chained)
+    add("live-rollover", _live_rollover, files, output, bucketed)
+    add("catalog", _catalog, named, output, bucketed)
+    add("status", _status, finished)
+    add("changes", _changes, finished, output)
 
-    database = add("database", _database, named)
+    database = add("database", _database, named, bucketed)
     database.add_argument("--url", required=True, help="JDBC address")
     database.add_argument("--properties", type=Path, metavar="FILE", help="JSON with user, password and the like")
     database.add_argument("--connections", type=int, default=8, help="per table (default: %(default)s)")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spintally.model import GROUP_TRACK_KEY, LISTENER_KEY
 from spintally.operators.joins import join_lookup
+from spintally.session import shuffle_partitions
 from spintally.sources.scratch import Iterations, materialize
 
 # A node with more links than this is split into shards, each of which gets a copy of the node's value.
@@ -85,7 +86,7 @@ def _laid_out(links: DataFrame, sender: str, receiver: str) -> Iterator[DataFram
             f"{receiver}_shards AS receiver_shards",
             f"weight / {receiver}_diagonal AS weight",
         )
-        .repartition(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
+        .repartition(shuffle_partitions(links.sparkSession), *cell)
         .sortWithinPartitions(*cell)
         .persist()
     )

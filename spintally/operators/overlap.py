@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spintally.model import LISTENER_KEY
 from spintally.operators.joins import join_lookup
 from spintally.operators.ranking import top_ranked
+from spintally.session import shuffle_partitions
 from spintally.sources.scratch import materialize
 
 ORDINARY_LOAD = 500
@@ -148,4 +149,4 @@ def _add_busy_listeners(pairs: DataFrame, busy: DataFrame, min_shared: int) -> D
 
 def _spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply; adaptive execution would size the tasks by their input."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)

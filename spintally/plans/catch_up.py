@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from spintally.functions.columns import count_true, differs
 from spintally.model import Table
 from spintally.plans.daily import run_basis, run_rollover
 from spintally.settings import RunSettings, date_range
+from spintally.sources.buckets import Buckets
+from spintally.sources.scratch import write_and_read
 from spintally.sources.snapshots import RunDay, SnapshotStore
 from spintally.sources.tables import Tables
 
@@ -32,6 +35,16 @@ def catch_up(tables: Tables, snapshots: SnapshotStore, settings: RunSettings, la
     return days
 
 
+def write_update_set(old: RunDay, new: RunDay, table: Table, location: str) -> DataFrame:
+    """Write the `changed_rows` between two dates to a new folder, for a serving database to apply.
+
+    Snapshots that have the same buckets are compared bucket by bucket, without a shuffle.
+    """
+    buckets = Buckets.of(new.spark, new.location_of(table))
+    with buckets.kept_in_joins(new.spark) if buckets else nullcontext():
+        return write_and_read(changed_rows(old.tables().read(table), new.tables().read(table), table), location)
+
+
 def changed_rows(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """The rows of a new snapshot whose counters or score differ from the old one's; stamps do not count.
 

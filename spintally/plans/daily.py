@@ -88,7 +88,7 @@ def run_rollover(
     Turn `check_keys` off only for tables that an earlier run has checked or written.
     """
     settings = settings or RunSettings()
-    run = _Run(tables, snapshots.day(settings.run_date), settings)
+    run = _Run(tables, snapshots, settings)
     if check_keys:
         run.refuse_conflicts()
     for step in STEPS[run.resume() :]:
@@ -114,8 +114,9 @@ def run_basis(tables: Tables, settings: RunSettings) -> Basis:
 class _Run:
     """One attempt at one run date."""
 
-    def __init__(self, tables: Tables, day: RunDay, settings: RunSettings) -> None:
-        self.tables, self.day, self.settings = tables, day, settings
+    def __init__(self, tables: Tables, snapshots: SnapshotStore, settings: RunSettings) -> None:
+        self.tables, self.settings = tables, settings
+        self.day, self.buckets = snapshots.day(settings.run_date), snapshots.buckets
         self.basis = run_basis(tables, settings)
         self.reports: list[dict[str, Any]] = []
         self.unchecked: dict[Table, Exception] = {}
@@ -180,9 +181,10 @@ class _Run:
     def _store_update(self, step: Step) -> dict[str, Any]:
         if step.source in self.unchecked:
             raise self.unchecked[step.source]
+        state, buckets = self.tables.read(step.target), self.buckets.get(step.target)
+        update = step.plan(buckets.arrange(state) if buckets else state, self.tables.read(step.source), self.settings)
         observation = Observation()
-        update = step.update(self.tables, self.settings).counted_by(observation)
-        folder, written = self.day.write(step.name, update.rows())
+        folder, written = self.day.write(step.name, update.counted_by(observation).rows(), buckets)
         counts = observation.get
         message = f"updated {counts['rows_updated']} of {counts['table_rows']} rows of {step.target.name}"
         self.tables = self.tables.with_rows(step.target, written, folder)

@@ -46,10 +46,10 @@ class LiveState:
     from the live writer.
     """
 
-    def __init__(self, spark: SparkSession, home: str, tables: Tables) -> None:
+    def __init__(self, spark: SparkSession, home: str, tables: Tables, user_buckets: int | None = None) -> None:
         self._published = Journal(spark, f"{home}/_journal")
         self._increments = increment_log(spark, home)
-        self._snapshots = SnapshotStore(spark, f"{home}/snapshots")
+        self._snapshots = SnapshotStore(spark, f"{home}/snapshots", user_buckets)
         self._tables = tables | parquet_tables(spark, self._published.current.get("snapshots", {}))
         self._pending = count_events(self._increments.since(self._published.current.get("absorbed", 0)))
 

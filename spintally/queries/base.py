@@ -9,6 +9,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import COUNTS, Table
+from spintally.session import shuffle_partitions
 from spintally.settings import RunSettings
 from spintally.sources.scratch import scratch_folder
 from spintally.sources.snapshots import SnapshotStore
@@ -39,8 +40,8 @@ def stored_copy(spark: SparkSession, data_dir: str, table: Table) -> StoredTable
 
 
 def new_snapshots(spark: SparkSession) -> SnapshotStore:
-    """An empty snapshot store in scratch."""
-    return SnapshotStore(spark, scratch_folder(spark, "snapshots"))
+    """An empty snapshot store in scratch, with as many user buckets as the session has shuffle partitions."""
+    return SnapshotStore(spark, scratch_folder(spark, "snapshots"), shuffle_partitions(spark))
 
 
 def plain_sql(name: str) -> str:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spintally.sources.buckets import Buckets
 from spintally.sources.folders import Folder
 from spintally.sources.schemas import as_stored
+from spintally.sources.scratch import write_and_read
 from spintally.sources.tables import Tables
 
 
@@ -26,29 +29,43 @@ def create_table(name: str, rows: DataFrame) -> None:
 
 
 def require_switchable(spark: SparkSession, name: str) -> None:
-    """Refuse a table that is more than one plain Parquet folder, since a new location would break it."""
-    details = {row.col_name: row.data_type for row in _describe(spark, name)}
-    is_split = "# Partition Information" in details or "Num Buckets" in details
-    if details.get("Provider", "").lower() != "parquet" or is_split:
-        raise ValueError(f"{name} must be a Parquet table without partitions or buckets")
+    """Refuse a table that a new location would break: it must be one Parquet folder, bucketed or not."""
+    details = _details(spark, name)
+    is_parquet = details.get("Provider", "").lower() == "parquet"
+    if not is_parquet or "# Partition Information" in details or _column_names(details.get("Sort Columns", "")):
+        raise ValueError(f"{name} must be a Parquet table without partitions or sort columns")
 
 
 def switch_table(spark: SparkSession, name: str, snapshot: str) -> None:
     """Make a table's name stand for the rows in the Parquet folder `snapshot`.
 
     This is one change to the catalog, so readers get the old rows or the new ones, and a failure
-    changes nothing. The rows are copied only if the table names, orders or types its columns otherwise.
-    The files at the table's former location stay.
+    changes nothing. The rows are copied only if the table declares other buckets than the snapshot has,
+    or names, orders or types its columns otherwise. The files at the table's former location stay.
     """
-    table, rows = spark.table(name), spark.read.parquet(snapshot)
-    if rows.dtypes != table.dtypes:
+    table, rows, buckets = spark.table(name), spark.read.parquet(snapshot), _buckets(spark, name)
+    if rows.dtypes != table.dtypes or (buckets and buckets != Buckets.of(spark, snapshot)):
         parent = Folder(spark, snapshot.rpartition("/")[0])
         snapshot = parent.path(parent.reserve("as_cataloged"))
-        as_stored(rows, table.schema).write.parquet(snapshot)
-    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :place", {"name": name, "place": snapshot})
+        write = buckets.write if buckets else write_and_read
+        write(as_stored(rows, table.schema), snapshot)
+    place = Folder(spark, snapshot).absolute_location
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :place", {"name": name, "place": place})
     spark.catalog.refreshTable(name)
 
 
-def _describe(spark: SparkSession, name: str) -> list:
-    """One row for each column and property of the table."""
-    return spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+def _buckets(spark: SparkSession, name: str) -> Buckets | None:
+    details = _details(spark, name)
+    if "Num Buckets" not in details:
+        return None
+    return Buckets(int(details["Num Buckets"]), _column_names(details["Bucket Columns"]))
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    """One entry for each column and property of the table."""
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
+    return {row.col_name: row.data_type for row in described.collect()}
+
+
+def _column_names(listed: str) -> tuple[str, ...]:
+    return tuple(re.findall("`([^`]+)`", listed))

@@ -23,6 +23,11 @@ class Folder:
         self._fs = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._reserved: set[str] = set()
 
+    @property
+    def absolute_location(self) -> str:
+        """The location in full. A catalog would take a relative one to start from its own folder."""
+        return self._fs.makeQualified(self._path_class(self.location)).toString()
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 

@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import ALL_TABLES, Table
+from spintally.sources.buckets import open_parquet
 from spintally.sources.schemas import conform
 
 _DECLARED = {table.name: table for table in ALL_TABLES}
@@ -64,7 +65,7 @@ class Tables:
 
 def parquet_tables(spark: SparkSession, locations: Mapping[str, str]) -> Tables:
     """Parquet files or folders, given by the declared name of each table."""
-    return Tables.at(locations, lambda location: spark.read.parquet(location))
+    return Tables.at(locations, partial(open_parquet, spark))
 
 
 def location_in(folder: str, table: Table) -> str:

@@ -12,6 +12,7 @@ from spintally.operators.activity import daily_activity
 from spintally.operators.joins import join_lookup
 from spintally.operators.rollover import refresh, sum_counts
 from spintally.operators.trailing import listener_days, trailing_totals
+from spintally.session import configured
 from spintally.settings import RunSettings
 from spintally.sources.incremental import UpsertTable, folding, latest_wins
 from spintally.sources.stored import Layout, Progress, StoredTable
@@ -49,14 +50,9 @@ class UserRollover(StreamJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the sums on disk and off the heap, unless the session has chosen a state store itself."""
-        conf = stream.sparkSession.conf
-        if conf.get(_STATE_STORE, None):
+        spark = stream.sparkSession
+        with configured(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
             return super().start(stream, every)
-        conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(stream, every)
-        finally:
-            conf.unset(_STATE_STORE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sum_counts(stream, self._settings)

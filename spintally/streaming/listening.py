@@ -77,14 +77,17 @@ class UserLiveCounters(StreamJob):
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         self._events.admit(batch)
-        so_far = join_lookup(self._events.read(), batch.select(*USER_KEY).distinct(), USER_KEY, "left_semi")
+        keys = batch.select(*USER_KEY).distinct()
+        so_far = join_lookup(self._events.read(), keys, USER_KEY, "left_semi")
+        # The outer join below would shuffle the whole user table, however small the batch.
+        stored = self._users.join(keys, list(USER_KEY), "left_semi").withColumn("known", F.lit(True))
         stamped_today = f"stamp_date = {date_literal(self._run_date)}"
         day_counters = [
             f"{metric.count_column} + coalesce(IF({stamped_today}, current_day_{metric.name}, 0), 0)"
             f" AS current_day_{metric.name}"
             for metric in METRICS
         ]
-        joined = count_events(so_far).join(self._users.withColumn("known", F.lit(True)), list(USER_KEY), "left")
+        joined = count_events(so_far).join(stored, list(USER_KEY), "left")
         raised = joined.selectExpr(
             *USER_KEY,
             *day_counters,

@@ -38,7 +38,7 @@ DELAYS = [
 ]
 # Deliberately damaged field texts.
 BAD_FIELDS = [
-    *["", " ", "x", "-", "+1", "-1", "1.0", "1e3", "007", "9" * 19, '"5"', "\t5", "5\n", "５", "﻿5", "1,1"],
+    *["", " ", "x", "-", "+1", "-1", "1.0", "1e3", "007", "9" * 19, '"5"', "\t5", "5\n", "５", "\ufeff5", "1,1"],
     *["d", "2024-02-30", "2023-02-29", "2024-02-29", "2024-3-1", "0000-01-01", "2024-03-01 00:00", "group_id"],
 ]
 
@@ -122,5 +122,5 @@ class _Maker(Random):
             texts[self.randrange(len(texts))] = self.choice(BAD_FIELDS)
         text = self.choice([",", ",", " , "]).join(texts) + self.choice(["", "\r"])
         if self.random() < 0.1:
-            text = self.choice([None, "", " \r", ",", " group_id ,x", "﻿" + ",".join(COUNTS.columns)])
+            text = self.choice([None, "", " \r", ",", " group_id ,x", "\ufeff" + ",".join(COUNTS.columns)])
         return {"line_id": number, "file_name": self.choice(["a.csv", "A.csv", "b/ü.csv"]), "line_text": text}

@@ -1,10 +1,13 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from spintally.cli import main
 from spintally.model import COUNTS, EVENTS, TRACK_STATE, USER_STATE
 from spintally.sources.snapshots import SnapshotStore
+from spintally.sources.tables import location_in
 from spintally.streaming.listening import UserLiveCounters
 from tests.support import TODAY, count_row, days_ago, event_row, frame, track_row, user_row, values, write_tables
 
@@ -31,6 +34,24 @@ def test_a_range_of_dates_with_other_horizons_and_then_the_next_date(spark, run,
     assert [week_plays(spark, home, days_ago(-days)) for days in range(3)] == [3, 2, 5]
 
 
+def test_the_status_and_the_changes_of_a_published_date(spark, run, home, tmp_path, capsys):
+    assert run("rollover", "--until", "2024-03-06", "--user-buckets", "2") == 0
+    published = ["--snapshots", home, "--run-date", "2024-03-06"]
+    assert main(["status", *published], spark) == 0
+    status = json.loads(capsys.readouterr().out)
+    assert [step["rows_updated"] for step in status["steps"]] == [1, 1, 0, 0]
+    assert values(spark.read.parquet(status["snapshots"][USER_STATE.name]), "current_week_plays") == [(6,)]
+
+    assert main(["changes", *published, "--output", str(tmp_path / "changes")], spark) == 0
+    for table in (USER_STATE, TRACK_STATE):
+        assert values(spark.read.parquet(location_in(tmp_path / "changes", table)), "changed_counters") == [(1,)]
+
+
+def test_the_status_of_a_date_without_a_run(spark, home, capsys):
+    assert main(["status", "--snapshots", home], spark) == 1
+    assert json.loads(capsys.readouterr().out) == {"state": None, "steps": [], "snapshots": {}}
+
+
 def test_the_exit_code_tells_of_failed_steps_and_refusals(run, tmp_path):
     assert run("rollover", "--table", f"{COUNTS.name}={tmp_path}/nowhere") == 1
     faulty = write_tables(tmp_path / "faulty", {USER_STATE: [user_row(), user_row(total_likes=1)]})

@@ -48,7 +48,9 @@ def test_station_clusters_stay_exact_with_busy_listeners(spark, tmp_path, shops,
 
 def test_shops_that_play_the_whole_catalogue_do_not_pair_it_up(spark):
     tracks, shops, neighbours = 5000, 5, 10
-    links = spark.range(tracks * shops).selectExpr("1L AS group_id", f"id DIV {shops} AS item", f"id % {shops} AS user_id")
+    links = spark.range(tracks * shops).selectExpr(
+        "1L AS group_id", f"id DIV {shops} AS item", f"id % {shops} AS user_id"
+    )
     overlaps = audience_overlaps(links, min_shared=3, neighbours=neighbours)
     (shared, pairs), *others = values(overlaps.groupBy("shared").count(), "shared", "count")
     assert (shared, others) == (shops, [])
@@ -97,7 +99,8 @@ def test_graph_ranks_solve_their_equations(spark, request, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_adjusted_skip_rates_solve_the_ridge_regression(spark, request, tables):
     user_totals, expected = read(spark, request.getfixturevalue(tables), USER_TOTALS), {}
-    for keys, plays, skips in group_matrices(user_totals, "current_month_plays > 0 AND current_month_skips IS NOT NULL"):
+    has_rate = "current_month_plays > 0 AND current_month_skips IS NOT NULL"
+    for keys, plays, skips in group_matrices(user_totals, has_rate):
         heard, rates = plays > 0, np.clip(skips / np.maximum(plays, 1), 0, 1)
         mean = rates[heard].mean()
         centred, links = (rates - mean) * heard, both_ways(heard)

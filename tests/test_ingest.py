@@ -32,7 +32,7 @@ VERDICTS = {
     None: "skipped",
     " \r": "skipped",
     " group_id ,anything": "skipped",
-    "﻿group_id,2,3,4,D,2024-03-01,,,,,": "bad_id",
+    "\ufeffgroup_id,2,3,4,D,2024-03-01,,,,,": "bad_id",
     ",": "field_count",
     "1,2,3,4,D,2024-03-01,1,1,1,1,1,": "field_count",
     "x," * 20_000: "field_count",
@@ -91,8 +91,8 @@ def test_merging_rewrites_only_the_changed_days_and_can_be_repeated(spark, home,
 
 @pytest.mark.parametrize("failing_commit", [1, 2, 3])
 def test_events_count_once_wherever_the_job_stops(spark, home, failing_commit):
-    stored = [count_row(0, streams_count=2), count_row(0, streams_count=None), count_row(0, date_type="W"), count_row(3)]
-    counts_table(spark, f"{home}/counts").append(frame(spark, COUNTS, stored))
+    today = [count_row(0, streams_count=2), count_row(0, streams_count=None), count_row(0, date_type="W")]
+    counts_table(spark, f"{home}/counts").append(frame(spark, COUNTS, [*today, count_row(3)]))
     events = frame(spark, EVENTS, [event_row(1), event_row(1), event_row(2, hour=-1), event_row(3, user_id=None)])
 
     def run():
@@ -144,7 +144,9 @@ def test_restarts_and_later_nights_count_nothing_twice(spark, tmp_path, home, fa
     first = NightlyJob(spark, home).run(tables, SETTINGS.on(days_ago(-1)))
     assert values(first.read(USER_STATE), "current_week_plays") == [(1111,)]
 
-    outdated, current = change_row(2, hour=11, age=0, streams_count=7), change_row(3, hour=30, age=2, streams_count=2000)
-    tables = folder_tables(spark, write_tables(tmp_path / "next", feeds | {CHANGES: [*feeds[CHANGES], outdated, current]}))
+    outdated = change_row(2, hour=11, age=0, streams_count=7)
+    current = change_row(3, hour=30, age=2, streams_count=2000)
+    feeds[CHANGES] += [outdated, current]
+    tables = folder_tables(spark, write_tables(tmp_path / "next", feeds))
     second = NightlyJob(spark, home).run(tables | first.tables(), SETTINGS.on(days_ago(-2)))
     assert values(second.read(USER_STATE), "current_week_plays") == [(2112,)]

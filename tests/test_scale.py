@@ -12,8 +12,9 @@ from spintally.operators.ranking import leading_rows, ranked, top_ranked
 from spintally.operators.rollover import sum_counts
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, preview
 from spintally.queries.base import SETTINGS, stored_copy
+from spintally.session import configured
 from spintally.sources.tables import folder_tables
-from tests.support import assert_same_rows, configured, plan_of, values
+from tests.support import assert_same_rows, plan_of, values
 
 # Makes Spark plan small tables the way it plans large ones.
 AS_IF_LARGE = {
