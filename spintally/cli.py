@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -61,6 +61,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         settings = RunSettings(**{field.name: getattr(args, field.name) for field in fields(RunSettings)})
     except ValueError as error:
         parser.error(str(error))
+    if args.command is _query and args.home and not _takes(args.name, "home"):
+        parser.error(f"{args.name} keeps no tables in a home")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -131,20 +133,27 @@ def _stream(spark: SparkSession, args: Namespace, settings: RunSettings) -> None
     kind, inputs = _STREAM_JOBS[args.job]
     tables = _tables(spark, args)
     feed = read_feed(spark, tables.origin(kind.feed), kind.feed, args.files_per_batch)
-    kind(spark, args.output, *inputs(tables, settings)).start(feed, args.every).awaitTermination()
+    job = kind(spark, args.output, *inputs(tables, settings))
+    job.start(feed, args.every).awaitTermination()
+    if args.export:
+        job.result().write.parquet(args.export)
 
 
 def _query(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
-    """Run a named query on a folder of tables, and show or save its result."""
-    query = QUERIES[args.name]
-    dated = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
-    result = query(spark, args.tables, **dated)
+    """Run a named query, and show or save its result."""
+    options = {"settings": settings, "home": args.home}
+    taken = {name: value for name, value in options.items() if _takes(args.name, name)}
+    result = QUERIES[args.name](spark, _tables(spark, args), **taken)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _takes(query: str, option: str) -> bool:
+    return option in inspect.signature(QUERIES[query]).parameters
+
+
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
     in_folder = {table.name: location_in(args.tables, table) for table in ALL_TABLES} if args.tables else {}
     return parquet_tables(spark, in_folder | dict(args.table))
@@ -226,11 +235,15 @@ def _parser() -> ArgumentParser:
 
     stream = add("stream", _stream, files, output)
     stream.add_argument("job", choices=_STREAM_JOBS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
     stream.add_argument("--files-per-batch", type=int)
-
-    query = add("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, metavar="FOLDER", help="folder with <name>.parquet for each table")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
+    ending.add_argument("--export", metavar="FOLDER", help="new Parquet folder for the job's table, once caught up")
+
+    query = add("query", _query, files)
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.add_argument("--home", metavar="FOLDER", help="keep the tables that the query updates here, not in scratch")
     query.add_argument("--output", metavar="FOLDER", help="new Parquet folder for the result")
     return parser

@@ -36,7 +36,8 @@ def segment_listeners(counts: DataFrame, segments: int = 5, min_plays: int = 20)
     if listeners.isEmpty():
         return listeners.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(_RATES), outputCol="features").transform(listeners)
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit, points) for seed in _SEEDS]
+    # The block solver, which MLlib would choose, fails on fewer different points than segments.
+    fits = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row").fit, points) for seed in _SEEDS]
     model = min(in_parallel(counts.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

@@ -1,6 +1,6 @@
-"""Every job and report as one call on a folder of tables: `query(spark, data_dir[, settings])`.
+"""Every job and report as one call: `query(spark, source)`, which returns a DataFrame.
 
-`data_dir` holds each table as `<name>.parquet` and is only read. A query that writes does so into a new
-scratch folder, working on a copy of any table that it updates, and returns its result from there. To
-keep the output, call the job underneath it with locations of your own.
+`source` is only read. It is a folder that holds each table as `<name>.parquet`, or any `Tables`. Queries
+that depend on the run date take `settings`. A query that writes does so into a new scratch folder and
+returns its result from there; those that take a `home` keep their tables in it instead, from run to run.
 """

@@ -9,67 +9,69 @@ from pyspark.sql import DataFrame, SparkSession
 from spintally.analytics import audience, graphs, reach
 from spintally.functions.periods import in_last
 from spintally.model import COUNTS, GROUP_TRACK_KEY, USER_TOTALS
-from spintally.queries.base import SETTINGS, read
+from spintally.queries.base import SETTINGS, Source, Workspace, read
 from spintally.settings import RunSettings
-from spintally.sources.scratch import scratch_folder
 
 
-def engagement_rollup(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def engagement_rollup(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The month's activity, distinct listeners and skip rate for each station, each group and the service."""
-    return audience.engagement(read(spark, data_dir, COUNTS), settings)
+    return audience.engagement(read(spark, source, COUNTS), settings)
 
 
-def active_listeners_by_day(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def active_listeners_by_day(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Daily, weekly, monthly, new and returning listeners of each group for every day of the year so far."""
-    return audience.active_listeners(read(spark, data_dir, COUNTS), _new_year(settings), settings)
+    return audience.active_listeners(read(spark, source, COUNTS), _new_year(settings), settings)
 
 
-def window_slide_deltas(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def window_slide_deltas(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """How the last full day changed each track's rolling plays and listeners; unchanged ones are left out."""
-    return audience.slide_deltas(read(spark, data_dir, COUNTS), settings.days_back(1), settings)
+    return audience.slide_deltas(read(spark, source, COUNTS), settings.days_back(1), settings)
 
 
-def track_fatigue_curve(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def track_fatigue_curve(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The skip rate by how often the listener heard the track in the month before."""
-    return audience.fatigue_curve(read(spark, data_dir, COUNTS), settings.month_days)
+    return audience.fatigue_curve(read(spark, source, COUNTS), settings.month_days)
 
 
-def approx_heavy_tracks(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def approx_heavy_tracks(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Tracks with half a percent or more of a group's monthly plays: over-rotation, and hot keys."""
-    return audience.heavy_tracks(read(spark, data_dir, COUNTS), settings)
+    return audience.heavy_tracks(read(spark, source, COUNTS), settings)
 
 
-def approx_track_listeners(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def approx_track_listeners(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Store a small listener summary per track and day, and estimate weekly and monthly listeners from them."""
-    summaries = reach.track_summary_table(spark, scratch_folder(spark, "summaries"))
-    month = read(spark, data_dir, COUNTS).filter(in_last(settings.month_days, settings))
+    work = Workspace(spark, source, home)
+    summaries = reach.track_summary_table(spark, work.folder("listener_summaries"))
+    month = work.read(COUNTS).filter(in_last(settings.month_days, settings))
     summaries.overwrite_partitions(reach.daily_summaries(month, GROUP_TRACK_KEY))
     return reach.track_reach(summaries.read(), settings)
 
 
-def approx_rolling_audience(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def approx_rolling_audience(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Every station's estimated trailing monthly audience for each day of the year so far."""
-    return reach.station_reach_by_day(read(spark, data_dir, COUNTS), _new_year(settings), settings)
+    return reach.station_reach_by_day(read(spark, source, COUNTS), _new_year(settings), settings)
 
 
-def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_tracks(spark: SparkSession, source: Source) -> DataFrame:
     """Each track's ten nearest by shared monthly listeners, as candidates for a station's rotation."""
-    return graphs.nearest_tracks(read(spark, data_dir, USER_TOTALS))
+    return graphs.nearest_tracks(read(spark, source, USER_TOTALS))
 
 
-def station_audience_clusters(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def station_audience_clusters(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Clusters of stations that share much of their monthly audience, directly or through others."""
-    return graphs.station_clusters(read(spark, data_dir, COUNTS), settings)
+    return graphs.station_clusters(read(spark, source, COUNTS), settings)
 
 
-def track_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_graph_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Each track's standing in the graph of listeners and tracks, as a complement to its raw plays."""
-    return graphs.graph_ranks(read(spark, data_dir, USER_TOTALS))
+    return graphs.graph_ranks(read(spark, source, USER_TOTALS))
 
 
-def skip_bias_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+def skip_bias_adjustment(spark: SparkSession, source: Source) -> DataFrame:
     """Each track's skip rate without its listeners' habits, so that a restless audience does not count."""
-    return graphs.adjusted_skip_rates(read(spark, data_dir, USER_TOTALS))
+    return graphs.adjusted_skip_rates(read(spark, source, USER_TOTALS))
 
 
 def _new_year(settings: RunSettings) -> date:

@@ -11,60 +11,59 @@ from spintally.operators.joins import union_all
 from spintally.operators.keys import repeated_keys
 from spintally.plans.daily import REFRESH_USERS, preview
 from spintally.plans.zero_fill import zero_filled
-from spintally.queries.base import SETTINGS, read
+from spintally.queries.base import SETTINGS, Source, inputs, read
 from spintally.settings import RunSettings
-from spintally.sources.tables import folder_tables
 
 
-def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Keys with several rows in any of the five tables, which would double sums or multiply joined rows."""
-    return union_all(repeated_keys(read(spark, data_dir, table), table) for table in JOB_TABLES)
+    return union_all(repeated_keys(read(spark, source, table), table) for table in JOB_TABLES)
 
 
-def join_coverage_audit(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def join_coverage_audit(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """How many rows each join of the daily job passes over for lack of a partner."""
-    return input_audits.join_coverage(folder_tables(spark, data_dir), settings)
+    return input_audits.join_coverage(inputs(spark, source), settings)
 
 
-def state_freshness_report(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def state_freshness_report(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """How many state rows are due, already done, or stuck for good without a stamp."""
-    return union_all(input_audits.freshness(read(spark, data_dir, table), table, settings) for table in STATE_TABLES)
+    return union_all(input_audits.freshness(read(spark, source, table), table, settings) for table in STATE_TABLES)
 
 
-def state_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
     """State rows with null or negative counters, a week above its month, or a score out of range."""
-    return union_all(input_audits.rule_violations(read(spark, data_dir, table), table) for table in STATE_TABLES)
+    return union_all(input_audits.rule_violations(read(spark, source, table), table) for table in STATE_TABLES)
 
 
-def count_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_quality_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """A profile of the counts by date, in which missing, doubled or damaged deliveries stand out."""
-    return input_audits.count_quality(read(spark, data_dir, COUNTS))
+    return input_audits.count_quality(read(spark, source, COUNTS))
 
 
-def frozen_rows_inflation(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def frozen_rows_inflation(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """How far user rows that the rollover leaves frozen inflate each track's monthly plays and listeners."""
-    users = preview(folder_tables(spark, data_dir), settings, REFRESH_USERS).read(USER_STATE)
+    users = preview(inputs(spark, source), settings, REFRESH_USERS).read(USER_STATE)
     return reconciliation.frozen_inflation(users, settings)
 
 
-def user_counter_drift(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def user_counter_drift(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Stored user counters that disagree with the daily counts as of the row's own stamp."""
-    return reconciliation.counter_drift(read(spark, data_dir, USER_STATE), read(spark, data_dir, COUNTS), settings)
+    return reconciliation.counter_drift(read(spark, source, USER_STATE), read(spark, source, COUNTS), settings)
 
 
-def track_user_state_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_user_state_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """Track rows that disagree with their user rows; the two tables share no transaction."""
-    return reconciliation.tracks_against_users(read(spark, data_dir, TRACK_STATE), read(spark, data_dir, USER_STATE))
+    return reconciliation.tracks_against_users(read(spark, source, TRACK_STATE), read(spark, source, USER_STATE))
 
 
-def weekly_rows_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_rows_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly count rows that are not the sum of their days."""
-    return reconciliation.weeks_against_days(read(spark, data_dir, COUNTS))
+    return reconciliation.weeks_against_days(read(spark, source, COUNTS))
 
 
-def variant_parity_report(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def variant_parity_report(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """What a move to the zero-filling form of the job would drop or change, by table and group."""
-    tables = folder_tables(spark, data_dir)
+    tables = inputs(spark, source)
     freezing, zero_filling = preview(tables, settings), zero_filled(tables, settings)
     reports = {
         grain: reconciliation.form_parity(freezing.read(table), zero_filling[table], table)

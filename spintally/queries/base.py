@@ -1,59 +1,81 @@
-"""What the queries share."""
+"""What the queries share: where their tables come from, and where they keep what they write."""
 
 from __future__ import annotations
 
-import re
 from datetime import date
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.model import COUNTS, Table
+from spintally.model import COUNTS, JOB_TABLES, Table
 from spintally.session import shuffle_partitions
 from spintally.settings import RunSettings
 from spintally.sources.scratch import scratch_folder
 from spintally.sources.snapshots import SnapshotStore
-from spintally.sources.stored import BY_STARTDATE, StoredTable
-from spintally.sources.tables import folder_tables
+from spintally.sources.stored import StoredTable, counts_table
+from spintally.sources.tables import Tables, folder_tables, parquet_tables
+
+# A folder that holds each table as `<name>.parquet`, or tables that are kept anywhere else.
+Source = str | Tables
 
 # Queries default to a fixed run date, so that the same tables always give the same answer.
 SETTINGS = RunSettings(date(2024, 3, 5))
 
 
-def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One table of the folder, checked against its declared schema."""
-    return folder_tables(spark, data_dir).read(table)
+def inputs(spark: SparkSession, source: Source) -> Tables:
+    """The tables of a source."""
+    return source if isinstance(source, Tables) else folder_tables(spark, source)
 
 
-def store(rows: DataFrame, table: Table) -> StoredTable:
-    """A new stored table in scratch that holds `rows`; counts are laid out by day."""
-    spark = rows.sparkSession
-    layout = BY_STARTDATE if table is COUNTS else None
-    stored = StoredTable(spark, scratch_folder(spark, table.name), rows.schema, layout)
-    stored.append(rows)
-    return stored
+def read(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """One table of the source, checked against its declared schema."""
+    return inputs(spark, source).read(table)
 
 
-def stored_copy(spark: SparkSession, data_dir: str, table: Table) -> StoredTable:
-    """A copy of one table of the folder that a job may update."""
-    return store(read(spark, data_dir, table), table)
+class Workspace:
+    """A source that is only read, and a home for what is written; without one, a new scratch folder.
 
+    A table is copied to `<home>/<table name>` when it is first updated. From then on that copy stands
+    for it, so jobs that share a home build on each other.
+    """
 
-def new_snapshots(spark: SparkSession) -> SnapshotStore:
-    """An empty snapshot store in scratch, with as many user buckets as the session has shuffle partitions."""
-    return SnapshotStore(spark, scratch_folder(spark, "snapshots"), shuffle_partitions(spark))
+    def __init__(self, spark: SparkSession, source: Source, home: str | None = None) -> None:
+        self._spark, self._originals = spark, inputs(spark, source)
+        self._home = str(home or scratch_folder(spark, "home")).rstrip("/")
 
+    def folder(self, name: str) -> str:
+        return f"{self._home}/{name}"
 
-def plain_sql(name: str) -> str:
-    """The DuckDB statement in `sql/<name>.sql`, which states a query's result directly, for tests.
+    def tables(self) -> Tables:
+        """All tables as they stand."""
+        places = {table.name: self.folder(table.name) for table in JOB_TABLES}
+        copies = {name: place for name, place in places.items() if StoredTable.at(self._spark, place)}
+        return self._originals | parquet_tables(self._spark, copies)
 
-    A line `-- uses: a, b as c` defines the statements of the files a and b, in that order, under the
-    names a and c. Defining one under a table's name puts it in the table's place for all that follows.
-    """
-    text = (files(__package__) / "sql" / f"{name}.sql").read_text()
-    definitions = []
-    for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-        for use in line.split(", "):
-            used, _, alias = use.partition(" as ")
-            definitions.append(f"{alias or used} AS (\n{plain_sql(used)})")
-    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{text})\n" if definitions else text
+    def read(self, table: Table) -> DataFrame:
+        """One table as it stands."""
+        copy = StoredTable.at(self._spark, self.folder(table.name))
+        return copy.read() if copy else self._originals.read(table)
+
+    def updatable(self, table: Table) -> StoredTable:
+        """The home's copy of a table, which is made now if there is none."""
+        rows = self.read(table)
+        copy = self._copy(table, rows)
+        if not copy.version:
+            copy.append(rows)
+        return copy
+
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make `rows` the home's copy of a table, and return them as written."""
+        copy = self._copy(table, rows)
+        copy.overwrite(rows)
+        return copy.read()
+
+    def _copy(self, table: Table, rows: DataFrame) -> StoredTable:
+        if table is COUNTS:
+            return counts_table(self._spark, self.folder(table.name))
+        return StoredTable(self._spark, self.folder(table.name), rows.schema)
+
+
+def new_snapshots(spark: SparkSession) -> SnapshotStore:
+    """An empty snapshot store in scratch, with as many user buckets as the session has shuffle partitions."""
+    return SnapshotStore(spark, scratch_folder(spark, "snapshots"), shuffle_partitions(spark))

@@ -1,4 +1,4 @@
-"""Filling and correcting the counts table."""
+"""Filling and correcting the counts table. With the same `home`, a repeated delivery adds nothing."""
 
 from __future__ import annotations
 
@@ -7,44 +7,49 @@ from pyspark.sql import DataFrame, SparkSession
 from spintally.functions.periods import in_lookback
 from spintally.model import CHANGES, COUNTS, EVENTS, EXPORT_LINES
 from spintally.plans.ingest import EventIntake, LineIntake, add_events, merge_changes
-from spintally.queries.base import SETTINGS, read, stored_copy
+from spintally.queries.base import SETTINGS, Source, Workspace, read
 from spintally.settings import RunSettings
-from spintally.sources.scratch import scratch_folder
 from spintally.sources.stored import counts_table
 
 
-def count_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_files_load(spark: SparkSession, source: Source, home: str | None = None) -> DataFrame:
     """Load the delivered files, and return their valid lines as typed count rows."""
-    return _load_files(spark, data_dir).loaded.read()
+    return _load_files(spark, Workspace(spark, source, home)).loaded.read()
 
 
-def count_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_files_quarantine(spark: SparkSession, source: Source, home: str | None = None) -> DataFrame:
     """Load the delivered files, and return each rejected line with its first fault, for the sender to mend."""
-    return _load_files(spark, data_dir).quarantine.read()
+    return _load_files(spark, Workspace(spark, source, home)).quarantine.read()
 
 
-def counts_lookback_extract(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
-    """Store the counts in folders by day, and read back only the rows that the daily job needs."""
-    counts = counts_table(spark, scratch_folder(spark, COUNTS.name))
-    counts.overwrite_partitions(read(spark, data_dir, COUNTS))
+def counts_lookback_extract(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
+    """Store the counts in folders by day, and read back only the rows that the daily job needs.
+
+    A day that the home already has is replaced, and its other days stay.
+    """
+    counts = counts_table(spark, Workspace(spark, source, home).folder(COUNTS.name))
+    counts.overwrite_partitions(read(spark, source, COUNTS))
     return counts.read().filter(in_lookback(settings))
 
 
-def count_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_changes_merge(spark: SparkSession, source: Source, home: str | None = None) -> DataFrame:
     """Merge the corrections into a stored copy of the counts, and return the whole table."""
-    counts = stored_copy(spark, data_dir, COUNTS)
-    merge_changes(counts, read(spark, data_dir, CHANGES))
+    work = Workspace(spark, source, home)
+    counts = work.updatable(COUNTS)
+    merge_changes(counts, work.read(CHANGES))
     return counts.read()
 
 
-def events_into_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_into_daily_counts(spark: SparkSession, source: Source, home: str | None = None) -> DataFrame:
     """Add the player events to a stored copy of the counts, and return the daily rows that they touched."""
-    intake = EventIntake(spark, scratch_folder(spark, EVENTS.name))
-    touched = add_events(stored_copy(spark, data_dir, COUNTS), intake, read(spark, data_dir, EVENTS))
-    return touched.drop("date_type")
+    work = Workspace(spark, source, home)
+    intake = EventIntake(spark, work.folder("events"))
+    return add_events(work.updatable(COUNTS), intake, work.read(EVENTS)).drop("date_type")
 
 
-def _load_files(spark: SparkSession, data_dir: str) -> LineIntake:
-    intake = LineIntake(spark, scratch_folder(spark, EXPORT_LINES.name))
-    intake.admit(read(spark, data_dir, EXPORT_LINES))
+def _load_files(spark: SparkSession, work: Workspace) -> LineIntake:
+    intake = LineIntake(spark, work.folder("lines"))
+    intake.admit(work.read(EXPORT_LINES))
     return intake

@@ -11,80 +11,104 @@ from spintally.operators.rebuilds import (
     user_totals_from_counts,
 )
 from spintally.plans import maintenance
-from spintally.queries.base import SETTINGS, read, stored_copy
+from spintally.queries.base import SETTINGS, Source, Workspace
 from spintally.settings import RunSettings
-from spintally.sources.scratch import scratch_folder
 from spintally.sources.stored import StoredTable
 
 
-def late_changes_restatement(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def late_changes_restatement(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Restate the week and month counters of just the user rows that late corrections touch."""
-    counts, changes = read(spark, data_dir, COUNTS), read(spark, data_dir, CHANGES)
-    return maintenance.restate_late_changes(stored_copy(spark, data_dir, USER_STATE), counts, changes, settings)
+    work = Workspace(spark, source, home)
+    return maintenance.restate_late_changes(work.updatable(USER_STATE), work.read(COUNTS), work.read(CHANGES), settings)
 
 
-def new_user_rows_insert(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def new_user_rows_insert(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Insert user rows for keys with recent counts but no row, which the daily job would never pick up."""
-    users = stored_copy(spark, data_dir, USER_STATE)
-    return maintenance.insert_missing_user_rows(users, read(spark, data_dir, COUNTS), settings)
+    work = Workspace(spark, source, home)
+    return maintenance.insert_missing_user_rows(work.updatable(USER_STATE), work.read(COUNTS), settings)
 
 
-def new_track_rows_insert(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def new_track_rows_insert(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Insert track rows for station tracks that have user rows but no row, and so are never ranked."""
-    tracks = stored_copy(spark, data_dir, TRACK_STATE)
-    return maintenance.insert_missing_track_rows(tracks, read(spark, data_dir, USER_STATE), settings)
+    work = Workspace(spark, source, home)
+    return maintenance.insert_missing_track_rows(work.updatable(TRACK_STATE), work.read(USER_STATE), settings)
 
 
-def stuck_user_rows_release(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def stuck_user_rows_release(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Refresh the user rows that the rollover never reaches: those without a stamp, and frozen ones."""
-    users = stored_copy(spark, data_dir, USER_STATE)
-    return maintenance.release_stuck_rows(users, read(spark, data_dir, COUNTS), settings)
+    work = Workspace(spark, source, home)
+    return maintenance.release_stuck_rows(work.updatable(USER_STATE), work.read(COUNTS), settings)
 
 
-def dormant_user_rows_archive(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
-    """Move user rows without recent activity or a lasting opinion to an archive, and return the archive."""
-    users = stored_copy(spark, data_dir, USER_STATE)
-    archive = StoredTable(spark, scratch_folder(spark, "archive"), users.schema)
-    return maintenance.archive_dormant_rows(users, archive, read(spark, data_dir, COUNTS), settings)
+def dormant_user_rows_archive(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
+    """Move user rows without recent activity or a lasting opinion to an archive, and return them from it."""
+    work = Workspace(spark, source, home)
+    users = work.updatable(USER_STATE)
+    archive = StoredTable(spark, work.folder("archive"), users.schema)
+    return maintenance.archive_dormant_rows(users, archive, work.read(COUNTS), settings)
 
 
-def counts_monthly_compaction(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def counts_monthly_compaction(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Fold the calendar months before the lookback into monthly rows, and return those rows."""
-    return maintenance.compact_months(stored_copy(spark, data_dir, COUNTS), settings)
+    return maintenance.compact_months(Workspace(spark, source, home).updatable(COUNTS), settings)
 
 
-def track_user_rolling_refresh(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def track_user_rolling_refresh(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Refresh each listener's monthly plays and skips per track, which the user scores read."""
-    fresh = user_totals_from_counts(read(spark, data_dir, COUNTS), settings)
-    return maintenance.refresh_totals(stored_copy(spark, data_dir, USER_TOTALS), fresh, USER_TOTALS)
+    work = Workspace(spark, source, home)
+    fresh = user_totals_from_counts(work.read(COUNTS), settings)
+    return maintenance.refresh_totals(work.updatable(USER_TOTALS), fresh, USER_TOTALS)
 
 
-def track_rolling_refresh(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def track_rolling_refresh(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Refresh each track's distinct monthly listeners and skippers, which the track scores read."""
-    fresh = track_totals_from_user_totals(user_totals_from_counts(read(spark, data_dir, COUNTS), settings))
-    return maintenance.refresh_totals(stored_copy(spark, data_dir, TRACK_TOTALS), fresh, TRACK_TOTALS)
+    work = Workspace(spark, source, home)
+    fresh = track_totals_from_user_totals(user_totals_from_counts(work.read(COUNTS), settings))
+    return maintenance.refresh_totals(work.updatable(TRACK_TOTALS), fresh, TRACK_TOTALS)
 
 
-def lifetime_totals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetime_totals_rebuild(spark: SparkSession, source: Source, home: str | None = None) -> DataFrame:
     """Recount every track row's lifetime likes and dislikes from the whole history, and correct them."""
-    tracks = stored_copy(spark, data_dir, TRACK_STATE)
-    return maintenance.correct_lifetime_totals(tracks, read(spark, data_dir, COUNTS), TRACK_STATE)
+    work = Workspace(spark, source, home)
+    return maintenance.correct_lifetime_totals(work.updatable(TRACK_STATE), work.read(COUNTS), TRACK_STATE)
 
 
-def user_lifetime_totals_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_lifetime_totals_rebuild(spark: SparkSession, source: Source, home: str | None = None) -> DataFrame:
     """Recount every user row's lifetime likes and dislikes; a null or negative one costs a row its score."""
-    users = stored_copy(spark, data_dir, USER_STATE)
-    return maintenance.correct_lifetime_totals(users, read(spark, data_dir, COUNTS), USER_STATE)
+    work = Workspace(spark, source, home)
+    return maintenance.correct_lifetime_totals(work.updatable(USER_STATE), work.read(COUNTS), USER_STATE)
 
 
-def track_state_rebuild(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def track_state_rebuild(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Rebuild the week and month counters of all track rows from the counts alone, as a dated snapshot."""
-    rebuilt = track_counters_from_counts(read(spark, data_dir, COUNTS), settings)
-    return maintenance.publish_for_date(rebuilt, scratch_folder(spark, "rebuilt"), settings.run_date)
+    work = Workspace(spark, source, home)
+    rebuilt = track_counters_from_counts(work.read(COUNTS), settings)
+    return maintenance.publish_for_date(rebuilt, work.folder("rebuilt_tracks"), settings.run_date)
 
 
-def track_history_backfill(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def track_history_backfill(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Backfill each station track's rolling counters for every date of the month up to the run date."""
-    history = maintenance.history_table(spark, scratch_folder(spark, "history"))
+    work = Workspace(spark, source, home)
+    history = maintenance.history_table(spark, work.folder("track_history"))
     first = settings.days_back(settings.month_days - 1)
-    return maintenance.backfill_history(history, read(spark, data_dir, COUNTS), first, settings)
+    return maintenance.backfill_history(history, work.read(COUNTS), first, settings)

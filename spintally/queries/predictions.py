@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import COUNTS
 from spintally.models import forecast, lapse, recommendations, segments, skips
-from spintally.queries.base import SETTINGS, read
+from spintally.queries.base import SETTINGS, Source, read
 from spintally.settings import RunSettings
 
 
-def learned_skip_score(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def learned_skip_score(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The predicted chance of a skip, beside the real skips, for every key played in the last full week."""
-    return skips.predict_skips(read(spark, data_dir, COUNTS), settings.days_back(skips.HORIZON_DAYS + 1))
+    return skips.predict_skips(read(spark, source, COUNTS), settings.days_back(skips.HORIZON_DAYS + 1))
 
 
-def track_recommendations(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def track_recommendations(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Ten unheard tracks for every listener, as they would have been chosen before the last full week."""
-    return recommendations.recommend_tracks(read(spark, data_dir, COUNTS), settings.days_back(settings.week_days + 1))
+    return recommendations.recommend_tracks(read(spark, source, COUNTS), settings.days_back(settings.week_days + 1))
 
 
-def listener_lapse_model(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def listener_lapse_model(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The predicted chance that a monthly listener stayed away for the last two weeks, and whether they did."""
-    return lapse.predict_lapses(read(spark, data_dir, COUNTS), settings.days_back(lapse.HORIZON_DAYS + 1))
+    return lapse.predict_lapses(read(spark, source, COUNTS), settings.days_back(lapse.HORIZON_DAYS + 1))
 
 
-def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def listener_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of listeners by how they skip, like, dislike and share."""
-    return segments.segment_listeners(read(spark, data_dir, COUNTS))
+    return segments.segment_listeners(read(spark, source, COUNTS))
 
 
-def week_plays_forecast(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def week_plays_forecast(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The forecast of each station track's plays in the last full week, beside its real plays."""
-    return forecast.forecast_week(read(spark, data_dir, COUNTS), settings.days_back(forecast.HORIZON_DAYS + 1))
+    return forecast.forecast_week(read(spark, source, COUNTS), settings.days_back(forecast.HORIZON_DAYS + 1))

@@ -11,65 +11,66 @@ from spintally.model import COUNTS, EVENTS, TRACK_STATE, TRACK_TOTALS, USER_STAT
 from spintally.operators.scoring import TRACK_SCORE, explain_scores
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, SCORE_TRACKS, SCORE_USERS, preview
 from spintally.plans.maintenance import publish_for_date
-from spintally.queries.base import SETTINGS, read
+from spintally.queries.base import SETTINGS, Source, Workspace, inputs, read
 from spintally.settings import RunSettings
-from spintally.sources.scratch import materialize, scratch_folder
-from spintally.sources.tables import Tables, folder_tables
+from spintally.sources.scratch import materialize
+from spintally.sources.tables import Tables
 
 
-def station_top_tracks(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def station_top_tracks(
+    spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
+) -> DataFrame:
     """Publish each station's 20 best tracks for the run date."""
-    best = rankings.best_tracks(_scored_tracks(folder_tables(spark, data_dir), settings))
-    return publish_for_date(best, scratch_folder(spark, "top_tracks"), settings.run_date)
+    work = Workspace(spark, source, home)
+    best = rankings.best_tracks(_scored_tracks(work.tables(), settings))
+    return publish_for_date(best, work.folder("top_tracks"), settings.run_date)
 
 
-def listener_station_playlist(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def listener_station_playlist(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Ten tracks for every listener on each of their stations, by the station's score plus their own."""
-    tables = preview(folder_tables(spark, data_dir), settings, REFRESH_USERS, SCORE_USERS)
+    tables = preview(inputs(spark, source), settings, REFRESH_USERS, SCORE_USERS)
     users = materialize(tables.read(USER_STATE), "users")
     tables = tables.with_rows(USER_STATE, users, tables.origin(USER_STATE))
     return rankings.playlists(preview(tables, settings, REFRESH_TRACKS, SCORE_TRACKS).read(TRACK_STATE), users)
 
 
-def group_track_chart(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def group_track_chart(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Each group's top 100 of the last full seven days, with every track's rank in the week before."""
-    return rankings.weekly_chart(read(spark, data_dir, COUNTS), settings.days_back(1))
+    return rankings.weekly_chart(read(spark, source, COUNTS), settings.days_back(1))
 
 
-def station_rank_movers(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def station_rank_movers(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The tracks that the rollover moves into or out of each station's top ten."""
-    tables = folder_tables(spark, data_dir)
+    tables = inputs(spark, source)
     return rankings.rank_movers(tables.read(TRACK_STATE), _scored_tracks(tables, settings))
 
 
-def trending_tracks(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def trending_tracks(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Station tracks played at least twice as often per day this week as in the rest of the month."""
-    refreshed = preview(folder_tables(spark, data_dir), settings, REFRESH_USERS, REFRESH_TRACKS)
+    refreshed = preview(inputs(spark, source), settings, REFRESH_USERS, REFRESH_TRACKS)
     return rankings.trending(refreshed.read(TRACK_STATE), settings)
 
 
-def rotation_drop_candidates(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def rotation_drop_candidates(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Tracks that a station's listeners reject with confidence: the whole interval lies below one half."""
-    return score_checks.rejected_tracks(_explained_tracks(folder_tables(spark, data_dir), settings), settings.z)
+    return score_checks.rejected_tracks(_explained_tracks(inputs(spark, source), settings), settings.z)
 
 
-def score_confidence_sensitivity(
-    spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS
-) -> DataFrame:
+def score_confidence_sensitivity(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """How much each station's top ten depends on scoring at 90, 95 or 99 percent confidence."""
-    return score_checks.confidence_sensitivity(_explained_tracks(folder_tables(spark, data_dir), settings))
+    return score_checks.confidence_sensitivity(_explained_tracks(inputs(spark, source), settings))
 
 
-def score_backtest(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def score_backtest(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Whether the run date's track scores foretell the skips and likes of the following week."""
-    tables = folder_tables(spark, data_dir)
+    tables = inputs(spark, source)
     first, last = (settings.run_date + timedelta(days=days) for days in (1, settings.week_days))
     return score_checks.backtest(_scored_tracks(tables, settings), tables.read(EVENTS), first, last)
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Percentiles of the listeners' scores in each group, to set thresholds and notice shifts."""
-    tables = preview(folder_tables(spark, data_dir), settings, REFRESH_USERS, SCORE_USERS)
+    tables = preview(inputs(spark, source), settings, REFRESH_USERS, SCORE_USERS)
     return score_checks.score_quantiles(tables.read(USER_STATE))
 
 

@@ -2,71 +2,66 @@
 
 from __future__ import annotations
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import TRACK_STATE, TRACK_TOTALS, USER_STATE
-from spintally.queries.base import SETTINGS, read
+from spintally.queries.base import SETTINGS, Source, inputs, read
 from spintally.settings import RunSettings
 from spintally.sources.scratch import scratch_folder
-from spintally.sources.tables import location_in
 from spintally.streaming.counters import SlidingWeek, UserRollover
 from spintally.streaming.feeds import CountFilesLoad, DailyCounts, EventRouting, LatestChanges
 from spintally.streaming.job import StreamJob
 from spintally.streaming.listening import ListeningSessions, TrackLiveScores, UserLiveCounters
 
-Job = TypeVar("Job", bound=StreamJob)
-
 
-def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Daily counts from the live feed, with redelivered events counted once and badly timed ones set aside."""
-    return _drained(DailyCounts, spark, data_dir).counts.read()
+    return _drained(DailyCounts, spark, source)
 
 
-def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_event_routing(spark: SparkSession, source: Source) -> DataFrame:
     """The malformed, early and late events of the live feed, each with its reason, for later repair."""
-    return _drained(EventRouting, spark, data_dir).rejected()
+    return _drained(EventRouting, spark, source)
 
 
-def stream_count_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_files_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load count files as they land, and return the ledger of what became of each file's lines."""
-    return _drained(CountFilesLoad, spark, data_dir).ledger.read()
+    return _drained(CountFilesLoad, spark, source)
 
 
-def stream_count_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_changes_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """The latest version of every count key in the correction feed, deletes included."""
-    return _drained(LatestChanges, spark, data_dir).versions()
+    return _drained(LatestChanges, spark, source)
 
 
-def stream_user_rollover(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def stream_user_rollover(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The user table refreshed as count rows arrive, so that late rows need not wait for the next rollover."""
-    return _drained(UserRollover, spark, data_dir, read(spark, data_dir, USER_STATE), settings).users.read()
+    return _drained(UserRollover, spark, source, read(spark, source, USER_STATE), settings)
 
 
-def stream_sliding_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_week(spark: SparkSession, source: Source) -> DataFrame:
     """Every station track's plays, skips and listeners in the seven days that end on each date."""
-    return _drained(SlidingWeek, spark, data_dir).weeks.read()
+    return _drained(SlidingWeek, spark, source)
 
 
-def stream_user_live_counters(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def stream_user_live_counters(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Listeners' day counters and lifetime totals as the run date's events raise them; new keys get a row."""
-    users = read(spark, data_dir, USER_STATE)
-    return _drained(UserLiveCounters, spark, data_dir, users, settings.run_date).counters.read()
+    users = read(spark, source, USER_STATE)
+    return _drained(UserLiveCounters, spark, source, users, settings.run_date)
 
 
-def stream_track_live_scores(spark: SparkSession, data_dir: str, settings: RunSettings = SETTINGS) -> DataFrame:
+def stream_track_live_scores(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Station tracks rescored with each date's distinct listeners and skippers from the live feed."""
-    tracks, totals = read(spark, data_dir, TRACK_STATE), read(spark, data_dir, TRACK_TOTALS)
-    return _drained(TrackLiveScores, spark, data_dir, tracks, totals, settings.z).scores.read()
+    tracks, totals = read(spark, source, TRACK_STATE), read(spark, source, TRACK_TOTALS)
+    return _drained(TrackLiveScores, spark, source, tracks, totals, settings.z)
 
 
-def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_listening_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Listening sessions per station: how long listeners stay, and whether they leave on a skip."""
-    return _drained(ListeningSessions, spark, data_dir).sessions()
+    return _drained(ListeningSessions, spark, source)
 
 
-def _drained(kind: type[Job], spark: SparkSession, data_dir: str, *inputs: object) -> Job:
-    job = kind(spark, scratch_folder(spark, "stream"), *inputs)
-    job.drain(location_in(data_dir, job.feed))
-    return job
+def _drained(kind: type[StreamJob], spark: SparkSession, source: Source, *arguments: object) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"), *arguments)
+    job.drain(inputs(spark, source).origin(job.feed))
+    return job.result()

@@ -11,9 +11,13 @@ import json
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass
+from io import BytesIO
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spintally.functions.columns import quoted
 from spintally.session import configured
@@ -21,6 +25,8 @@ from spintally.sources.folders import Folder
 
 # Tells a folder's buckets. Spark passes over files whose names start with an underscore.
 _MARKER = "_buckets.json"
+# Spark writes no file for an empty bucket, and a folder without files has no schema. The name says bucket 0.
+_EMPTY_BUCKET = "part-empty_00000.parquet"
 
 
 @dataclass(frozen=True)
@@ -60,7 +66,9 @@ class Buckets:
         with _passing_table_name(spark) as name, self.kept_in_joins(spark):
             writer = self.arrange(rows).write.bucketBy(self.count, *self.columns)
             writer.saveAsTable(name, format="parquet", path=folder.absolute_location)
-            folder.create_text(_MARKER, json.dumps(asdict(self)))
+            if not any(child.endswith(".parquet") for child in folder.children(".")):
+                folder.create_file(_EMPTY_BUCKET, _empty_parquet(rows.schema))
+            folder.create_file(_MARKER, json.dumps(asdict(self)).encode())
             return spark.table(name)
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
@@ -81,6 +89,12 @@ def open_parquet(spark: SparkSession, location: str) -> DataFrame:
     return buckets.read(spark, location) if buckets else spark.read.parquet(location)
 
 
+def _empty_parquet(schema: StructType) -> bytes:
+    content = BytesIO()
+    pq.write_table(to_arrow_schema(schema).empty_table(), content)
+    return content.getvalue()
+
+
 @contextmanager
 def _passing_table_name(spark: SparkSession) -> Iterator[str]:
     name = f"spintally_buckets_{uuid4().hex}"

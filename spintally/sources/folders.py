@@ -34,8 +34,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
-    def is_file(self, name: str) -> bool:
-        return self._fs.isFile(self._hadoop_path(name))
+    def is_file(self) -> bool:
+        """Whether the location is in fact a single file. Some file systems refuse to look below one."""
+        return self._fs.isFile(self._path_class(self.location))
 
     def children(self, name: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path(name))]
@@ -66,12 +67,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never in place of an existing one."""
         draft = self.reserve("_draft")
         stream = self._fs.create(self._hadoop_path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(self._hadoop_path(draft), self._hadoop_path(name)):
@@ -102,7 +103,7 @@ class Journal:
     def add(self, **changes: Any) -> None:
         """Add a record that equals the current one except for `changes`."""
         text = json.dumps({**self.current, **changes}, indent=1)
-        self._folder.create_text(self._name(self.length + 1), text)
+        self._folder.create_file(self._name(self.length + 1), text.encode())
         self.length, self.current = self.length + 1, json.loads(text)
 
     def _find_length(self) -> int:

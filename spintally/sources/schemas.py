@@ -12,6 +12,8 @@ from pyspark.sql.types import (
     NumericType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from spintally.functions.columns import quoted
@@ -20,6 +22,8 @@ from spintally.model import STATE_TABLES, Table
 # Other names that stored tables use for a declared column. `current_date` is also a SQL keyword.
 COLUMN_ALIASES = {"current_date": "stamp_date"}
 
+_ZONELESS_TO_INSTANT = (TimestampNTZType(), TimestampType())
+
 
 class SchemaMismatchError(ValueError):
     """A source lacks a declared column, or holds it in a type that does not convert safely."""
@@ -28,8 +32,9 @@ class SchemaMismatchError(ValueError):
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The rows with the declared names, types and order of `table`.
 
-    Names match in any case, and narrower numbers are widened. Undeclared columns of the state tables
-    are carried along, because the job writes those tables back; in other tables they are left out.
+    Names match in any case, narrower numbers are widened, and timestamps without a zone are taken as UTC.
+    Undeclared columns of the state tables are carried along, because the job writes those tables back;
+    in other tables they are left out.
     """
     found = {_declared_name(field.name): field for field in rows.schema}
     faults = [fault for field in table.schema if (fault := _fault(found.get(field.name), field))]
@@ -37,14 +42,14 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
         raise SchemaMismatchError(f"{table.name}: {'; '.join(faults)}")
     if rows.schema == table.schema:
         return rows
-    declared = [_cast(found.pop(field.name).name, field) for field in table.schema]
+    declared = [_cast(found.pop(field.name), field) for field in table.schema]
     extra = [quoted(field.name) for field in found.values()] if table in STATE_TABLES else []
     return rows.selectExpr(*declared, *extra)
 
 
 def as_stored(rows: DataFrame, stored: StructType) -> DataFrame:
     """The reverse of `conform`: the rows with the names, types and order of a stored table."""
-    found = {_declared_name(name): name for name in rows.columns}
+    found = {_declared_name(field.name): field for field in rows.schema}
     missing = [field.name for field in stored if _declared_name(field.name) not in found]
     if missing:
         raise SchemaMismatchError(f"the rows to store lack the columns {', '.join(missing)}")
@@ -61,8 +66,12 @@ def _declared_name(name: str) -> str:
     return COLUMN_ALIASES.get(name.lower(), name.lower())
 
 
-def _cast(source: str, target: StructField) -> str:
-    return f"CAST({quoted(source)} AS {target.dataType.simpleString()}) AS {quoted(target.name)}"
+def _cast(source: StructField, target: StructField) -> str:
+    value = quoted(source.name)
+    if (source.dataType, target.dataType) == _ZONELESS_TO_INSTANT:
+        # A cast alone would go by the session's time zone.
+        value = f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {value}))"
+    return f"CAST({value} AS {target.dataType.simpleString()}) AS {quoted(target.name)}"
 
 
 def _fault(found: StructField | None, declared: StructField) -> str | None:
@@ -78,4 +87,4 @@ def _converts(found: DataType, declared: DataType) -> bool:
         return isinstance(found, IntegralType) or (isinstance(found, DecimalType) and found.scale == 0)
     if isinstance(declared, DoubleType):
         return isinstance(found, NumericType)
-    return found == declared
+    return found == declared or (found, declared) == _ZONELESS_TO_INSTANT

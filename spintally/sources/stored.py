@@ -63,6 +63,12 @@ class StoredTable:
         self._folder = Folder(spark, location)
         self._journal = Journal(spark, self._folder.path("_journal"))
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> StoredTable | None:
+        """The table that is stored in a folder, for reading; None if the folder holds no such table."""
+        columns = Journal(spark, f"{location}/_journal").current.get("columns")
+        return cls(spark, location, StructType.fromDDL(columns)) if columns else None
+
     @property
     def version(self) -> int:
         """The number of changes so far; 0 for a table that was never written."""
@@ -127,6 +133,7 @@ class StoredTable:
         if written or retired or progress:
             kept = {name: version for name, version in self._folders.items() if name not in retired}
             self._journal.add(
+                columns=self.schema.toDDL(),
                 folders=kept | dict.fromkeys(written, self.version + 1),
                 progress={**self._journal.current.get("progress", {}), **(progress or {})},
             )

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import ALL_TABLES, Table
 from spintally.sources.buckets import open_parquet
+from spintally.sources.folders import Folder
 from spintally.sources.schemas import conform
+from spintally.sources.stored import StoredTable
 
 _DECLARED = {table.name: table for table in ALL_TABLES}
 
@@ -64,8 +66,18 @@ class Tables:
 
 
 def parquet_tables(spark: SparkSession, locations: Mapping[str, str]) -> Tables:
-    """Parquet files or folders, given by the declared name of each table."""
-    return Tables.at(locations, partial(open_parquet, spark))
+    """Parquet files or folders, given by the declared name of each table.
+
+    A `StoredTable` is read at its current version, since its folder holds superseded rows too.
+    """
+
+    def load(location: str) -> DataFrame:
+        if Folder(spark, location).is_file():
+            return spark.read.parquet(location)
+        stored = StoredTable.at(spark, location)
+        return stored.read() if stored else open_parquet(spark, location)
+
+    return Tables.at(locations, load)
 
 
 def location_in(folder: str, table: Table) -> str:

@@ -61,6 +61,9 @@ class UserRollover(StreamJob):
         """A replayed batch is written again: it holds whole sums, and Spark needs it read to save state."""
         self.users.upsert(refresh(USER_STATE, self._at_start, batch, self._settings).assigned_rows())
 
+    def result(self) -> DataFrame:
+        return self.users.read()
+
 
 class SlidingWeek(StreamJob):
     """Plays, skips and distinct listeners of every station track in the seven days that end on each date.
@@ -87,6 +90,9 @@ class SlidingWeek(StreamJob):
         is_first = self._days.version == 1
         self.weeks.upsert(_weeks(self._days.read()) if is_first else self._changed_weeks(batch), progress)
 
+    def result(self) -> DataFrame:
+        return self.weeks.read()
+
     def _changed_weeks(self, batch: DataFrame) -> DataFrame:
         reach = WEEK_DAYS - 1
         around = f"explode(sequence(date_sub(startdate, {reach}), date_add(startdate, {reach}))) AS startdate"

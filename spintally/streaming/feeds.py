@@ -35,7 +35,7 @@ class EventRouting(StreamJob):
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         self.events.admit(batch)
 
-    def rejected(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """What repair needs to know of each rejected event."""
         event_date = utc_date("event_time").alias("event_date")
         return self.events.quarantine.read().select("event_id", "reason", event_date, "client_info")
@@ -56,6 +56,9 @@ class DailyCounts(EventRouting):
         uncounted = accepted.since(self.counts.stored.progress(EVENTS.name))
         self.counts.upsert(count_events(uncounted), {EVENTS.name: accepted.position})
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
 
 class CountFilesLoad(StreamJob):
     """Loads delivered lines as they land, and keeps a ledger of what became of each file."""
@@ -75,6 +78,9 @@ class CountFilesLoad(StreamJob):
             lambda: self.ledger.upsert(file_ledger(parse_lines(batch)), progress),
         )
 
+    def result(self) -> DataFrame:
+        return self.ledger.read()
+
 
 class LatestChanges(StreamJob):
     """Keeps the deciding change of every count key. Deletes are kept, so no older upsert revives a key."""
@@ -88,7 +94,7 @@ class LatestChanges(StreamJob):
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         self.winners.upsert(winning_changes(batch), progress)
 
-    def versions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The latest version of each count key, with the change that made it."""
         deleted = f"change_type = '{DELETE}'"
         counts = [f"IF({deleted}, NULL, {name}) AS {name}" for name in COUNT_COLUMNS]

@@ -20,9 +20,9 @@ from spintally.sources.stored import Progress
 
 def read_feed(spark: SparkSession, location: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, or a single file, as a stream with the declared schema."""
-    parent, _, name = str(location).rstrip("/").rpartition("/")
-    if Folder(spark, parent or ".").is_file(name):
+    if Folder(spark, location).is_file():
         # The file source wants a folder or a pattern; this pattern matches just the one file.
+        parent, _, name = str(location).rpartition("/")
         location = f"{parent or '.'}/{{{name}}}"
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
@@ -52,6 +52,10 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         """Bring one batch of the prepared stream into the stored tables."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The table that the job keeps current, as of the last batch that this object has seen."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of `feed` rows at an interval such as '5 minutes', or else until it runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -60,6 +60,10 @@ class LiveWriter(StreamJob):
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         raise_counters(self._increments, batch)
 
+    def result(self) -> DataFrame:
+        """The events that have been applied."""
+        return self._increments.read()
+
 
 class UserLiveCounters(StreamJob):
     """Day counters and lifetime totals of the user rows with an event on one date. Use one home per date."""
@@ -97,6 +101,9 @@ class UserLiveCounters(StreamJob):
         )
         self.counters.upsert(raised, progress)
 
+    def result(self) -> DataFrame:
+        return self.counters.read()
+
 
 class TrackLiveScores(StreamJob):
     """Rescores station tracks with each date's distinct listeners and skippers as they arrive.
@@ -137,6 +144,9 @@ class TrackLiveScores(StreamJob):
         scored = explain_scores(live_rows, self._track_totals, TRACK_SCORE, self._z)
         self.scores.upsert(scored.withColumn("live_score", F.expr("IF(matched, wilson_score, NULL)")), progress)
 
+    def result(self) -> DataFrame:
+        return self.scores.read()
+
 
 class ListeningSessions(StreamJob):
     """Keeps every listener's sessions per station. A late event extends or joins stored sessions.
@@ -166,7 +176,7 @@ class ListeningSessions(StreamJob):
         sessions = join_sessions(pieces, self._gap).withColumn("day", days)
         self._by_day.upsert(sessions, {EVENTS.name: self._events.position})
 
-    def sessions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every session once, including those that are still open."""
         return self._by_day.read().filter(F.col("day") == utc_date("session_start")).drop("day")
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spintally.model import ALL_TABLES, COUNT_COLUMNS, TRACK_STATE, USER_STATE, Table
-from spintally.queries.base import SETTINGS, plain_sql
+from spintally.queries.base import SETTINGS
+from spintally.queries.sql import plain_sql
 from spintally.sources.folders import Journal
 from spintally.sources.tables import location_in
 

@@ -74,8 +74,9 @@ def test_the_live_writer_and_its_rollover(spark, run, home):
     assert week_plays(spark, f"{home}/snapshots", days_ago(-1)) == 7
 
 
-def test_a_stream_job_with_further_inputs(spark, run, home):
-    assert run("stream live-counters") == 0
+def test_a_stream_job_with_further_inputs(spark, run, home, tmp_path):
+    assert run("stream live-counters", "--export", str(tmp_path / "export")) == 0
+    assert values(spark.read.parquet(str(tmp_path / "export")), "current_day_plays") == [(1,)]
     job = UserLiveCounters(spark, home, frame(spark, USER_STATE, []), TODAY)
     assert values(job.counters.read(), "current_day_plays", "inserted") == [(1, False)]
 
@@ -84,3 +85,17 @@ def test_a_stream_job_with_further_inputs(spark, run, home):
 def test_a_query_is_saved(spark, run, home, name, rows):
     assert run(f"query {name}") == 0
     assert spark.read.parquet(home).count() == rows
+
+
+def test_queries_with_one_home_build_on_each_other_and_feed_the_rollover(spark, run, home, tmp_path):
+    kept = str(tmp_path / "kept")
+    for number, name in enumerate(["events_into_daily_counts", "events_into_daily_counts", "user_counter_rollover"]):
+        assert run(f"query {name}", "--home", kept, "--output", str(tmp_path / f"result{number}")) == 0
+    assert values(spark.read.parquet(str(tmp_path / "result2")), "current_week_plays") == [(8,)]
+    assert run("rollover", "--table", f"{COUNTS.name}={kept}/{COUNTS.name}") == 0
+    assert week_plays(spark, home, TODAY) == 8
+
+
+def test_a_home_for_a_query_that_keeps_nothing_is_a_usage_error(run, tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        run("query user_window_sums", "--home", str(tmp_path))

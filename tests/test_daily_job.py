@@ -11,8 +11,9 @@ from spintally.operators.keys import conflicting_keys
 from spintally.plans.catch_up import catch_up
 from spintally.plans.daily import RunRefusedError, run_rollover
 from spintally.plans.zero_fill import run_zero_fill
-from spintally.queries.base import SETTINGS, plain_sql
+from spintally.queries.base import SETTINGS
 from spintally.queries.operations import rollover_missed_days_catch_up, rollover_same_day_rerun, user_snapshot_changes
+from spintally.queries.sql import plain_sql
 from spintally.sources.schemas import SchemaMismatchError
 from spintally.sources.snapshots import NotPublishedError, SnapshotStore
 from spintally.sources.stored import StoredTable

@@ -5,8 +5,9 @@ import numpy as np
 from spintally.analytics.reach import daily_summaries, track_reach
 from spintally.model import COUNT_COLUMNS, GROUP_TRACK_KEY
 from spintally.queries.audience import approx_rolling_audience, approx_track_listeners
-from spintally.queries.base import SETTINGS, plain_sql
+from spintally.queries.base import SETTINGS
 from spintally.queries.rankings import approx_score_quantiles
+from spintally.queries.sql import plain_sql
 from tests.support import Duck, assert_same_rows
 
 

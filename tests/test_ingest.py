@@ -8,8 +8,9 @@ from spintally.model import CHANGES, COUNTS, EVENTS, EXPORT_LINES, STATE_TABLES,
 from spintally.operators.count_lines import parse_lines
 from spintally.plans.ingest import EventIntake, LineIntake, add_events, merge_changes
 from spintally.plans.nightly import NightlyJob
-from spintally.queries.base import SETTINGS, plain_sql, read
+from spintally.queries.base import SETTINGS, read
 from spintally.queries.operations import feed_to_next_day_scores
+from spintally.queries.sql import plain_sql
 from spintally.sources.stored import counts_table
 from spintally.sources.tables import folder_tables
 from tests.support import (

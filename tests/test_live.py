@@ -4,8 +4,9 @@ import pytest
 
 from spintally.model import COUNTS, EVENTS, METRICS, STATE_TABLES, TRACK_STATE, USER_KEY, USER_STATE
 from spintally.plans.live import LiveState, increment_log, raise_counters
-from spintally.queries.base import SETTINGS, plain_sql
+from spintally.queries.base import SETTINGS
 from spintally.queries.operations import rollover_beside_live_writers
+from spintally.queries.sql import plain_sql
 from spintally.sources.tables import folder_tables
 from tests.support import (
     TODAY,

@@ -17,7 +17,7 @@ from spintally.model import (
 from spintally.operators.rebuilds import is_foldable, user_totals_from_counts
 from spintally.operators.rollover import refresh_users, sum_counts
 from spintally.plans import maintenance
-from spintally.queries.base import SETTINGS, read, stored_copy
+from spintally.queries.base import SETTINGS, Workspace, read
 from spintally.sources.stored import StoredTable
 from tests.support import TODAY, Duck, Outage, assert_same_rows, days_ago, outage_at_commit, values
 
@@ -29,7 +29,7 @@ def counts(spark, awkward_dir):
 
 @pytest.fixture
 def users(spark, awkward_dir):
-    return stored_copy(spark, awkward_dir, USER_STATE)
+    return Workspace(spark, awkward_dir).updatable(USER_STATE)
 
 
 def test_restating_changes_ten_counters_of_the_touched_rows_and_nothing_else(spark, awkward_dir, users, counts):
@@ -50,7 +50,7 @@ def test_inserting_keeps_existing_rows_and_finds_nothing_the_second_time(users,
 
 def test_after_inserting_track_rows_every_user_row_has_one(spark, awkward_dir):
     users = read(spark, awkward_dir, USER_STATE)
-    tracks = stored_copy(spark, awkward_dir, TRACK_STATE)
+    tracks = Workspace(spark, awkward_dir).updatable(TRACK_STATE)
     before = tracks.read()
     inserted = maintenance.insert_missing_track_rows(tracks, users, SETTINGS)
     assert maintenance.insert_missing_track_rows(tracks, users, SETTINGS).isEmpty()
@@ -84,7 +84,7 @@ def test_archive_and_table_hold_each_row_once_wherever_the_job_stops(
 
 
 def test_compaction_keeps_totals_and_the_rollover_and_can_be_repeated(spark, awkward_dir, counts):
-    table = stored_copy(spark, awkward_dir, COUNTS)
+    table = Workspace(spark, awkward_dir).updatable(COUNTS)
     monthly = maintenance.compact_months(table, SETTINGS)
     compacted, totals = table.read(), [F.sum(name) for name in COUNT_COLUMNS]
     assert compacted.filter(is_foldable(SETTINGS)).isEmpty()
@@ -97,14 +97,15 @@ def test_compaction_keeps_totals_and_the_rollover_and_can_be_repeated(spark, awk
 
 
 def test_refreshed_totals_have_one_row_per_key_and_then_stay_unchanged(spark, awkward_dir, counts):
-    totals, fresh = stored_copy(spark, awkward_dir, USER_TOTALS), user_totals_from_counts(counts, SETTINGS)
+    totals = Workspace(spark, awkward_dir).updatable(USER_TOTALS)
+    fresh = user_totals_from_counts(counts, SETTINGS)
     outcomes = maintenance.refresh_totals(totals, fresh, USER_TOTALS)
     assert_same_rows(totals.read(), outcomes.drop("outcome"))
     assert set(values(maintenance.refresh_totals(totals, fresh, USER_TOTALS), "outcome")) == {("unchanged",)}
 
 
 def test_recounting_changes_only_the_two_totals(spark, awkward_dir, counts):
-    tracks = stored_copy(spark, awkward_dir, TRACK_STATE)
+    tracks = Workspace(spark, awkward_dir).updatable(TRACK_STATE)
     before, totals = tracks.read(), [*TRACK_STATE.key, *LIFETIME_TOTALS]
     recount = maintenance.correct_lifetime_totals(tracks, counts, TRACK_STATE)
     assert_same_rows(tracks.read().drop(*LIFETIME_TOTALS), before.drop(*LIFETIME_TOTALS))

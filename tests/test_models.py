@@ -13,7 +13,8 @@ from spintally.models.recommendations import best_unheard, recommend_tracks
 from spintally.models.segments import segment_listeners
 from spintally.models.skips import predict_skips
 from spintally.queries import predictions
-from spintally.queries.base import plain_sql, read
+from spintally.queries.base import read
+from spintally.queries.sql import plain_sql
 from tests.support import Duck, assert_same_rows, count_row, days_ago, frame, values
 
 

@@ -11,7 +11,7 @@ from spintally.operators.joins import join_lookup
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
 from spintally.operators.rollover import sum_counts
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, preview
-from spintally.queries.base import SETTINGS, stored_copy
+from spintally.queries.base import SETTINGS, Workspace
 from spintally.session import configured
 from spintally.sources.tables import folder_tables
 from tests.support import assert_same_rows, plan_of, values
@@ -85,6 +85,6 @@ def test_the_daily_job_stays_in_the_jvm_and_forces_no_broadcast(spark, awkward_d
 
 
 def test_the_lookback_prunes_days_and_pushes_the_grain_down(spark, awkward_dir):
-    plan = plan_of(sum_counts(stored_copy(spark, awkward_dir, COUNTS).read(), SETTINGS))
+    plan = plan_of(sum_counts(Workspace(spark, awkward_dir).updatable(COUNTS).read(), SETTINGS))
     assert re.search(r"PartitionFilters: \[[^]]*startdate#\d+ > 2024-01-25", plan)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(date_type,D\)", plan)

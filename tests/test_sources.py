@@ -1,5 +1,6 @@
 """Schema checks, stored tables and scratch space."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -33,6 +34,18 @@ def test_narrow_numbers_are_widened_and_other_types_are_refused(spark):
         conform(rows.withColumn("likes_count", F.lit(1.5)), COUNTS)
 
 
+def test_timestamps_without_a_zone_are_taken_as_utc(spark):
+    zoneless = F.lit("2024-04-07 02:30:00.000001").cast("timestamp_ntz")
+    events = conform(frame(spark, EVENTS, [event_row(1)]).withColumn("event_time", zoneless), EVENTS)
+    assert events.toArrow()["event_time"].to_pylist() == [datetime(2024, 4, 7, 2, 30, 0, 1, UTC)]
+
+
+def test_a_stored_table_that_is_named_as_parquet_shows_only_its_current_rows(spark, home):
+    for count in (1, 2):
+        counts_table(spark, home).overwrite(plays(spark, (1, count)))
+    assert_same_rows(parquet_tables(spark, {COUNTS.name: home}).read(COUNTS), plays(spark, (1, 2)))
+
+
 def test_a_misspelt_table_name_is_refused(spark):
     with pytest.raises(ValueError, match="track_roling"):
         parquet_tables(spark, {"track_roling": "anywhere"})

@@ -16,17 +16,17 @@ from spintally.streaming.job import read_feed
 from spintally.streaming.listening import ListeningSessions, TrackLiveScores, UserLiveCounters
 from tests.support import TODAY, Duck, Outage, arrow, assert_same_rows, event_row, outage_at_commit, values
 
-# For each plain SQL statement: the job, its further arguments, and how to read its result.
+# For each plain SQL statement: the job and its further arguments.
 JOBS = {
-    "stream_daily_counts": (DailyCounts, [], lambda job: job.counts.read()),
-    "stream_late_event_routing": (EventRouting, [], lambda job: job.rejected()),
-    "stream_count_files_load": (CountFilesLoad, [], lambda job: job.ledger.read()),
-    "stream_count_changes_upsert": (LatestChanges, [], lambda job: job.versions()),
-    "stream_user_rollover": (UserRollover, [USER_STATE, SETTINGS], lambda job: job.users.read()),
-    "stream_sliding_week": (SlidingWeek, [], lambda job: job.weeks.read()),
-    "stream_user_live_counters": (UserLiveCounters, [USER_STATE, TODAY], lambda job: job.counters.read()),
-    "stream_track_live_scores": (TrackLiveScores, [TRACK_STATE, TRACK_TOTALS], lambda job: job.scores.read()),
-    "stream_listening_sessions": (ListeningSessions, [], lambda job: job.sessions()),
+    "stream_daily_counts": (DailyCounts, []),
+    "stream_late_event_routing": (EventRouting, []),
+    "stream_count_files_load": (CountFilesLoad, []),
+    "stream_count_changes_upsert": (LatestChanges, []),
+    "stream_user_rollover": (UserRollover, [USER_STATE, SETTINGS]),
+    "stream_sliding_week": (SlidingWeek, []),
+    "stream_user_live_counters": (UserLiveCounters, [USER_STATE, TODAY]),
+    "stream_track_live_scores": (TrackLiveScores, [TRACK_STATE, TRACK_TOTALS]),
+    "stream_listening_sessions": (ListeningSessions, []),
 }
 
 
@@ -55,7 +55,7 @@ def stop_after_applying(job):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stream_with_stops_and_replays_ends_like_plain_sql(spark, awkward_dir, home, feed, monkeypatch, name):
     monkeypatch.setattr(stored, "MAX_WRITES_PER_PARTITION", 2)
-    kind, arguments, result = JOBS[name]
+    kind, arguments = JOBS[name]
     arguments = [read(spark, awkward_dir, value) if isinstance(value, Table) else value for value in arguments]
     rows = pq.read_table(location_in(awkward_dir, kind.feed))
     parts = [rows.take(list(range(part, rows.num_rows, 4))) for part in range(4)]
@@ -72,7 +72,7 @@ def test_a_stream_with_stops_and_replays_ends_like_plain_sql(spark, awkward_dir,
         restarted().drain(feed, files_per_batch=1)
     land(feed, parts[3])
     restarted().drain(feed, files_per_batch=1)
-    assert_same_rows(result(restarted()), Duck(awkward_dir).expected(name))
+    assert_same_rows(restarted().result(), Duck(awkward_dir).expected(name))
 
 
 def test_a_late_event_joins_sessions_and_a_full_gap_parts_them(spark, home, feed):
@@ -80,10 +80,10 @@ def test_a_late_event_joins_sessions_and_a_full_gap_parts_them(spark, home, feed
     three_days = [event_row(number, hour=number / 4) for number in range(288)]
     land(feed, arrow(EVENTS, [*three_days, event_row(1000, hour=72.25, event_type="skip")]))
     job.drain(feed)
-    assert values(job.sessions(), "plays", "skips", "ended_on_skip") == [(0, 1, True), (288, 0, False)]
+    assert values(job.result(), "plays", "skips", "ended_on_skip") == [(0, 1, True), (288, 0, False)]
     land(feed, arrow(EVENTS, [event_row(1001, hour=72, event_type="like"), event_row(1002, hour=-0.25)]))
     job.drain(feed)
-    assert values(job.sessions(), "plays", "skips", "ended_on_skip") == [(289, 1, True)]
+    assert values(job.result(), "plays", "skips", "ended_on_skip") == [(289, 1, True)]
 
 
 def test_a_running_stream_picks_up_files_as_they_land(spark, home, feed):
