@@ -58,8 +58,16 @@ class UserRollover(StreamJob):
         return sum_counts(stream, self._settings)
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        """A replayed batch is written again: it holds whole sums, and Spark needs it read to save state."""
-        self.users.upsert(refresh(USER_STATE, self._at_start, batch, self._settings).assigned_rows())
+        """A batch holds whole sums, so a replayed one is simply written again.
+
+        Spark saves its state as the batch is read. The join alone would skip that if no user row is due.
+        """
+        sums = batch.persist()
+        try:
+            if sums.count():
+                self.users.upsert(refresh(USER_STATE, self._at_start, sums, self._settings).assigned_rows())
+        finally:
+            sums.unpersist()
 
     def result(self) -> DataFrame:
         return self.users.read()

@@ -39,10 +39,13 @@ def skewed(spark):
     return spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "id % 7 AS score", "id")
 
 
-def test_a_lookup_join_splits_a_hot_key(skewed):
-    joined = join_lookup(skewed, skewed.groupBy("key").count(), ["key"], "left").agg(F.max("count"), F.count("id"))
-    assert joined.collect() == [(30_012, 90_000)]
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_join_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(skewed, how):
+    lookup, totals = skewed.groupBy("key").count(), [F.max("count"), F.count("id"), F.sum("id")]
+    joined, plain = join_lookup(skewed, lookup, ["key"], how).agg(*totals), skewed.join(lookup, "key", how).agg(*totals)
+    assert joined.collect() == plain.collect() == [(30_012, 90_000, sum(range(90_000)))]
     assert "skew=true" in plan_of(joined)
+    assert "skew=true" not in plan_of(plain)
 
 
 def test_a_lookup_join_refuses_keys_that_would_hash_apart(skewed):

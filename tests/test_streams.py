@@ -75,6 +75,13 @@ def test_a_stream_with_stops_and_replays_ends_like_plain_sql(spark, awkward_dir,
     assert_same_rows(restarted().result(), Duck(awkward_dir).expected(name))
 
 
+def test_the_user_rollover_runs_on_when_no_row_is_due(spark, awkward_dir, home):
+    done = read(spark, awkward_dir, USER_STATE).filter(f"stamp_date = '{TODAY}'")
+    job = UserRollover(spark, home, done, SETTINGS)
+    job.drain(location_in(awkward_dir, job.feed))
+    assert_same_rows(job.result(), done)
+
+
 def test_a_late_event_joins_sessions_and_a_full_gap_parts_them(spark, home, feed):
     job = ListeningSessions(spark, home)
     three_days = [event_row(number, hour=number / 4) for number in range(288)]
