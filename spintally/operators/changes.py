@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spintally.functions.columns import sum_or_zero
 from spintally.functions.periods import in_last
-from spintally.model import CHANGES, COUNT_KEY, COUNTS, USER_KEY
-from spintally.operators.joins import join_lookup
+from spintally.model import CHANGES, COUNT_COLUMNS, COUNT_KEY, COUNTS, USER_KEY
+from spintally.operators.joins import join_salted
 from spintally.operators.rollover import period_sums, with_period_flags
 from spintally.settings import RunSettings
 
@@ -29,19 +29,22 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(counts: DataFrame, winners: DataFrame) -> DataFrame:
     """The counts without any row of a changed key, plus one row for each winning upsert."""
     upserts = winners.filter(F.col("change_type") == UPSERT).select(*COUNTS.columns)
-    return join_lookup(counts, winners.select(*COUNT_KEY), COUNT_KEY, "left_anti").unionByName(upserts)
+    return join_salted(counts, winners.select(*COUNT_KEY), COUNT_KEY, "left_anti").unionByName(upserts)
 
 
 def restated_counters(counts: DataFrame, changes: DataFrame, settings: RunSettings) -> DataFrame:
     """Corrected week and month counters, and month_plays_delta, of the keys changed within the month."""
     in_month = (F.col("date_type") == settings.grain) & in_last(settings.month_days, settings)
     winners = winning_changes(changes.filter(in_month))
-    touched = winners.select(*USER_KEY).distinct()
-    before = join_lookup(counts.filter(in_month), touched, USER_KEY, "left_semi")
-    after = with_period_flags(apply_changes(before, winners), settings)
-    # The bare keys keep a listener in the result whose only rows were deleted or never existed.
-    together = after.unionByName(
-        before.select(*USER_KEY, F.col("streams_count").alias("plays_before")), allowMissingColumns=True
-    ).unionByName(touched, allowMissingColumns=True)
-    delta = sum_or_zero("streams_count") - sum_or_zero("plays_before")
-    return together.groupBy(*USER_KEY).agg(*period_sums(nulls_as_zero=True), delta.alias("month_plays_delta"))
+    stored = join_salted(counts.filter(in_month), winners.select(*USER_KEY).distinct(), USER_KEY, "left_semi")
+    corrected = [
+        F.expr(f"IF(count(change_type) = 0, sum({name}), sum(IF(change_type = '{UPSERT}', {name}, 0))) AS {name}")
+        for name in COUNT_COLUMNS
+    ]
+    days = (
+        stored.unionByName(winners, allowMissingColumns=True)
+        .groupBy(*COUNT_KEY)
+        .agg(*corrected, sum_or_zero("streams_count", "change_type IS NULL").alias("plays_before"))
+    )
+    delta = (sum_or_zero("streams_count") - F.sum("plays_before")).alias("month_plays_delta")
+    return with_period_flags(days, settings).groupBy(*USER_KEY).agg(*period_sums(nulls_as_zero=True), delta)

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from spintally.functions.columns import all_present, sum_or_zero
 from spintally.functions.periods import utc_date
 from spintally.model import COUNT_COLUMNS, COUNT_KEY, DAILY, EVENTS, METRICS, USER_KEY
-from spintally.operators.joins import join_lookup
 
 # How far a player's clock may lie behind and ahead of the server's for an event to count live.
 MAX_DELAY = timedelta(hours=48)
@@ -57,7 +56,11 @@ def count_events(events: DataFrame) -> DataFrame:
 
 def add_stored_counts(additions: DataFrame, counts: DataFrame) -> DataFrame:
     """Each row of `additions` plus the stored rows of its key; `inserted` tells that there were none."""
-    stored = join_lookup(counts, additions.select(*COUNT_KEY), COUNT_KEY, "left_semi")
-    together = additions.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    together = additions.withColumn("is_new", F.lit(True)).unionByName(counts.withColumn("is_new", F.lit(False)))
     sums = [sum_or_zero(column).alias(column) for column in COUNT_COLUMNS]
-    return together.groupBy(*COUNT_KEY).agg(*sums, F.bool_and("is_new").alias("inserted"))
+    return (
+        together.groupBy(*COUNT_KEY)
+        .agg(*sums, F.bool_and("is_new").alias("inserted"), F.bool_or("is_new").alias("is_touched"))
+        .filter("is_touched")
+        .drop("is_touched")
+    )

@@ -8,7 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+from spintally.session import shuffle_partitions
+
+_KEY_HASH, _SALT = "_key_hash", "_salt"
+
+# At most this many keys are salted; every other key then holds less than a thousandth of the rows.
+_MOST_SALTED_KEYS = 1000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,6 +35,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return joined.drop(_KEY_HASH)
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_lookup`, for stored rows of which a large share may be exact copies of one another.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them. Here
+    a first pass over the key columns finds every key with more than one task's share of the rows. Such
+    a key's rows are spread over all tasks, and its lookup row is repeated in each.
+    """
+    tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
+    frequent = rows.select(key_hash.alias(_KEY_HASH)).freqItems([_KEY_HASH], 1 / min(tasks, _MOST_SALTED_KEYS))
+    salts = F.when(key_hash.isin(frequent.first()[0]), tasks).otherwise(1)
+    # Unlike a random salt, the number of the input partition is the same when a lost task runs again.
+    spread = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_lookup(spread, repeated, [*key, _SALT], how).drop(_SALT)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same columns, in any order."""
     return reduce(DataFrame.unionByName, frames)

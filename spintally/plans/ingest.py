@@ -15,7 +15,7 @@ from spintally.model import COUNT_KEY, COUNTS, EVENTS, bigints, fields
 from spintally.operators.changes import apply_changes, winning_changes
 from spintally.operators.count_lines import loaded_lines, parse_lines, rejected_lines
 from spintally.operators.events import add_stored_counts, content_fault, count_events
-from spintally.operators.joins import join_lookup
+from spintally.operators.joins import join_salted
 from spintally.session import in_parallel
 from spintally.sources.incremental import DeliveryLog
 from spintally.sources.scratch import materialize
@@ -78,6 +78,6 @@ def add_events(counts: StoredTable, intake: EventIntake, events: DataFrame) -> D
     days = counts.partitions_of(additions)
     stored = counts.read(days)
     touched = materialize(add_stored_counts(additions, stored), "touched")
-    untouched = join_lookup(stored, touched.select(*COUNT_KEY), COUNT_KEY, "left_anti")
+    untouched = join_salted(stored, touched.select(*COUNT_KEY), COUNT_KEY, "left_anti")
     counts.replace(days, untouched.unionByName(touched.drop("inserted")), {EVENTS.name: intake.accepted.position})
     return touched

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructType
 from spintally.model import COUNT_KEY, LIFETIME_TOTALS, TRACK_KEY, USER_KEY, Table, bigints, fields
 from spintally.operators.activity import daily_activity
 from spintally.operators.changes import restated_counters
-from spintally.operators.joins import join_lookup
+from spintally.operators.joins import join_salted
 from spintally.operators.rebuilds import (
     dormant_user_rows,
     is_foldable,
@@ -86,7 +86,7 @@ def compact_months(counts: StoredTable, settings: RunSettings) -> DataFrame:
     folded = stored.filter(is_foldable(settings))
     days = counts.partitions_of(folded.select("startdate").union(monthly.select("startdate")))
     unfolded = counts.read(days).filter(~F.coalesce(is_foldable(settings), F.lit(False)))
-    kept = join_lookup(unfolded, monthly.select(*COUNT_KEY), COUNT_KEY, "left_anti")
+    kept = join_salted(unfolded, monthly.select(*COUNT_KEY), COUNT_KEY, "left_anti")
     counts.replace(days, kept.unionByName(monthly.drop("rows_replaced")))
     return monthly
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spintally.model import COUNTS, TRACK_STATE, USER_STATE
-from spintally.operators.joins import join_lookup
+from spintally.operators.joins import join_lookup, join_salted
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
 from spintally.operators.rollover import sum_counts
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, preview
@@ -48,6 +48,15 @@ def test_a_lookup_join_splits_a_hot_key_that_a_plain_join_leaves_to_one_task(ske
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize(("how", "hot_key"), [("inner", "0"), ("left", "0"), ("left_anti", "1"), ("left_anti", "NULL")])
+def test_a_salted_join_spreads_exact_copies_and_changes_no_row(spark, how, hot_key):
+    copies = spark.range(0, 90_000, 1, 30).selectExpr(f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key")
+    lookup = spark.range(0, 5000, 2).selectExpr("id AS key", "-id AS value")
+    joined = join_salted(copies, lookup, ["key"], how)
+    assert_same_rows(joined, copies.join(lookup, "key", how))
+    assert values(joined.groupBy(F.spark_partition_id()).count(), "count")[-1] < (6000,)
+
+
 def test_a_lookup_join_refuses_keys_that_would_hash_apart(skewed):
     with pytest.raises(TypeError, match="key"):
         join_lookup(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
