@@ -35,6 +35,16 @@ def sum_or_zero(value: str, where: str = "true") -> Column:
     return F.expr(f"coalesce(sum({value}) FILTER (WHERE {where}), 0)")
 
 
+def computed_once(**values: Column) -> Column:
+    """Costly values, to be selected as columns of the given names.
+
+    A filter on an ordinary derived column gets its own copy of the expression for every mention, which
+    repeats the work and can make the row loop too long for the JVM to compile. Spark does not look
+    behind a generator, and this one yields exactly one row.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+
+
 def key_text(key: Iterable[str]) -> Column:
     """The key's values joined by '|', to list keys of different tables in one column."""
     return F.concat_ws("|", *[F.col(column).cast("string") for column in key])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spintally.functions.columns import computed_once
 from spintally.model import COUNT_COLUMNS, COUNTS, GRAINS, USER_KEY
 
 SKIPPED, LOADED = "skipped", "loaded"
@@ -27,7 +28,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line: 'field_count', 'bad_id', 'bad_date_type', 'bad_date' or 'bad_count'. `lines` may be a stream.
     """
     width = len(COUNTS.columns)
-    split = lines.withColumn("fields", F.split("line_text", ",", width + 1))
+    split = lines.select("*", computed_once(fields=F.split("line_text", ",", width + 1)))
     texts = split.withColumns(
         {name: F.btrim(F.get("fields", place), F.lit(_PADDING)) for place, name in enumerate(COUNTS.columns)}
     )
@@ -47,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f" AS {name}"
         for name in COUNTS.columns
     ]
-    return texts.withColumn("verdict", verdict).selectExpr(*lines.columns, "verdict", *typed)
+    return texts.select("*", computed_once(verdict=verdict)).selectExpr(*lines.columns, "verdict", *typed)
 
 
 def loaded_lines(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spintally.functions.columns import computed_once
 from spintally.functions.wilson import wilson_lower_bound
 from spintally.model import TRACK_TOTALS, USER_TOTALS, Table
 from spintally.operators.joins import join_lookup
@@ -101,7 +102,7 @@ def _with_scores(state: DataFrame, totals: DataFrame, rule: ScoreRule, z: float)
     once = totals.dropDuplicates(key).withColumn("matched", F.lit(True))
     return (
         join_lookup(state.alias("stored"), once.alias("totals"), key, "left")
-        .withColumns({"_positive": _weighted_sum(rule.positive), "_negative": _weighted_sum(rule.negative)})
+        .select("*", computed_once(_positive=_weighted_sum(rule.positive), _negative=_weighted_sum(rule.negative)))
         .withColumn("_score", wilson_lower_bound(F.col("_positive"), F.col("_negative"), z))
     )
 

@@ -32,8 +32,8 @@ class Update:
         return self._flagged().selectExpr(*map(self._value_after, self.columns))
 
     def assigned_rows(self) -> DataFrame:
-        """Only the rows that the update assigns to, with their new values."""
-        return replace(self, joined=self.joined.filter(self.where)).rows()
+        """Only the rows that the update assigns to, with their new values. The old ones are not even read."""
+        return replace(self, joined=self.joined.filter(self.where), where=F.lit(True)).rows()
 
     def counted_by(self, observation: Observation) -> Update:
         """The same update, which reports table_rows, rows_updated and rows_changed when it is written."""

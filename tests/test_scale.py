@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spintally.model import COUNTS, TRACK_STATE, USER_STATE
+from spintally.functions.columns import is_valid_score
+from spintally.model import COUNTS, EXPORT_LINES, TRACK_STATE, USER_STATE
+from spintally.operators.count_lines import loaded_lines, parse_lines
 from spintally.operators.joins import join_lookup, join_salted
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
-from spintally.operators.rollover import sum_counts
+from spintally.operators.rollover import sum_counts, zero_fill_users
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, preview
-from spintally.queries.base import SETTINGS, Workspace
+from spintally.queries.base import SETTINGS, Workspace, read
 from spintally.session import configured
 from spintally.sources.tables import folder_tables
 from tests.support import assert_same_rows, plan_of, values
@@ -96,6 +98,18 @@ def test_the_daily_job_stays_in_the_jvm_and_forces_no_broadcast(spark, awkward_d
         assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan_of(tables.read(table)))
 
 
+def test_filters_do_not_repeat_the_weighing_of_a_score_or_the_splitting_of_a_line(spark, awkward_dir):
+    scored = preview(folder_tables(spark, awkward_dir), SETTINGS).read(USER_STATE)
+    assert plan_of(scored.filter(is_valid_score())).count("* 800.0") == 1
+    assert plan_of(loaded_lines(parse_lines(read(spark, awkward_dir, EXPORT_LINES)))).count("split(") == 1
+
+
+def test_zero_filling_does_not_read_the_counters_that_it_replaces(spark, awkward_dir):
+    users, counts = (read(spark, awkward_dir, table) for table in (USER_STATE, COUNTS))
+    scans = re.findall(r"ReadSchema: (.*)", plan_of(zero_fill_users(users, counts, SETTINGS)))
+    assert len(scans) == 2 and not any("current_" in scan for scan in scans)
+
+
 def test_the_lookback_prunes_days_and_pushes_the_grain_down(spark, awkward_dir):
     plan = plan_of(sum_counts(Workspace(spark, awkward_dir).updatable(COUNTS).read(), SETTINGS))
     assert re.search(r"PartitionFilters: \[[^]]*startdate#\d+ > 2024-01-25", plan)
