@@ -100,8 +100,7 @@ def _live_rollover(spark: SparkSession, args: Namespace, settings: RunSettings)
 
 def _database(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay] | None:
     """Run the daily job from a SQL database back into it."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties, args.connections)
+    database = _connected(spark, args)
     if args.zero_fill:
         return zero_fill_database(database, _names(args), settings)
     return [roll_over_database(database, _names(args), _snapshots(spark, args), settings)]
@@ -121,11 +120,12 @@ def _status(spark: SparkSession, args: Namespace, settings: RunSettings) -> list
 
 
 def _changes(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
-    """Write the state rows that changed between the day before and the run date."""
+    """Write the state rows that changed since the day before; with --url, also apply them to a database."""
     snapshots = SnapshotStore(spark, args.snapshots)
     old, new = snapshots.day(settings.days_back(1)), snapshots.day(settings.run_date)
-    for table in STATE_TABLES:
-        write_update_set(old, new, table, location_in(args.output, table))
+    changed = {table: write_update_set(old, new, table, location_in(args.output, table)) for table in STATE_TABLES}
+    if args.url:
+        _connected(spark, args).upsert({_names(args)[table.name]: rows for table, rows in changed.items()})
 
 
 def _stream(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
@@ -159,6 +159,11 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return parquet_tables(spark, in_folder | dict(args.table))
 
 
+def _connected(spark: SparkSession, args: Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(spark, args.url, properties, args.connections)
+
+
 def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotStore:
     return SnapshotStore(spark, args.output, args.user_buckets)
 
@@ -179,6 +184,14 @@ def _placement(text: str) -> tuple[str, str]:
     return name, place
 
 
+def _connection(required: bool) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--url", required=required, help="JDBC address")
+    options.add_argument("--properties", type=Path, metavar="FILE", help="JSON with user, password and the like")
+    options.add_argument("--connections", type=int, default=8, help="per table (default: %(default)s)")
+    return options
+
+
 def _parser() -> ArgumentParser:
     defaults = RunSettings()
     run = ArgumentParser(add_help=False)
@@ -223,12 +236,9 @@ def _parser() -> ArgumentParser:
     add("live-rollover", _live_rollover, files, output, bucketed)
     add("catalog", _catalog, named, output, bucketed)
     add("status", _status, finished)
-    add("changes", _changes, finished, output)
+    add("changes", _changes, finished, output, named, _connection(required=False))
 
-    database = add("database", _database, named, bucketed)
-    database.add_argument("--url", required=True, help="JDBC address")
-    database.add_argument("--properties", type=Path, metavar="FILE", help="JSON with user, password and the like")
-    database.add_argument("--connections", type=int, default=8, help="per table (default: %(default)s)")
+    database = add("database", _database, named, bucketed, _connection(required=True))
     form = database.add_mutually_exclusive_group(required=True)
     form.add_argument("--output", metavar="FOLDER", help="where the snapshots are kept")
     form.add_argument("--zero-fill", action="store_true", help="run the zero-filling form, which keeps none")

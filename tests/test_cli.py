@@ -5,11 +5,23 @@ import json
 import pytest
 
 from spintally.cli import main
-from spintally.model import COUNTS, EVENTS, TRACK_STATE, USER_STATE
+from spintally.model import COUNTS, EVENTS, JOB_TABLES, STATE_TABLES, TRACK_STATE, USER_STATE
+from spintally.sources.database import EmbeddedDatabase
 from spintally.sources.snapshots import SnapshotStore
-from spintally.sources.tables import location_in
+from spintally.sources.tables import folder_tables, location_in
 from spintally.streaming.listening import UserLiveCounters
-from tests.support import TODAY, count_row, days_ago, event_row, frame, track_row, user_row, values, write_tables
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    count_row,
+    days_ago,
+    event_row,
+    frame,
+    track_row,
+    user_row,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -47,6 +59,24 @@ def test_the_status_and_the_changes_of_a_published_date(spark, run, home, tmp_pa
         assert values(spark.read.parquet(location_in(tmp_path / "changes", table)), "changed_counters") == [(1,)]
 
 
+def test_a_database_is_rolled_over_and_then_kept_current_by_the_changes_alone(spark, awkward_dir, home, tmp_path):
+    database, tables = EmbeddedDatabase(spark), folder_tables(spark, awkward_dir)
+    for table in JOB_TABLES:
+        database.create(table.name, tables.read(table))
+    next_day = ["--run-date", "2024-03-06"]
+    for command in (
+        ["database", "--url", database.url, "--output", home, "--run-date", str(TODAY)],
+        ["rollover", "--tables", awkward_dir, "--output", home, "--state-from", str(TODAY), *next_day],
+        ["changes", "--url", database.url, "--snapshots", home, "--output", str(tmp_path / "changes"), *next_day],
+    ):
+        assert main(command, spark) == 0
+    published = SnapshotStore(spark, home).day(days_ago(-1))
+    for table in STATE_TABLES:
+        assert_same_rows(database.read(table.name).drop("stamp_date"), published.read(table).drop("stamp_date"))
+    sent = spark.read.parquet(location_in(tmp_path / "changes", USER_STATE))
+    assert 0 < sent.count() < published.read(USER_STATE).count()
+
+
 def test_the_status_of_a_date_without_a_run(spark, home, capsys):
     assert main(["status", "--snapshots", home], spark) == 1
     assert json.loads(capsys.readouterr().out) == {"state": None, "steps": [], "snapshots": {}}
