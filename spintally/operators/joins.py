@@ -40,7 +40,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
     Copies compress to almost nothing, so adaptive execution, which goes by bytes, overlooks them. Here
     a first pass over the key columns finds every key with more than one task's share of the rows. Such
-    a key's rows are spread over all tasks, and its lookup row is repeated in each.
+    a key's rows stay as widely spread as they were read, and its lookup row is repeated for each task.
     """
     tasks, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*key)
     frequent = rows.select(key_hash.alias(_KEY_HASH)).freqItems([_KEY_HASH], 1 / min(tasks, _MOST_SALTED_KEYS))

@@ -58,7 +58,7 @@ def insert_missing_track_rows(tracks: StoredTable, users: DataFrame, settings: R
 def release_stuck_rows(users: StoredTable, counts: DataFrame, settings: RunSettings) -> DataFrame:
     """Refresh the user rows that the rollover passes over for good. Their totals and scores stay."""
     stored = users.read()
-    released = materialize(released_user_rows(stored, counts, settings).dropDuplicates(list(USER_KEY)), "released")
+    released = materialize(released_user_rows(stored, counts, settings).distinct(), "released")
     users.overwrite(update_from(stored, released.drop("reason"), USER_KEY).rows())
     return released
 

@@ -25,6 +25,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition that consists of more writes than this is due for compaction.
 MAX_WRITES_PER_PARTITION = 16
 
+# Spark shares out a scan by files and bytes. Repeated rows take almost no bytes, so they must make more files.
+ROWS_PER_FILE = 5_000_000
+
 Partitions = Collection[str | date]
 
 # How far a write has consumed each of its sources, such as {"stream": 17} for a stream's 17th batch.
@@ -147,7 +150,7 @@ class StoredTable:
         # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
         column = self.layout.column
         balanced = rows.withColumn(column, self.layout.value()).hint("rebalance", column)
-        balanced.write.partitionBy(column).parquet(self._folder.path(name))
+        balanced.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(column).parquet(self._folder.path(name))
         written = [f"{name}/{child}" for child in self._folder.children(name) if child.startswith(column)]
         if not written:
             self._folder.discard(name)

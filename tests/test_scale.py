@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spintally.functions.columns import is_valid_score
-from spintally.model import COUNTS, EXPORT_LINES, TRACK_STATE, USER_STATE
+from spintally.model import CHANGES, COUNTS, EXPORT_LINES, TRACK_STATE, USER_STATE
+from spintally.operators.changes import apply_changes, winning_changes
 from spintally.operators.count_lines import loaded_lines, parse_lines
 from spintally.operators.joins import join_lookup, join_salted
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
@@ -15,8 +16,9 @@ from spintally.operators.rollover import sum_counts, zero_fill_users
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, preview
 from spintally.queries.base import SETTINGS, Workspace, read
 from spintally.session import configured
+from spintally.sources import stored
 from spintally.sources.tables import folder_tables
-from tests.support import assert_same_rows, plan_of, values
+from tests.support import assert_same_rows, change_row, count_row, frame, plan_of, values
 
 # Makes Spark plan small tables the way it plans large ones.
 AS_IF_LARGE = {
@@ -59,6 +61,16 @@ def test_a_salted_join_spreads_exact_copies_and_changes_no_row(spark, how, hot_k
     assert values(joined.groupBy(F.spark_partition_id()).count(), "count")[-1] < (6000,)
 
 
+def test_a_stored_flood_of_copies_is_read_and_corrected_by_many_tasks(spark, home, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_FILE", 1000)
+    counts = stored.counts_table(spark, home)
+    counts.append(frame(spark, COUNTS, [count_row()] * 20_000))
+    with configured(spark, {"spark.sql.files.minPartitionNum": "20"}):
+        merged = apply_changes(counts.read(), winning_changes(frame(spark, CHANGES, [change_row(1, user_id=2)])))
+        per_task = [rows for (rows,) in values(merged.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 20_001 and max(per_task) <= 4000
+
+
 def test_a_lookup_join_refuses_keys_that_would_hash_apart(skewed):
     with pytest.raises(TypeError, match="key"):
         join_lookup(skewed, skewed.selectExpr("int(key) AS key"), ["key"])
