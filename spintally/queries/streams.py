@@ -1,4 +1,4 @@
-"""The stream jobs, each run over all files of its feed; the result is the table that the job stored."""
+"""The stream jobs, each run over all Parquet files of its feed; the result is the table that the job stored."""
 
 from __future__ import annotations
 

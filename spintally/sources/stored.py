@@ -62,7 +62,7 @@ class StoredTable:
     def __init__(
         self, spark: SparkSession, location: str, schema: StructType, layout: Layout | None = None
     ) -> None:
-        self.spark, self.schema, self.layout = spark, schema, layout
+        self.spark, self.schema, self.layout = spark, schema.toNullable(), layout
         self._folder = Folder(spark, location)
         self._journal = Journal(spark, self._folder.path("_journal"))
 

@@ -34,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Realistic tables, large enough to judge estimates and models on."""
+    """Realistic tables, large enough to measure estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
