@@ -184,11 +184,17 @@ def _placement(text: str) -> tuple[str, str]:
     return name, place
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError("expected a whole number above 0")
+    return int(text)
+
+
 def _connection(required: bool) -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--url", required=required, help="JDBC address")
     options.add_argument("--properties", type=Path, metavar="FILE", help="JSON with user, password and the like")
-    options.add_argument("--connections", type=int, default=8, help="per table (default: %(default)s)")
+    options.add_argument("--connections", type=_count, default=8, help="per table (default: %(default)s)")
     return options
 
 
@@ -212,7 +218,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps what it writes")
     bucketed = ArgumentParser(add_help=False)
     bucketed.add_argument(
-        "--user-buckets", type=int, metavar="N", help="keep the user rows in N buckets, which saves shuffling them"
+        "--user-buckets", type=_count, metavar="N", help="keep the user rows in N buckets, which saves shuffling them"
     )
     finished = ArgumentParser(add_help=False)
     finished.add_argument("--snapshots", required=True, metavar="FOLDER", help="where the daily job has published")
@@ -245,7 +251,7 @@ def _parser() -> ArgumentParser:
 
     stream = add("stream", _stream, files, output)
     stream.add_argument("job", choices=_STREAM_JOBS)
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=_count)
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
     ending.add_argument("--export", metavar="FOLDER", help="new Parquet folder for the job's table, once caught up")

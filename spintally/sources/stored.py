@@ -81,6 +81,11 @@ class StoredTable:
     def origin(self) -> str:
         return f"{self._folder.location} at version {self.version}"
 
+    @property
+    def locations(self) -> list[str]:
+        """The Parquet folders that make up the table now."""
+        return [self._folder.path(name) for name in self._folders]
+
     def progress(self, source: str) -> int:
         """How far the table has consumed a source; 0 if not at all."""
         return self._journal.current.get("progress", {}).get(source, 0)

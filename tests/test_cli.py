@@ -6,6 +6,7 @@ import pytest
 
 from spintally.cli import main
 from spintally.model import COUNTS, EVENTS, JOB_TABLES, STATE_TABLES, TRACK_STATE, USER_STATE
+from spintally.sources.catalog import create_namespace, create_table
 from spintally.sources.database import EmbeddedDatabase
 from spintally.sources.snapshots import SnapshotStore
 from spintally.sources.tables import folder_tables, location_in
@@ -88,12 +89,31 @@ def test_the_exit_code_tells_of_failed_steps_and_refusals(run, tmp_path):
     assert run("rollover", "--tables", faulty) == 3
 
 
-@pytest.mark.parametrize("options", [["--week-days", "99"], ["--table", "unknown=x"], ["--run-date", "soon"]])
+@pytest.mark.parametrize(
+    "options", [["--week-days", "99"], ["--table", "unknown=x"], ["--run-date", "soon"], ["--user-buckets", "0"]]
+)
 def test_bad_options_are_usage_errors(run, options):
     with pytest.raises(SystemExit, match="2"):
         run("rollover", *options)
 
 
+def test_zero_filling_names_the_folders_that_it_wrote(spark, run, caplog):
+    assert run("zero-fill") == 0
+    folders = dict(message.split(" is now in ") for message in caplog.messages if " is now in " in message)
+    for table in STATE_TABLES:
+        assert values(spark.read.parquet(folders[table.name]), "current_week_plays", "wilson_score") == [(7, 0.0)]
+
+
+def test_catalog_tables_are_found_by_the_given_names(spark, awkward_dir, home, tmp_path):
+    create_namespace(spark, "by_command", str(tmp_path / "namespace"))
+    for table in JOB_TABLES:
+        create_table(f"by_command.{table.name}", folder_tables(spark, awkward_dir).read(table))
+    names = [f"--table={table.name}=by_command.{table.name}" for table in JOB_TABLES]
+    assert main(["catalog", *names, "--output", home, "--run-date", str(TODAY)], spark) == 0
+    for table in STATE_TABLES:
+        assert_same_rows(spark.table(f"by_command.{table.name}"), SnapshotStore(spark, home).day(TODAY).read(table))
+
+
 def test_the_nightly_job(spark, run, home):
     assert run("nightly", "--run-date", "2024-03-06") == 0
     assert week_plays(spark, f"{home}/snapshots", days_ago(-1)) == 7
