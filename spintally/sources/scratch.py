@@ -47,11 +47,15 @@ class Iterations:
         self._folder = Folder(spark, scratch_folder(spark, label))
         self._latest = ""
 
-    def advance(self, state: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Store the next state, and return it with aggregates that were taken during the write."""
+    def store(self, state: DataFrame) -> DataFrame:
+        """Store the next state, and return it as written."""
         name = self._folder.reserve("state")
-        observation = Observation()
-        stored = write_and_read(state.observe(observation, *measures), self._folder.path(name))
+        stored = write_and_read(state, self._folder.path(name))
         self._folder.discard(self._latest)
         self._latest = name
-        return stored, observation.get
+        return stored
+
+    def advance(self, state: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the next state, and return it with aggregates that were taken during the write."""
+        observation = Observation()
+        return self.store(state.observe(observation, *measures)), observation.get
