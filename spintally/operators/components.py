@@ -6,6 +6,7 @@ chains, and no pass adds links.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,18 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     return links.withColumnRenamed("other", "root")
 
 
+def lowest_connected(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The same inside a task, for a small graph whose nodes are numbered from 0: every node's lowest."""
+    roots = np.arange(n_nodes)
+    while len(ones):
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        apart = roots[ones] != roots[others]
+        ones, others = roots[ones[apart]], roots[others[apart]]
+    return roots
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     """Links always point from the larger node to the smaller one."""
     return links.groupBy(*_NODE).agg(F.min("other").alias("lowest"))

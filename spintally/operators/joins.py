@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.session import shuffle_partitions
@@ -15,6 +15,10 @@ _KEY_HASH, _SALT = "_key_hash", "_salt"
 # At most this many keys are salted; every other key then holds less than a thousandth of the rows.
 _MOST_SALTED_KEYS = 1000
 
+# The session setting that bounds a measured broadcast, in rows of a few numbers each, and its default.
+MAX_BROADCAST_ROWS = "spark.spintally.maxBroadcastRows"
+_DEFAULT_BROADCAST_ROWS = 2_000_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup with one row per key, where one key may hold a large share of the rows.
@@ -51,6 +55,24 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return join_lookup(spread, repeated, [*key, _SALT], how).drop(_SALT)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
+
+
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", entries: Column | None = None
+) -> DataFrame:
+    """Join many or wide rows to a stored, narrow lookup, which is broadcast if it is counted to be small enough.
+
+    Adaptive execution would find that out only after shuffling the rows. `entries` says for how many rows
+    a row with an array counts. Beyond the limit, this is `join_lookup`.
+    """
+    size = lookup.count() if entries is None else lookup.agg(F.sum(entries)).first()[0] or 0
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return join_lookup(rows, lookup, key, how)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same columns, in any order."""
     return reduce(DataFrame.unionByName, frames)

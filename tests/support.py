@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -144,6 +145,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets, when the block ends, the number of rows that its jobs shuffled or wrote."""
+    context, group, total = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = map(store.lastStageAttempt, numbers)
+    total.append(sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages))
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 class Outage(Exception):
     """Stands for the loss of the whole application."""
 
