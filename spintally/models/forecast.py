@@ -1,8 +1,8 @@
 """Each station track's plays in the coming week.
 
-A linear regression on the plays of four earlier spans, fitted on the last week before the cutoff. It
-works on steady plays, which count a listener's day with a track only up to a few plays, because a
-binge says little about the next week.
+The forecast starts from the track's usual week, the median of its last eight. A median regression, fitted
+on the last week before the cutoff, adds how far the recent weeks depart from that. Only weekly totals
+enter, so every play counts, however the rows are split; medians keep one binge from setting the level.
 """
 
 from __future__ import annotations
@@ -15,50 +15,59 @@ from pyspark.sql import functions as F
 from spintally.functions.columns import sum_or_zero
 from spintally.functions.periods import in_days_ending
 from spintally.model import TRACK_KEY
-from spintally.models.regression import LinearModel, fit_least_squares
+from spintally.models.regression import fit_median
 from spintally.operators.activity import daily_activity
 from spintally.sources.scratch import materialize
 
 HORIZON_DAYS = 7
+MONTH_DAYS = 30
 
-_STEADY_PLAYS_PER_ROW = 3
-# The first and last age in days of each span. The first three make up the month.
-_SPANS = {"last_week": (0, 6), "week_before": (7, 13), "rest_of_month": (14, 29), "month_before": (30, 59)}
-_MEMORY_DAYS = 60
-_PRIOR = LinearModel(0.0, {"last_week": 0.5, "week_before": 0.15, "rest_of_month": 0.06, "month_before": 0.03})
+_MEMORY_WEEKS = 8
 
-# Play counts are skewed, so their median, which has the least absolute error, lies below their mean.
-_MEAN_ABOVE_MEDIAN = 0.5
+
+def _median_of_last(weeks: int) -> str:
+    ordered = f"sort_array(slice(weeks, 1, {weeks}))"
+    return f"({ordered}[{(weeks - 1) // 2}] + {ordered}[{weeks // 2}]) / 2"
+
+
+# All but the last are 0 for a steady track. The last lets rare tracks fall a little short of their usual week.
+_FEATURES = {
+    "last_week": "weeks[0] - usual",
+    "lower_of_two": "least(weeks[0], weeks[1]) - usual",
+    "middle_of_three": f"{_median_of_last(3)} - usual",
+    "middle_of_four": f"{_median_of_last(4)} - usual",
+    "quietest_week": "array_min(weeks) - usual",
+    "is_played": "least(usual, 1)",
+}
 
 
 def forecast_week(counts: DataFrame, cutoff: date) -> DataFrame:
     """Every station track of the month up to `cutoff`, with its last, actual and forecast weekly plays."""
     situations = materialize(_situations(counts, cutoff), "situations")
-    # The variance of a count grows with its level, so busy tracks weigh less in the fit.
-    examples = situations.filter("lag > 0").withColumn("weight", F.expr(f"1 / (1 + {' + '.join(_SPANS)})"))
-    forecast = F.greatest(fit_least_squares(examples, _PRIOR).value() - _MEAN_ABOVE_MEDIAN, F.lit(0.0))
-    return situations.filter("lag = 0").select(
-        *TRACK_KEY, "last_week_plays", "actual_plays", forecast.alias("forecast_plays")
-    )
+    examples = situations.filter("lag > 0").withColumn("label", F.col("actual_plays") - F.col("usual"))
+    departure = fit_median(examples, list(_FEATURES), resolution=0.5).value()
+    forecast = F.greatest(F.col("usual") + departure, F.lit(0.0)).alias("forecast_plays")
+    return situations.filter("lag = 0").select(*TRACK_KEY, "last_week_plays", "actual_plays", forecast)
 
 
 def _situations(counts: DataFrame, cutoff: date) -> DataFrame:
-    """Each track of the month as seen on the cutoff (lag 0) and a week before it."""
-    needed = in_days_ending(_MEMORY_DAYS + 2 * HORIZON_DAYS, cutoff + timedelta(days=HORIZON_DAYS))
-    coming_week = f"age BETWEEN -{HORIZON_DAYS} AND -1"
-    spans = [sum_or_zero("steady", f"age BETWEEN {new} AND {old}").alias(name) for name, (new, old) in _SPANS.items()]
+    """Each track of the month as seen on the cutoff (lag 0) and a week before it, with its `weeks`, latest first."""
+    needed = in_days_ending((_MEMORY_WEEKS + 2) * HORIZON_DAYS, cutoff + timedelta(days=HORIZON_DAYS))
+    coming, *past = [sum_or_zero("plays", f"week = {week}") for week in range(-1, _MEMORY_WEEKS)]
     return (
         daily_activity(counts)
         .filter(needed & (F.col("plays") > 0))
         .withColumn("lag", F.explode(F.lit([0, HORIZON_DAYS])))
         .withColumn("age", F.datediff(F.lit(cutoff), "startdate") - F.col("lag"))
-        .withColumn("steady", F.least("plays", F.lit(_STEADY_PLAYS_PER_ROW)))
+        .withColumn("week", F.floor(F.col("age") / HORIZON_DAYS))
         .groupBy(*TRACK_KEY, "lag")
         .agg(
-            *spans,
-            sum_or_zero("steady", coming_week).cast("double").alias("label"),
-            sum_or_zero("plays", coming_week).alias("actual_plays"),
-            sum_or_zero("plays", f"age >= 0 AND age < {HORIZON_DAYS}").alias("last_week_plays"),
+            F.array(*past).alias("weeks"),
+            past[0].alias("last_week_plays"),
+            coming.alias("actual_plays"),
+            F.expr(f"bool_or(age >= 0 AND age < {MONTH_DAYS}) AS in_month"),
         )
-        .filter("last_week + week_before + rest_of_month > 0")
+        .filter("in_month")
+        .withColumn("usual", F.expr(_median_of_last(_MEMORY_WEEKS)))
+        .withColumns({name: F.expr(feature) for name, feature in _FEATURES.items()})
     )

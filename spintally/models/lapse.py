@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spintally.functions.columns import sum_or_zero
 from spintally.functions.periods import in_days_ending
 from spintally.model import LISTENER_KEY
-from spintally.models.regression import LinearModel, fit_logistic
+from spintally.models.regression import fit_logistic
 from spintally.operators.activity import daily_activity
 from spintally.sources.scratch import materialize
 
@@ -31,14 +31,13 @@ _FEATURES = {
     "month_habit": "ln(1 + month_days)",
     "missed_visits": "ln(1 + idle_days * remembered_days / (oldest_age - idle_days + 7))",
 }
-_PRIOR = LinearModel(0.0, {"silence": 0.5, "week_habit": -0.5, "month_habit": -0.5, "missed_visits": 0.5})
 
 
 def predict_lapses(counts: DataFrame, cutoff: date) -> DataFrame:
     """Every listener of the month up to `cutoff`, with whether they then lapsed and how likely that was."""
     situations = materialize(_situations(counts, cutoff), "situations")
     examples = situations.filter("lag > 0").selectExpr("*", "double(lapsed) AS label", "1D AS weight")
-    probability = fit_logistic(examples, _PRIOR).probability().alias("lapse_probability")
+    probability = fit_logistic(examples, list(_FEATURES)).probability().alias("lapse_probability")
     return situations.filter("lag = 0").select(*LISTENER_KEY, "month_plays", "lapsed", probability)
 
 

@@ -1,20 +1,29 @@
-"""Fitting small linear models with Spark MLlib, and applying them as plain column expressions."""
+"""Fitting small linear models on Spark, and applying them as plain column expressions.
+
+Both fits pull the coefficients towards 0 about as strongly as one example would. They therefore take the
+same path for any number of examples, none included, and use every example in full.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.sources.scratch import materialize
 
-# With fewer examples than this, a fit says less than the prior does.
-MIN_EXAMPLES = 50
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 100
+
+# A median fit ends when a step lowers its loss by less than this share.
+_LEAST_PROGRESS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -33,21 +42,42 @@ class LinearModel:
         return 1 / (1 + F.exp(-F.least(F.greatest(self.value(), F.lit(-20.0)), F.lit(20.0))))
 
 
-def fit_logistic(examples: DataFrame, prior: LinearModel) -> LinearModel:
-    """Fit a label of 0 or 1 to the features of `prior`, which is returned if there is too little to learn."""
-    return _fit(LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-5), examples, prior)
-
+def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Fit a `label` of 0 or 1, counted `weight` times.
 
-def fit_least_squares(examples: DataFrame, prior: LinearModel) -> LinearModel:
-    """Fit a numeric label to the features of `prior`, which is returned if there is too little to learn."""
-    return _fit(LinearRegression(weightCol="weight", regParam=1e-3, solver="normal"), examples, prior)
-
-
-def _fit(estimator: LogisticRegression | LinearRegression, examples: DataFrame, prior: LinearModel) -> LinearModel:
-    features = list(prior.coefficients)
+    Half an average example of each label is added, so that the odds are finite where one label never occurs.
+    """
     examples = materialize(examples.filter("weight > 0").select(*features, "label", "weight"), "examples")
-    (is_learnable,) = examples.selectExpr(f"count(*) >= {MIN_EXAMPLES} AND min(label) < max(label)").first()
-    if not is_learnable:
-        return prior
-    fitted = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
+    *means, total = examples.selectExpr(*[f"nvl(avg({name}), 0)" for name in features], "nvl(sum(weight), 0)").first()
+    halves = examples.sparkSession.range(2, numPartitions=1).select(*map(F.lit, means), "id", F.lit(0.5))
+    points = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples.union(halves))
+    fitted = LogisticRegression(weightCol="weight", regParam=1 / (total + 1), maxIter=MAX_STEPS, tol=1e-5).fit(points)
+    warn_if_unsettled("logistic regression", fitted.summary.totalIterations)
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+
+
+def fit_median(examples: DataFrame, features: Sequence[str], resolution: float) -> LinearModel:
+    """Fit a numeric `label` by least absolute error, rounded off below `resolution` (the Huber loss).
+
+    A far outlier pulls no harder than any other example. Each step of reweighted least squares is one sum.
+    """
+    examples = materialize(examples.select(*features, "label"), "examples")
+    terms = ["1", *features]
+    moments = ", ".join(f"nvl(sum(weight * {one} * {other}), 0)" for one in terms for other in (*terms, "label"))
+    model, last_loss = LinearModel(0.0, dict.fromkeys(features, 0.0)), np.inf
+    for steps in range(1, MAX_STEPS + 1):
+        errors = examples.withColumn("error", F.abs(F.col("label") - model.value()))
+        weighted = errors.withColumn("weight", 1 / F.greatest("error", F.lit(resolution)))
+        sums, loss = weighted.selectExpr(f"array({moments})", "nvl(sum(1 / weight + weight * error * error), 0)").first()
+        if loss >= (1 - _LEAST_PROGRESS) * last_loss:
+            break
+        system = np.reshape(sums, (len(terms), -1))
+        intercept, *coefficients = np.linalg.solve(system[:, :-1] + np.eye(len(terms)), system[:, -1]).tolist()
+        model, last_loss = LinearModel(intercept, dict(zip(features, coefficients))), loss
+    warn_if_unsettled("median regression", steps)
+    return model
+
+
+def warn_if_unsettled(fit: str, steps: int) -> None:
+    if steps >= MAX_STEPS:
+        log.warning("the %s had not settled after %d steps; its last state is used", fit, steps)

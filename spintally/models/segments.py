@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.model import LISTENER_KEY, METRIC_NAMES, METRICS
+from spintally.models.regression import MAX_STEPS, warn_if_unsettled
 from spintally.operators.activity import daily_activity
 from spintally.session import in_parallel
 from spintally.sources.scratch import materialize
@@ -37,8 +38,10 @@ def segment_listeners(counts: DataFrame, segments: int = 5, min_plays: int = 20)
         return listeners.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(_RATES), outputCol="features").transform(listeners)
     # The block solver, which MLlib would choose, fails on fewer different points than segments.
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, solver="row").fit, points) for seed in _SEEDS]
+    starts = [KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, tol=1e-3, solver="row") for seed in _SEEDS]
+    fits = [partial(start.fit, points) for start in starts]
     model = min(in_parallel(counts.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
+    warn_if_unsettled("k-means clustering", model.summary.numIter)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(*listeners.columns, F.get(numbers, "prediction").alias("segment"))

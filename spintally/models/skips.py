@@ -7,6 +7,7 @@ is fitted on the last week before the cutoff, with rates from the time before th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,30 +15,28 @@ from pyspark.sql import functions as F
 
 from spintally.functions.periods import in_days_ending
 from spintally.model import GROUP_TRACK_KEY, LISTENER_KEY, USER_KEY
-from spintally.models.regression import LinearModel, fit_logistic
+from spintally.models.regression import fit_logistic
 from spintally.operators.activity import daily_activity
-from spintally.operators.joins import join_lookup
+from spintally.operators.joins import join_lookup, join_measured
 from spintally.sources.scratch import materialize
 
 HORIZON_DAYS = 7
 
 # For each rate, the number of plays at which it counts as much as the group's rate.
 _PRIOR_PLAYS = {"listener": 8, "track": 15, "own": 5}
-_PRIOR = LinearModel(0.0, {"group_odds": 1.0, "listener_odds": 0.8, "track_odds": 0.5, "own_odds": 0.4})
+_FEATURES = ["group_odds", *[f"{level}_odds" for level in _PRIOR_PLAYS]]
 
-# In the fit, no key weighs more than this many plays, so a player stuck on repeat cannot steer it.
-_MAX_EXAMPLE_WEIGHT = 10
+# What the rates rest on: the time before the week that is learned from, and all time up to the cutoff.
+_EVIDENCE = ("early_plays", "early_skips", "known_plays", "known_skips")
 
 
 def predict_skips(counts: DataFrame, cutoff: date) -> DataFrame:
     """Every key played in the week after `cutoff`, with its plays, skips and predicted skip_probability."""
-    history = materialize(_history(counts, cutoff), "history")
-    examples = _with_odds(history, "early").filter("held_plays > 0")
-    scale = f"least(held_plays, {_MAX_EXAMPLE_WEIGHT}) / held_plays"
-    outcomes = f"stack(2, 1D, held_skips * {scale}, 0D, (held_plays - held_skips) * {scale}) AS (label, weight)"
-    model = fit_logistic(examples.selectExpr("*", outcomes), _PRIOR)
+    keys = materialize(_with_evidence(materialize(_history(counts, cutoff), "history")), "evidence")
+    outcomes = "stack(2, 1D, held_skips, 0D, held_plays - held_skips) AS (label, weight)"
+    model = fit_logistic(_with_odds(keys, "early").selectExpr("*", outcomes), _FEATURES)
     return (
-        _with_odds(history, "known")
+        _with_odds(keys, "known")
         .filter("test_plays > 0")
         .select(*USER_KEY, "test_plays", "test_skips", model.probability())
         .toDF(*USER_KEY, "plays", "skips", "skip_probability")
@@ -60,12 +59,28 @@ def _history(counts: DataFrame, cutoff: date) -> DataFrame:
     return daily_activity(counts).filter(day <= cutoff + horizon).groupBy(*USER_KEY).agg(*sums)
 
 
-def _with_odds(history: DataFrame, span: str) -> DataFrame:
+def _with_evidence(history: DataFrame) -> DataFrame:
+    """The keys to learn from or predict, each with the sums of its listener, its track and its group.
+
+    The group's sums reach them through the tracks, since a join on the group alone would fill a few tasks.
+    """
+
+    def summed(level: str, key: Sequence[str]) -> DataFrame:
+        return history.groupBy(*key).agg(*[F.sum(name).alias(f"{level}_{name}") for name in _EVIDENCE])
+
+    groups = materialize(summed("group", ["group_id"]), "groups")
+    tracks = join_measured(summed("track", GROUP_TRACK_KEY), groups, ["group_id"])
+    played = history.filter("held_plays > 0 OR test_plays > 0")
+    own = played.withColumnsRenamed({name: f"own_{name}" for name in _EVIDENCE})
+    return join_lookup(join_lookup(own, summed("listener", LISTENER_KEY), LISTENER_KEY), tracks, GROUP_TRACK_KEY)
+
+
+def _with_odds(keys: DataFrame, span: str) -> DataFrame:
     """Add the group's log odds of a skip in the span, and by how much each of the three rates departs."""
-    rows = history.selectExpr("*", f"{span}_plays AS own_plays", f"{span}_skips AS own_skips")
-    for level, key in (("listener", LISTENER_KEY), ("track", GROUP_TRACK_KEY), ("group", ["group_id"])):
-        sums = [F.sum(f"{span}_{name}").alias(f"{level}_{name}") for name in ("plays", "skips")]
-        rows = join_lookup(rows, history.groupBy(*key).agg(*sums), key)
+    levels = ("group", *_PRIOR_PLAYS)
+    rows = keys.withColumnsRenamed(
+        {f"{level}_{span}_{name}": f"{level}_{name}" for level in levels for name in ("plays", "skips")}
+    )
     departures = [
         f"ln(({level}_skips + {plays} * rate) / ({level}_plays - {level}_skips + {plays} * (1 - rate)))"
         f" - group_odds AS {level}_odds"
