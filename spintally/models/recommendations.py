@@ -5,9 +5,9 @@ strength of the listener's share of attention for the station times the track's
 airplay, and the affinity is that of the strongest such path. Both shares are learned from recent plays
 and reactions. Popularity in the group is one more, faint path, which leads to every track.
 
-Along one path the order of tracks is the same for all listeners. A listener's `n` best unheard tracks
-therefore lie within the first `n` places of some path, extended by one for each track they have heard.
-Only those places are looked up, and the result is the exact top `n` of all tracks in the group.
+Along one path the order of tracks is the same for all listeners. Every path is first followed for `n` places,
+and further only while its next track could still enter the listener's best `n` (the threshold algorithm of
+Fagin, Lotem and Naor, PODS 2001). The result is the exact top `n` of all tracks in the group.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from spintally.model import GROUP_TRACK_KEY, LISTENER_KEY, STATION_KEY, USER_KEY
 from spintally.operators.activity import daily_activity
-from spintally.operators.joins import join_lookup
+from spintally.operators.joins import join_lookup, join_measured
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
-from spintally.session import in_parallel
-from spintally.sources.scratch import materialize
+from spintally.session import in_parallel, shuffle_partitions
+from spintally.sources.scratch import Iterations, materialize
 
 HALF_LIFE_DAYS = 21
 
@@ -34,6 +34,10 @@ _POPULARITY_WEIGHT = 1e-4
 # Interest is counted in whole millionths, so that sums and ties do not depend on the order of adding.
 _UNITS = 1_000_000
 
+# The group's chart is one more rotation beside those of its stations.
+_ROTATION = (*STATION_KEY, "is_chart")
+_DEEPENING = 4
+
 
 def recommend_tracks(counts: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For every listener, `n` tracks that the group had played by `cutoff` and they had not; all if fewer."""
@@ -57,41 +61,55 @@ def learn_interest(counts: DataFrame, cutoff: date) -> DataFrame:
 
 def best_unheard(interest: DataFrame, n: int) -> DataFrame:
     """Each listener's `n` unheard tracks of highest affinity, given the rows of `learn_interest`."""
-    heard = interest.select(*LISTENER_KEY, "track_id").distinct()
-    depths = heard.groupBy(*LISTENER_KEY).agg((F.count("*") + n).alias("depth"))
-    by_station, by_popularity = in_parallel(
-        interest.sparkSession, lambda: _through_stations(interest, depths), lambda: _through_popularity(heard, depths)
-    )
-    candidates = (
-        by_station.unionByName(by_popularity)
-        .unionByName(heard.withColumn("heard", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*LISTENER_KEY, "track_id")
-        .agg(F.max("affinity").alias("affinity"), F.count("heard").alias("heard"))
-        .filter("heard = 0")
-    )
-    best = top_ranked(candidates, LISTENER_KEY, [F.desc("affinity"), F.asc("track_id")], n, "track_rank")
+    spark = interest.sparkSession
+    heard = interest.select(*LISTENER_KEY, "track_id")
+    by_station, by_popularity = in_parallel(spark, lambda: _station_rotations(interest), lambda: _charts(heard))
+    rotations = by_station.unionByName(by_popularity)
+    charts = heard.select(*LISTENER_KEY).distinct().selectExpr("*", "0L AS station_id", "1D AS attention", "true")
+    stations = _shares(interest, LISTENER_KEY, "station_id", "attention").withColumn("is_chart", F.lit(False))
+    best_so_far, open_paths = Iterations(spark, "recommendations"), Iterations(spark, "paths")
+    paths, best, followed, depth = open_paths.store(stations.union(charts)), None, 0, n
+    while best is None or not paths.isEmpty():
+        found = _unheard_places(paths, rotations, heard, followed, depth)
+        candidates = found if best is None else found.unionByName(best.drop("track_rank"))
+        strongest = candidates.groupBy(*heard.columns).agg(F.max("affinity").alias("affinity"))
+        order = [F.desc("affinity"), F.asc("track_id")]
+        best = best_so_far.store(top_ranked(strongest, LISTENER_KEY, order, n, "track_rank"))
+        paths = open_paths.store(_promising(paths, rotations.filter(F.col("place") == depth + 1), best, n))
+        followed, depth = depth, depth * _DEEPENING
     return best.select(*LISTENER_KEY, "track_rank", "track_id", "affinity")
 
 
-def _through_stations(interest: DataFrame, depths: DataFrame) -> DataFrame:
+def _station_rotations(interest: DataFrame) -> DataFrame:
     airplay = _shares(interest, STATION_KEY, "track_id", "share")
-    rotation = ranked(airplay, STATION_KEY, [F.desc("share"), F.asc("track_id")], "place")
-    lengths = rotation.groupBy(*STATION_KEY).agg(F.count("*").alias("tracks"))
-    paths = join_lookup(_shares(interest, LISTENER_KEY, "station_id", "attention"), depths, LISTENER_KEY)
-    paths = join_lookup(paths, lengths, STATION_KEY).withColumn("depth", F.least("depth", "tracks"))
-    return leading_rows(paths, rotation, STATION_KEY, "depth", "place").selectExpr(
-        *LISTENER_KEY, "track_id", "attention * share AS affinity"
-    )
+    rotations = ranked(airplay, STATION_KEY, [F.desc("share"), F.asc("track_id")], "place")
+    return rotations.withColumn("is_chart", F.lit(False))
 
 
-def _through_popularity(heard: DataFrame, depths: DataFrame) -> DataFrame:
-    audiences = heard.groupBy(*GROUP_TRACK_KEY).agg(F.count("*").alias("listeners"))
-    chart = ranked(audiences, ["group_id"], [F.desc("listeners"), F.asc("track_id")], "place")
-    return leading_rows(depths, chart, ["group_id"], "depth", "place").select(
-        *LISTENER_KEY, "track_id", (_POPULARITY_WEIGHT / F.col("place")).alias("affinity")
+def _charts(heard: DataFrame) -> DataFrame:
+    audiences = heard.groupBy(*GROUP_TRACK_KEY).agg(F.count_distinct("user_id").alias("listeners"))
+    return ranked(audiences, ["group_id"], [F.desc("listeners"), F.asc("track_id")], "place").selectExpr(
+        *GROUP_TRACK_KEY, "0L AS station_id", "true AS is_chart", "place", f"{_POPULARITY_WEIGHT}D / place AS share"
     )
 
 
+def _unheard_places(paths: DataFrame, rotations: DataFrame, heard: DataFrame, followed: int, depth: int) -> DataFrame:
+    """The tracks after place `followed` and up to `depth` of each path that its listener has not heard."""
+    spread = paths.repartition(shuffle_partitions(paths.sparkSession), *LISTENER_KEY, "station_id")
+    stretch = rotations.filter(F.col("place").between(followed + 1, depth))
+    askers = spread.withColumn("depth", F.lit(depth).cast("long"))
+    found = leading_rows(askers, stretch, _ROTATION, "depth", "place", followed)
+    return found.selectExpr(*heard.columns, "attention * share AS affinity").join(heard, heard.columns, "left_anti")
+
+
+def _promising(paths: DataFrame, next_places: DataFrame, best: DataFrame, n: int) -> DataFrame:
+    """The paths whose next track is no worse than the last of their listener's best `n`, or who has fewer."""
+    bars = best.filter(F.col("track_rank") == n).select(*LISTENER_KEY, F.col("affinity").alias("bar"))
+    ahead = join_measured(paths, next_places.select(*_ROTATION, "share"), _ROTATION)
+    judged = join_lookup(ahead, bars, LISTENER_KEY, "left")
+    return judged.filter("bar IS NULL OR attention * share >= bar").select(paths.columns)
+
+
 def _shares(interest: DataFrame, whole: Sequence[str], part: str, name: str) -> DataFrame:
     parts = interest.groupBy(*whole, part).agg(F.sum("weight").alias("weight"))
     wholes = parts.groupBy(*whole).agg(F.sum("weight").alias("whole"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spintally.operators.joins import join_lookup
+from spintally.operators.joins import join_measured
 from spintally.sources.scratch import materialize
 
 _PLACES_PER_ARRAY = 1024
@@ -53,12 +53,14 @@ def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column], rank:
     )
 
 
-def leading_rows(askers: DataFrame, ranking: DataFrame, group: Sequence[str], depth: str, rank: str) -> DataFrame:
-    """Give each row of `askers` the first `depth` rows of its group's full ranking.
+def leading_rows(
+    askers: DataFrame, ranking: DataFrame, group: Sequence[str], depth: str, rank: str, skipped: int = 0
+) -> DataFrame:
+    """Give each row of `askers` the first `depth` rows of its group's stored ranking, less the first `skipped`.
 
     Rows are looked up by place, so the work is the sum of the depths and not askers times ranking.
     """
-    starts = F.expr(f"explode(sequence(1L, {depth}, {_PLACES_PER_ARRAY}L))")
+    starts = F.expr(f"explode(sequence({skipped + 1}L, {depth}, {_PLACES_PER_ARRAY}L))")
     places = F.expr(f"explode(sequence(_start, least(_start + {_PLACES_PER_ARRAY - 1}, {depth})))")
-    wanted = askers.filter(F.col(depth) > 0).withColumn("_start", starts).withColumn(rank, places)
-    return join_lookup(wanted.drop("_start", depth), ranking, [*group, rank])
+    wanted = askers.filter(F.col(depth) > skipped).withColumn("_start", starts).withColumn(rank, places)
+    return join_measured(wanted.drop("_start", depth), ranking, [*group, rank])

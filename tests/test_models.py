@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spintally.model import COUNTS, LISTENER_KEY, TRACK_KEY, USER_KEY
+from spintally.models import recommendations
 from spintally.models.forecast import forecast_week
 from spintally.models.lapse import predict_lapses
 from spintally.models.recommendations import best_unheard, recommend_tracks
+from spintally.models.regression import fit_logistic
 from spintally.models.segments import segment_listeners
 from spintally.models.skips import predict_skips
 from spintally.queries import predictions
@@ -168,8 +170,45 @@ def test_rows_after_the_cutoff_do_not_move_a_prediction(spark, sample_dir, model
     np.testing.assert_allclose(both[f"{prediction}_x"], both[f"{prediction}_y"], rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize("model", [predict_skips, predict_lapses, forecast_week])
-def test_a_model_with_nothing_to_learn_from_falls_back_on_its_prior(spark, model):
+@pytest.mark.parametrize(("model", "expected"), [(predict_skips, 2.5 / 3), (predict_lapses, 0.5), (forecast_week, 0)])
+def test_a_model_with_next_to_nothing_to_learn_from_goes_by_what_there_is(spark, model, expected):
     rows = [count_row(age, streams_count=1, skips_count=skips) for age, skips in ((3, None), (9, 5), (10, -1))]
     (row,) = model(frame(spark, COUNTS, rows), days_ago(8)).collect()
-    assert 0 < row[-1] < 1
+    assert row[-1] == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_few_examples_are_fitted_like_many(spark):
+    examples = [spark.range(n).selectExpr("id % 2 AS x", "id % 2 AS label", "1D AS weight") for n in (10, 49, 51)]
+    few, below_fifty, above_fifty = (fit_logistic(rows, ["x"]).coefficients["x"] for rows in examples)
+    assert 1 < few < below_fifty < above_fifty < 1.05 * below_fifty
+
+
+def test_every_play_weighs_in_the_skip_chance(spark):
+    learned = [count_row(9, streams_count=990), count_row(9, user_id=2, streams_count=10, skips_count=10)]
+    (row,) = predict_skips(frame(spark, COUNTS, [*learned, count_row(3, streams_count=1)]), days_ago(8)).collect()
+    assert row.skip_probability == pytest.approx(0.01, abs=1e-3)
+
+
+def test_steady_plays_are_forecast_however_their_rows_are_split(spark, sample_dir):
+    whole = [count_row(age, track_id=1, streams_count=30) for age in range(90)]
+    split = [count_row(age, track_id=2, streams_count=3) for age in range(90)] * 10
+    forecasts = forecast_week(read(spark, sample_dir, COUNTS).union(frame(spark, COUNTS, whole + split)), days_ago(8))
+    one, other = values(forecasts.filter("station_id = 10 AND track_id IN (1, 2)"), "forecast_plays")
+    assert one == other == (pytest.approx(210, rel=0.01),)
+
+
+def test_the_candidates_of_a_shop_grow_with_its_stations_and_not_their_square(spark, monkeypatch):
+    leading_rows, looked_up = recommendations.leading_rows, []
+
+    def counted(*arguments):
+        rows = leading_rows(*arguments)
+        looked_up[-1] += rows.filter("user_id = 0").count()
+        return rows
+
+    monkeypatch.setattr(recommendations, "leading_rows", counted)
+    for stations in (20, 40):
+        looked_up.append(0)
+        # Each station has 1,000 tracks of its own, of which the shop has heard every fortieth.
+        columns = ["1L AS group_id", "id DIV 1000 AS station_id", "id AS track_id", "id % 40 AS user_id"]
+        best_unheard(spark.range(1000 * stations).selectExpr(*columns, "1000 + id % 1000 AS weight"), 10)
+    assert looked_up[0] <= 20 * 20 and looked_up[1] <= 2.1 * looked_up[0]
