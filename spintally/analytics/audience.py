@@ -11,9 +11,10 @@ from spintally.functions.columns import sum_or_zero
 from spintally.functions.periods import in_days_ending, in_last
 from spintally.model import GROUP_TRACK_KEY, METRIC_NAMES, STATION_KEY, TRACK_KEY, USER_KEY
 from spintally.operators.activity import daily_activity
-from spintally.operators.joins import join_lookup
+from spintally.operators.joins import join_measured
 from spintally.operators.trailing import listener_days, trailing_totals
 from spintally.settings import RunSettings
+from spintally.sources.scratch import materialize
 
 
 def engagement(counts: DataFrame, settings: RunSettings) -> DataFrame:
@@ -120,11 +121,12 @@ def heavy_tracks(counts: DataFrame, settings: RunSettings, one_in: int = 200) ->
 
     The plays are exact: sums combine before the shuffle, so a frequency sketch would save nothing.
     """
-    tracks = (
+    tracks = materialize(
         daily_activity(counts)
         .filter(in_last(settings.month_days, settings) & (F.col("plays") > 0))
         .groupBy(*GROUP_TRACK_KEY)
-        .agg(F.sum("plays").alias("estimated_plays"))
+        .agg(F.sum("plays").alias("estimated_plays")),
+        "tracks",
     )
     groups = tracks.groupBy("group_id").agg(F.sum("estimated_plays").alias("group_plays"))
-    return join_lookup(tracks, groups, ["group_id"]).filter(f"estimated_plays > (group_plays - 1) DIV {one_in}")
+    return join_measured(tracks, groups, ["group_id"]).filter(f"estimated_plays > (group_plays - 1) DIV {one_in}")

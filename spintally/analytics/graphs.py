@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spintally.functions.columns import best_first
 from spintally.functions.periods import in_last
 from spintally.model import GROUP_TRACK_KEY, LISTENER_KEY, STATION_KEY, USER_TOTALS
 from spintally.operators.activity import daily_activity
 from spintally.operators.bipartite import solve_for_tracks
 from spintally.operators.components import smallest_connected
-from spintally.operators.joins import join_lookup
-from spintally.operators.overlap import ORDINARY_LOAD, audience_overlaps, both_directions
-from spintally.operators.ranking import top_ranked
+from spintally.operators.joins import join_measured
+from spintally.operators.overlap import ORDINARY_LOAD, linked_items, nearest_items
 from spintally.settings import RunSettings
 from spintally.sources.scratch import materialize
 
@@ -23,15 +21,14 @@ def nearest_tracks(
 ) -> DataFrame:
     """Each track's `n` nearest by the cosine of their monthly listeners. Every listener counts."""
     links = _played(user_totals).selectExpr("group_id", "track_id AS item", "user_id")
-    similar = both_directions(audience_overlaps(links, min_shared, n, ordinary_load)).selectExpr(
+    return nearest_items(links, n, min_shared, ordinary_load).selectExpr(
         "group_id",
         "item AS track_id",
+        "place AS similar_rank",
         "other AS similar_track_id",
         "shared AS shared_listeners",
-        "shared / sqrt(double(audience) * other_audience) AS similarity",
+        "similarity",
     )
-    nearest = top_ranked(similar, GROUP_TRACK_KEY, best_first("similarity", "similar_track_id"), n, "similar_rank")
-    return nearest.select(*GROUP_TRACK_KEY, "similar_rank", "similar_track_id", "shared_listeners", "similarity")
 
 
 def station_clusters(
@@ -48,11 +45,7 @@ def station_clusters(
     """
     heard = daily_activity(counts).filter(in_last(settings.month_days, settings) & (F.col("plays") > 0))
     audiences = materialize(heard.selectExpr("group_id", "station_id AS item", "user_id").distinct(), "audiences")
-    links = (
-        audience_overlaps(audiences, min_shared, 1, ordinary_load)
-        .filter(f"shared * {one_in} >= audience + other_audience - shared")
-        .selectExpr("group_id", "item AS node", "other")
-    )
+    links = linked_items(audiences, min_shared, one_in, ordinary_load).withColumnRenamed("item", "node")
     stations = (
         audiences.groupBy("group_id", F.col("item").alias("node"))
         .agg(F.count("*").alias("listeners"))
@@ -60,8 +53,8 @@ def station_clusters(
         .selectExpr("group_id", "node AS station_id", "listeners", "coalesce(root, node) AS cluster_id")
     )
     cluster = ["group_id", "cluster_id"]
-    sizes = stations.groupBy(*cluster).agg(F.count("*").alias("cluster_size"))
-    return join_lookup(stations, sizes, cluster).select(*STATION_KEY, "listeners", "cluster_id", "cluster_size")
+    sizes = materialize(stations.groupBy(*cluster).agg(F.count("*").alias("cluster_size")), "clusters")
+    return join_measured(stations, sizes, cluster).select(*STATION_KEY, "listeners", "cluster_id", "cluster_size")
 
 
 def graph_ranks(user_totals: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -98,7 +91,7 @@ def adjusted_skip_rates(user_totals: DataFrame, shrinkage: float = 10.0) -> Data
     listeners = rates.groupBy(*LISTENER_KEY).agg(*sums).withColumn("constant", -F.col("rates"))
     tracks = materialize(rates.groupBy(*GROUP_TRACK_KEY).agg(*sums), "tracks")
     means = tracks.groupBy("group_id").agg(F.expr("sum(rates) / sum(degree) AS mean"))
-    equations = join_lookup(tracks, means, ["group_id"]).withColumn(
+    equations = join_measured(tracks, means, ["group_id"]).withColumn(
         "constant", F.col("rates") + shrinkage * F.col("mean")
     )
     solution = solve_for_tracks(rates.selectExpr(*USER_TOTALS.key, "1D AS weight"), equations, listeners)

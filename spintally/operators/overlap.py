@@ -1,63 +1,141 @@
 """Exact counts of the listeners that two tracks, or two stations, of a group have in common.
 
-A listener of n items connects n² pairs, so listeners are handled in two ways. An ordinary listener has
-a bounded number of items, which are paired up. The items of a busy listener, such as a shop that plays
-the whole catalogue, are not: busy listeners are counted by looking up pairs that were found otherwise,
-and they propose pairs of their own only where no equally good partner can stand in.
+A listener of n items connects n² pairs, so listeners are handled in two ways. An ordinary listener has a
+bounded number of items, which are paired up. A busy listener, such as a shop that plays the whole catalogue,
+is one bit in each item's bitmap instead. Bitmaps are compared block against block inside tasks, and only
+the few pairs that can matter leave a task. Every listener counts either way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spintally.functions.columns import SCORE_DECIMALS, best_first
 from spintally.model import LISTENER_KEY
+from spintally.operators.components import lowest_connected
 from spintally.operators.joins import join_lookup
-from spintally.operators.ranking import top_ranked
+from spintally.operators.ranking import ranked, top_ranked
+from spintally.operators.tasks import Columns, map_batches
 from spintally.session import shuffle_partitions
 from spintally.sources.scratch import materialize
 
-ORDINARY_LOAD = 500
+ORDINARY_LOAD = 200
+BLOCK_ITEMS = 1024
 
 _ITEM = ("group_id", "item")
+_BLOCK = ("group_id", "block")
 _PAIR = ("group_id", "item", "audience", "other", "other_audience")
+_COSINE = "shared / sqrt(double(audience) * other_audience)"
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Items in ascending order, with their audiences and the bitmaps of their busy listeners."""
+
+    items: np.ndarray
+    audiences: np.ndarray
+    bitmaps: np.ndarray
+
+    @classmethod
+    def of(cls, members: pa.ListScalar) -> _Block:
+        items, audiences, words = members.values.flatten()
+        lengths = words.value_lengths().to_numpy()
+        bitmaps = np.zeros((len(items), lengths.max()), np.uint64)
+        bitmaps[np.arange(lengths.max()) < lengths[:, None]] = words.flatten().to_numpy().view(np.uint64)
+        return cls(items.to_numpy(), audiences.to_numpy(), bitmaps)
 
-# Items are compared by this many of their busiest listeners; through any further one they all pair up.
-_SIGNATURE_LISTENERS = 32
-# Above this audience, one listener more can vanish when a similarity is taken to nine decimals.
-_DISTINGUISHABLE_AUDIENCE = 500
+    def shared_with(self, other: _Block) -> np.ndarray:
+        """The busy listeners that each item (row) shares with each of the other block's; 0 with itself."""
+        shared = np.zeros((len(self.items), len(other.items)), np.int64)
+        for mine, theirs in zip(self.bitmaps.T, other.bitmaps.T):
+            shared += np.bitwise_count(mine[:, None] & theirs)
+        return shared * (self.items[:, None] != other.items)
 
 
-def audience_overlaps(
-    links: DataFrame, min_shared: int, neighbours: int, ordinary_load: int = ORDINARY_LOAD
-) -> DataFrame:
-    """Pairs of items with at least `min_shared` listeners in common.
+def nearest_items(links: DataFrame, n: int, min_shared: int, ordinary_load: int = ORDINARY_LOAD) -> DataFrame:
+    """Each item's `n` nearest by cosine, among those with at least `min_shared` listeners in common.
 
-    `links` has one row per group_id, item and user_id. The result has one row per pair, with
-    item < other: group_id, item, audience, other, other_audience and the exact number `shared`.
+    `links` has one row per group_id, item and user_id. The result has the columns group_id, item, other,
+    shared, similarity and place.
 
-    A pair is left out only if all its shared listeners are busy and each of its items has at least
-    `neighbours` partners in the result that share as many listeners and have no larger an audience.
-    Each item's `neighbours` nearest by cosine or Jaccard similarity are therefore all there, and so
-    are enough links to connect what a threshold on those similarities connects.
+    Busy listeners propose each item's `n` nearest by themselves alone. Ordinary listeners can only add to a
+    similarity, so a pair that has none of them and is not proposed is beaten by `n` others.
     """
+
+    def best_in_block(one: _Block, other: _Block) -> Columns:
+        shared = one.shared_with(other)
+        cosines = shared / np.sqrt(np.outer(one.audiences.astype(float), other.audiences))
+        rounded = np.where(shared >= min_shared, np.floor(cosines * 10**SCORE_DECIMALS + 0.5), -1)
+        best = np.argsort(-rounded, axis=1, kind="stable")[:, :n]
+        rows, places = np.nonzero(np.take_along_axis(rounded, best, axis=1) >= 0)
+        columns = best[rows, places]
+        ends = one.items[rows], one.audiences[rows], other.items[columns], other.audiences[columns]
+        return dict(zip(_PAIR[1:], ends), shared=shared[rows, columns])
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        scored = pairs.withColumn("similarity", F.expr(_COSINE))
+        return top_ranked(scored, _ITEM, best_first("similarity", "other"), n, "place")
+
+    pairs, blocks = _by_kind_of_listener(links, min_shared, ordinary_load)
+    pairs = _both_directions(pairs)
+    if blocks is not None:
+        columns = (*_PAIR[1:], "shared")
+        own = _compare(blocks.withColumn("other_members", F.col("members")), best_in_block, columns)
+        own = materialize(best_of(own), "nearest")
+        # No other block matters to a block whose items all have n partners above that block's upper bound.
+        last_places = own.filter(F.col("place") == n).groupBy(*_BLOCK)
+        floors = last_places.agg(F.min("similarity").alias("floor"), F.count("*").alias("filled"))
+        bound = "least(most_busy, other_most_busy) / sqrt(double(least_audience) * other_least_audience)"
+        matters = f"block <> other_block AND NOT (filled <=> size AND {bound} < floor - 1e-{SCORE_DECIMALS})"
+        across = _compare(_block_pairs(blocks, matters, floors), best_in_block, columns)
+        proposed = best_of(across.union(own.select(across.columns)))
+        pairs = pairs.union(proposed.select(pairs.columns)).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    return best_of(pairs).drop("audience", "other_audience")
+
+
+def linked_items(links: DataFrame, min_shared: int, one_in: int, ordinary_load: int = ORDINARY_LOAD) -> DataFrame:
+    """Enough pairs (group_id, item, other) to connect all items that chains of links connect.
+
+    Two items are linked if they share at least `min_shared` listeners, and one in `one_in` of all theirs.
+    """
+
+    def forest(one: _Block, other: _Block) -> Columns:
+        shared = one.shared_with(other)
+        is_link = (shared >= min_shared) & (shared * (one_in + 1) >= one.audiences[:, None] + other.audiences)
+        (rows, columns), items = np.nonzero(is_link), np.append(one.items, other.items)
+        roots = items[lowest_connected(len(items), rows, columns + len(one.items))]
+        return {"item": items[roots != items], "other": roots[roots != items]}
+
+    pairs, blocks = _by_kind_of_listener(links, min_shared, ordinary_load)
+    pairs = pairs.filter(f"shared * {one_in + 1} >= audience + other_audience").select(*_ITEM, "other")
+    if blocks is None:
+        return pairs
+    can_link = f"least(most_busy, other_most_busy) * {one_in + 1} >= least_audience + other_least_audience"
+    forests = _compare(_block_pairs(blocks, f"block <= other_block AND {can_link}"), forest, ("item", "other"))
+    return pairs.unionByName(forests.drop("block"))
+
+
+def _by_kind_of_listener(links: DataFrame, min_shared: int, ordinary_load: int) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs that share an ordinary listener, with all they share, and the blocks if any listener is busy."""
     links = materialize(_with_sizes(links, min_shared), "links")
     pairs = _ordinary_pairs(links.filter(F.col("load") <= ordinary_load))
     busy = links.filter(F.col("load") > ordinary_load)
-    if not busy.isEmpty():
-        proposed = _busy_pairs(busy, min_shared, neighbours, ordinary_load).withColumn("shared", F.lit(0))
-        pairs = pairs.unionByName(proposed).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
-        pairs = _add_busy_listeners(pairs, busy, min_shared)
-    return pairs.filter(F.col("shared") >= min_shared)
-
-
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each pair as seen from either of its items."""
-    views = F.expr(
-        "inline(array(struct(item, audience, other, other_audience),"
-        " struct(other AS item, other_audience AS audience, item AS other, audience AS other_audience)))"
-    )
-    return pairs.select("group_id", views, "shared")
+    if busy.isEmpty():
+        return pairs.filter(F.col("shared") >= min_shared), None
+    bitmaps = materialize(_bitmaps(busy), "bitmaps")
+    for end in ("item", "other"):
+        own = bitmaps.selectExpr("group_id", f"item AS {end}", f"bitmap AS {end}_bitmap")
+        pairs = join_lookup(pairs, own, ["group_id", end], "left")
+    in_common = "zip_with(item_bitmap, other_bitmap, (mine, theirs) -> nvl(bit_count(mine & theirs), 0))"
+    pairs = pairs.selectExpr(*_PAIR, f"shared + nvl(reduce({in_common}, 0, (total, n) -> total + n), 0) AS shared")
+    blocks = materialize(_blocks(bitmaps.filter(F.col("busy") >= min_shared)), "blocks")
+    return pairs.filter(F.col("shared") >= min_shared), blocks
 
 
 def _with_sizes(links: DataFrame, min_shared: int) -> DataFrame:
@@ -81,72 +159,72 @@ def _ordinary_pairs(links: DataFrame) -> DataFrame:
     )
 
 
-def _busy_pairs(busy: DataFrame, min_shared: int, neighbours: int, block_size: int) -> DataFrame:
-    """The pairs that may matter although they share only busy listeners.
-
-    Take each item's listeners from the busiest down. A pair is found through the least busy listener
-    that it shares, who is not among the first `min_shared - 1` of either item. Items with the same
-    listeners down to that one are equally good partners but for their audience, so only those with
-    the smallest audiences are offered as partners.
-    """
-    busiest_first = [F.desc("load"), F.asc("user_id")]
-    leading = top_ranked(busy, _ITEM, busiest_first, _SIGNATURE_LISTENERS, "place")
-    signature = F.bit_xor(F.xxhash64("user_id")).over(Window.partitionBy(*_ITEM).orderBy("place"))
-    placed = leading.select(*_ITEM, "user_id", "place", signature.alias("signature"))
-    seekers = materialize(
-        busy.join(placed, [*_ITEM, "user_id"], "left").filter(f"place IS NULL OR place >= {min_shared}"),
-        "seekers",
-    )
-    kind = F.expr(
-        "struct(signature, IF(place IS NULL, item, 0) AS item,"
-        f" IF(audience > {_DISTINGUISHABLE_AUDIENCE}, audience, 0) AS audience)"
-    )
-    smallest_first = [F.asc("audience"), F.asc("item")]
-    partners = top_ranked(
-        seekers.withColumn("kind", kind), [*LISTENER_KEY, "kind"], smallest_first, neighbours + 1, "choice"
-    )
-    # Each listener's items are split into blocks, and each block meets its own copy of the partners.
-    blocks = f"(load DIV {block_size} + 1)"
-    cell = [*LISTENER_KEY, "block"]
-    left = seekers.selectExpr(*_ITEM, "user_id", "audience", f"pmod(xxhash64(item), {blocks}) AS block")
-    right = partners.selectExpr(
-        *LISTENER_KEY, "struct(item, audience) AS partner", f"explode(sequence(0L, {blocks} - 1)) AS block"
-    )
-    return (
-        _spread(left, *cell)
-        .join(right, cell)
-        .filter("item <> partner.item")
-        .selectExpr("group_id", "array_sort(array(struct(item, audience), partner)) AS ends")
-        .selectExpr("group_id", "ends[0].item", "ends[0].audience", "ends[1].item", "ends[1].audience")
-        .toDF(*_PAIR)
+def _both_directions(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen from either of its items."""
+    views = F.expr(
+        "inline(array(struct(item, audience, other, other_audience),"
+        " struct(other AS item, other_audience AS audience, item AS other, audience AS other_audience)))"
     )
+    return pairs.select("group_id", views, "shared")
 
 
-def _add_busy_listeners(pairs: DataFrame, busy: DataFrame, min_shared: int) -> DataFrame:
-    """Complete each pair's count: take the item with fewer busy listeners, and look them up in the other."""
-    sizes = busy.groupBy(*_ITEM).agg(F.count("*").alias("item_busy"))
-    sized = join_lookup(pairs, sizes, _ITEM, "left")
-    sized = join_lookup(sized, sizes.toDF("group_id", "other", "other_busy"), ["group_id", "other"], "left")
-    reachable = materialize(
-        sized.fillna(0, ["item_busy", "other_busy"]).filter(f"shared + least(item_busy, other_busy) >= {min_shared}"),
-        "pairs",
+def _bitmaps(busy: DataFrame) -> DataFrame:
+    """For each item, the number of its `busy` listeners and their bitmap, up to its last word that is not 0."""
+    numbers = ranked(busy.select(*LISTENER_KEY).distinct(), ["group_id"], [F.asc("user_id")], "number")
+    words = (
+        join_lookup(busy, numbers, LISTENER_KEY)
+        .groupBy(*_ITEM, "audience", F.expr("int(number DIV 64) AS place"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"), F.count("*").alias("busy"))
     )
-    oriented = reachable.filter("item_busy > 0 AND other_busy > 0").selectExpr(
-        *_PAIR,
-        "IF(item_busy <= other_busy, item, other) AS narrow",
-        "IF(item_busy <= other_busy, other, item) AS wide",
+    filled = words.groupBy(*_ITEM, "audience").agg(
+        F.sum("busy").alias("busy"), F.sort_array(F.collect_list(F.struct("place", "bits"))).alias("words")
     )
-    asked = oriented.join(busy.selectExpr("group_id", "item AS narrow", "user_id"), ["group_id", "narrow"])
-    wide_links = busy.selectExpr("group_id", "item AS wide", "user_id")
-    found = join_lookup(asked, wide_links, wide_links.columns, "left_semi")
-    return (
-        reachable.select(*_PAIR, "shared")
-        .unionByName(found.select(*_PAIR, F.lit(1).alias("shared")))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
+    zeros = "array_repeat(0L, word.place - nvl(get(words, at - 1).place + 1, 0))"
+    bitmap = f"flatten(transform(words, (word, at) -> array_append({zeros}, word.bits))) AS bitmap"
+    return filled.selectExpr(*_ITEM, "audience", "busy", bitmap)
+
+
+def _blocks(bitmaps: DataFrame) -> DataFrame:
+    """Even blocks of items with like audiences, each with the extremes that bound its similarities."""
+    placed = ranked(bitmaps, ["group_id"], [F.asc("audience"), F.asc("item")], "place")
+    return placed.groupBy("group_id", F.expr(f"(place - 1) DIV {BLOCK_ITEMS} AS block")).agg(
+        F.sort_array(F.collect_list(F.struct("item", "audience", "bitmap"))).alias("members"),
+        F.count("*").alias("size"),
+        F.min("audience").alias("least_audience"),
+        F.max("busy").alias("most_busy"),
     )
 
 
+def _block_pairs(blocks: DataFrame, condition: str, facts: DataFrame | None = None) -> DataFrame:
+    """The pairs of a group's blocks that meet a condition on their bounds and on further `facts` of the first.
+
+    All pairs of one first block go to one task, which can so cut its results down before they are shuffled.
+    """
+    bounds = blocks.drop("members")
+    others = bounds.selectExpr("group_id", *[f"{name} AS other_{name}" for name in bounds.columns[1:]])
+    firsts = bounds if facts is None else bounds.join(facts, list(_BLOCK), "left")
+    last_blocks = bounds.groupBy("group_id").agg(F.max("block").alias("last_block"))
+    numbered = join_lookup(firsts, last_blocks, ["group_id"])
+    numbered = _spread(numbered, *_BLOCK).withColumn("other_block", F.expr("explode(sequence(0L, last_block))"))
+    chosen = join_lookup(numbered, others, ["group_id", "other_block"]).filter(condition).select(*_BLOCK, "other_block")
+    members = blocks.select(*_BLOCK, "members")
+    seconds = join_lookup(chosen, members.toDF("group_id", "other_block", "other_members"), ["group_id", "other_block"])
+    return _spread(seconds, *_BLOCK).join(members, list(_BLOCK))
+
+
+def _compare(pairs: DataFrame, compare: Callable[[_Block, _Block], Columns], columns: tuple[str, ...]) -> DataFrame:
+    """What `compare` makes of each pair of blocks, after the group and number of the first block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for *key, members, other_members in zip(*batch.columns):
+                found = compare(_Block.of(members), _Block.of(other_members))
+                yield {name: pa.repeat(value, len(found["item"])) for name, value in zip(_BLOCK, key)} | found
+
+    schema = ", ".join(f"{name} long" for name in (*_BLOCK, *columns))
+    return map_batches(pairs.select(*_BLOCK, "members", "other_members"), run, schema)
+
+
 def _spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows that are about to multiply; adaptive execution would size the tasks by their input."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from spintally.analytics.graphs import adjusted_skip_rates, graph_ranks, nearest_tracks, station_clusters
 from spintally.model import COUNTS, USER_TOTALS
+from spintally.operators import overlap
 from spintally.operators.bipartite import NotConvergedError, solve_for_tracks
 from spintally.operators.components import smallest_connected
-from spintally.operators.overlap import audience_overlaps
 from spintally.queries.base import SETTINGS, read
-from tests.support import Duck, assert_same_rows, count_row, values, write_tables
+from tests.support import Duck, assert_same_rows, count_row, rows_moved, values, write_tables
 
 
 def shops_and_people(seed, items, shops, people):
@@ -26,7 +26,13 @@ def shops_and_people(seed, items, shops, people):
     return sorted(links)
 
 
-@pytest.mark.parametrize(("shops", "ordinary_load"), [(1, 6), (4, 6), (4, 1), (45, 6)])
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK_ITEMS", 16)
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize(("shops", "ordinary_load"), [(1, 6), (4, 6), (4, 1), (45, 6), (150, 6)])
 def test_nearest_tracks_stay_exact_with_busy_listeners(spark, tmp_path, shops, ordinary_load):
     rows = [
         {"group_id": 1, "track_id": track, "user_id": user, "current_month_plays": 1}
@@ -37,6 +43,7 @@ def test_nearest_tracks_stay_exact_with_busy_listeners(spark, tmp_path, shops, o
     assert_same_rows(nearest, Duck(folder).expected("similar_tracks"))
 
 
+@pytest.mark.usefixtures("small_blocks")
 @pytest.mark.parametrize(("shops", "people"), [(1, 150), (2, 400), (3, 900)])
 def test_station_clusters_stay_exact_with_busy_listeners(spark, tmp_path, shops, people):
     links = shops_and_people(shops, items=70, shops=shops, people=people)
@@ -46,15 +53,17 @@ def test_station_clusters_stay_exact_with_busy_listeners(spark, tmp_path, shops,
     assert_same_rows(clusters, Duck(folder).expected("station_audience_clusters"))
 
 
-def test_shops_that_play_the_whole_catalogue_do_not_pair_it_up(spark):
-    tracks, shops, neighbours = 5000, 5, 10
-    links = spark.range(tracks * shops).selectExpr(
-        "1L AS group_id", f"id DIV {shops} AS item", f"id % {shops} AS user_id"
-    )
-    overlaps = audience_overlaps(links, min_shared=3, neighbours=neighbours)
-    (shared, pairs), *others = values(overlaps.groupBy("shared").count(), "shared", "count")
-    assert (shared, others) == (shops, [])
-    assert pairs <= tracks * (neighbours + 1)
+@pytest.mark.parametrize("shops", [20, 40])
+def test_what_partly_overlapping_shops_make_spark_move_grows_with_the_tracks(spark, shops):
+    moved = []
+    for tracks in (1500, 3000):
+        links = spark.range(tracks * shops).filter("pmod(xxhash64(id), 10) < 6")
+        links = links.selectExpr("1L AS group_id", f"id DIV {shops} AS item", f"id % {shops} AS user_id")
+        with rows_moved(spark) as total:
+            assert overlap.nearest_items(links, n=10, min_shared=3).count() == 10 * tracks
+            assert overlap.linked_items(links, min_shared=2, one_in=10).count() < 5 * tracks
+        moved += total
+    assert moved[0] < 40 * 1500 * shops and moved[1] < 2.3 * moved[0]
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
