@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -45,6 +45,14 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def with_conf(rows: DataFrame, conf: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session with further settings, which no other thread's queries see."""
+    spark = rows.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(conf))
+    plan = rows._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(own._jsparkSession, plan), own)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

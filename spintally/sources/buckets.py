@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from io import BytesIO
 from uuid import uuid4
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spintally.functions.columns import quoted
-from spintally.session import configured
+from spintally.session import with_conf
 from spintally.sources.folders import Folder
 
 # Tells a folder's buckets. Spark passes over files whose names start with an underscore.
@@ -49,10 +49,10 @@ class Buckets:
         """One partition for each bucket. Spark leaves the shuffle out if the rows already lie that way."""
         return rows.repartition(self.count, *self.columns)
 
-    def kept_in_joins(self, spark: SparkSession) -> AbstractContextManager[None]:
-        """While this lasts, a join on the bucket columns and further ones moves only its other side."""
-        return configured(
-            spark,
+    def kept_in_joins(self, rows: DataFrame) -> DataFrame:
+        """The rows, planned so that a join on the bucket columns and further ones moves only its other side."""
+        return with_conf(
+            rows,
             {
                 "spark.sql.requireAllClusterKeysForCoPartition": "false",
                 "spark.sql.shuffle.partitions": str(self.count),
@@ -63,8 +63,8 @@ class Buckets:
         """Write rows to a new folder, and return them as written."""
         spark = rows.sparkSession
         folder = Folder(spark, location)
-        with _passing_table_name(spark) as name, self.kept_in_joins(spark):
-            writer = self.arrange(rows).write.bucketBy(self.count, *self.columns)
+        with _passing_table_name(spark) as name:
+            writer = self.kept_in_joins(self.arrange(rows)).write.bucketBy(self.count, *self.columns)
             writer.saveAsTable(name, format="parquet", path=folder.absolute_location)
             if not any(child.endswith(".parquet") for child in folder.children(".")):
                 folder.create_file(_EMPTY_BUCKET, _empty_parquet(rows.schema))

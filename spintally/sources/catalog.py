@@ -16,7 +16,13 @@ from spintally.sources.tables import Tables
 
 def catalog_tables(spark: SparkSession, names: Mapping[str, str]) -> Tables:
     """Catalog tables, given the qualified name for each declared name. Namespaces may differ."""
-    return Tables.at(names, spark.table)
+
+    def load(name: str) -> DataFrame:
+        # The session remembers a table's files, and would miss those that another process has added since.
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+
+    return Tables.at(names, load)
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
@@ -36,21 +42,26 @@ def require_switchable(spark: SparkSession, name: str) -> None:
         raise ValueError(f"{name} must be a Parquet table without partitions or sort columns")
 
 
-def switch_table(spark: SparkSession, name: str, snapshot: str) -> None:
-    """Make a table's name stand for the rows in the Parquet folder `snapshot`.
+def write_beside(name: str, rows: DataFrame) -> str:
+    """Write rows with a table's columns and buckets to a new folder next to the table's own; return its location.
+
+    The table can then own that folder: inserting into it or dropping it harms no snapshot.
+    """
+    spark = rows.sparkSession
+    parent, buckets = Folder(spark, _details(spark, name)["Location"].rpartition("/")[0]), _buckets(spark, name)
+    location = f"{parent.absolute_location}/{parent.reserve(spark.catalog.getTable(name).name)}"
+    write = buckets.write if buckets else write_and_read
+    write(as_stored(rows, spark.table(name).schema), location)
+    return location
+
+
+def switch_table(spark: SparkSession, name: str, location: str) -> None:
+    """Make a table's name stand for the rows in another folder.
 
     This is one change to the catalog, so readers get the old rows or the new ones, and a failure
-    changes nothing. The rows are copied only if the table declares other buckets than the snapshot has,
-    or names, orders or types its columns otherwise. The files at the table's former location stay.
+    changes nothing. The files at the table's former location stay.
     """
-    table, rows, buckets = spark.table(name), spark.read.parquet(snapshot), _buckets(spark, name)
-    if rows.dtypes != table.dtypes or (buckets and buckets != Buckets.of(spark, snapshot)):
-        parent = Folder(spark, snapshot.rpartition("/")[0])
-        snapshot = parent.path(parent.reserve("as_cataloged"))
-        write = buckets.write if buckets else write_and_read
-        write(as_stored(rows, table.schema), snapshot)
-    place = Folder(spark, snapshot).absolute_location
-    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :place", {"name": name, "place": place})
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :place", {"name": name, "place": location})
     spark.catalog.refreshTable(name)
 
 

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterable
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The form of a reserved name; its first group is the prefix.
+RESERVED_NAME = re.compile(r"([^/]+)-[0-9a-f]{16}")
+
+# The locations that this run of the program has reserved. The library removes nothing outside them.
+_reserved: set[str] = set()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing of this writer's attempt became visible."""
@@ -21,9 +30,8 @@ class Folder:
         self._jvm = spark._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_class(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._reserved: set[str] = set()
 
-    @property
+    @cached_property
     def absolute_location(self) -> str:
         """The location in full. A catalog would take a relative one to start from its own folder."""
         return self._fs.makeQualified(self._path_class(self.location)).toString()
@@ -41,18 +49,34 @@ class Folder:
     def children(self, name: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path(name))]
 
+    def reserved_children(self) -> dict[str, str]:
+        """The children with a name of the kind that `reserve` gives, from any run, each with its prefix."""
+        matches = map(RESERVED_NAME.fullmatch, self.children(".") if self.exists(".") else ())
+        return {match[0]: match[1] for match in matches if match}
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.exists(new_name) or not self._fs.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+            raise ConcurrentWriteError(f"{self.path(new_name)} was written by another run")
+
     def reserve(self, prefix: str) -> str:
         """A new name that no other run uses. Only such names can be discarded."""
         name = f"{prefix}-{uuid4().hex[:16]}"
-        self._reserved.add(name)
+        _reserved.add(f"{self.absolute_location}/{name}")
         return name
 
     def discard(self, name: str) -> None:
-        """Remove what was written under a name that this object reserved; anything else stays."""
-        if name in self._reserved:
-            self._reserved.remove(name)
+        """Remove what lies under a name that this run of the program reserved, or part of it; all else stays."""
+        if f"{self.absolute_location}/{name.partition('/')[0]}" in _reserved:
+            _reserved.discard(f"{self.absolute_location}/{name}")
             self._fs.delete(self._hadoop_path(name), True)
 
+    def discard_all(self, names: Iterable[str]) -> list[str]:
+        """Discard those of the names that exist, and return the locations that other runs made and that so stay."""
+        present = [name for name in names if self.exists(name)]
+        for name in present:
+            self.discard(name)
+        return [self.path(name) for name in present if self.exists(name)]
+
     def make_temporary(self, prefix: str) -> str:
         """Create a new folder that goes away when the application ends, and return its location."""
         name = self.reserve(prefix)
@@ -75,9 +99,10 @@ class Folder:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(self._hadoop_path(draft), self._hadoop_path(name)):
+        try:
+            self.rename(draft, name)
+        finally:
             self.discard(draft)
-            raise ConcurrentWriteError(f"{self.path(name)} was written by another run")
 
     def _hadoop_path(self, name: str):
         return self._path_class(self.path(name))

@@ -14,6 +14,9 @@ from spintally.sources.stored import Layout, Partitions, Progress, StoredTable
 # The table version that first stored a row.
 REVISION = "revision"
 
+# For how many changes of an upsert table a reader can rely on the files of the version that it opened.
+READABLE_VERSIONS = 32
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -84,7 +87,8 @@ class UpsertTable(_RevisedRows):
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Merge in rows that have one row per key."""
         self.stored.append(self._revised(rows), progress)
-        self.stored.compact(lambda layers: self._revised(self._combine(layers)))
+        if self.stored.compact(lambda layers: self._revised(self._combine(layers))):
+            self.stored.expire(READABLE_VERSIONS)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         rows = self.stored.read(partitions)

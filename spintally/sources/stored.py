@@ -2,13 +2,13 @@
 
 Spark's own overwrite deletes the old files first: a failure loses them, readers see a gap, and a plan
 cannot replace what it reads. Here every write goes to a new folder, and one journal record then says
-which folders make up the table. Superseded folders stay for readers that still use them.
+which folders make up the table. Superseded folders stay, for readers that still use them, until they expire.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,6 +28,9 @@ MAX_WRITES_PER_PARTITION = 16
 # Spark shares out a scan by files and bytes. Repeated rows take almost no bytes, so they must make more files.
 ROWS_PER_FILE = 5_000_000
 
+# The number of folders over which a layout by key spreads a table. Stored tables depend on it.
+KEY_SHARDS = 16
+
 Partitions = Collection[str | date]
 
 # How far a write has consumed each of its sources, such as {"stream": 17} for a stream's 17th batch.
@@ -51,6 +54,11 @@ class Layout:
 BY_STARTDATE = Layout("startdate")
 
 
+def by_key(key: Sequence[str], *within: str) -> Layout:
+    """Folders by a hash of the key, for each value of the `within` columns, so that few keys touch few folders."""
+    return Layout("shard", lambda: F.concat_ws("_", *within, F.pmod(F.xxhash64(*key), F.lit(KEY_SHARDS))))
+
+
 class StoredTable:
     """A Parquet table whose every change is all or nothing.
 
@@ -102,6 +110,9 @@ class StoredTable:
         values = rows.select(F.coalesce(self.layout.value().cast("string"), F.lit(NULL_PARTITION)))
         return {value for (value,) in values.distinct().collect()}
 
+    def partitions_written_after(self, version: int) -> set[str]:
+        return {_partition(name) for name, written in self._folders.items() if written > version}
+
     def writes_per_partition(self, partitions: Partitions | None = None) -> Counter[str]:
         return Counter(_partition(name) for name in _within(self._folders, partitions))
 
@@ -120,11 +131,30 @@ class StoredTable:
         """Empty the given partitions and add `rows`, in one change."""
         self._change(rows, progress, lambda written: partitions)
 
-    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite as one write each partition that frequent appends have split into many."""
+    def compact(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
+        """Rewrite as one write each partition that frequent appends have split into many; tell if there was any."""
         crowded = [name for name, n in self.writes_per_partition().items() if n > MAX_WRITES_PER_PARTITION]
         if crowded:
             self.replace(crowded, combine(self.read(crowded)))
+        return bool(crowded)
+
+    def expire(self, keep_versions: int = 1) -> list[str]:
+        """Let go of the folders that none of the last versions needs.
+
+        Those that this run of the program wrote are removed. The others are returned, for their owner to remove.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        versions = range(self.version, 0, -1)[:keep_versions]
+        needed = {name for version in versions for name in self._journal.record(version)["folders"]}
+        in_use, retired = {name.partition("/")[0] for name in needed}, []
+        for write, prefix in self._folder.reserved_children().items():
+            label, _, version = prefix.partition("=")
+            if label != "write" or not version.isdecimal() or int(version) > self.version or write in needed:
+                continue
+            parts = [f"{write}/{child}" for child in self._folder.children(write) if "=" in child]
+            retired += [part for part in parts if part not in needed] if write in in_use else [write]
+        return self._folder.discard_all(retired)
 
     @property
     def _folders(self) -> dict[str, int]:

@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import ALL_TABLES, Table
 from spintally.sources.buckets import open_parquet
+from spintally.sources.fingerprints import file_fingerprint
 from spintally.sources.folders import Folder
 from spintally.sources.schemas import conform
 from spintally.sources.stored import StoredTable
 
 _DECLARED = {table.name: table for table in ALL_TABLES}
 
+Fingerprint = Callable[[DataFrame], str]
+
 
 @dataclass
 class _Source:
     table: Table
     origin: str
     load: Callable[[], DataFrame]
+    fingerprint: Fingerprint
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -35,25 +39,36 @@ class Tables:
         self._sources = dict(sources or {})
 
     @classmethod
-    def at(cls, locations: Mapping[str, str], load: Callable[[str], DataFrame]) -> Tables:
+    def at(
+        cls, locations: Mapping[str, str], load: Callable[[str], DataFrame], fingerprint: Fingerprint = file_fingerprint
+    ) -> Tables:
         """Tables that `load` opens, given a mapping from each declared name to a path or table name."""
         unknown = sorted(locations.keys() - _DECLARED.keys())
         if unknown:
             raise ValueError(f"unknown tables {unknown}; the known ones are {sorted(_DECLARED)}")
-        sources = [_Source(_DECLARED[name], place, partial(load, place)) for name, place in locations.items()]
-        return cls({source.table: source for source in sources})
+        places = {_DECLARED[name]: place for name, place in locations.items()}
+        return cls({table: _Source(table, place, partial(load, place), fingerprint) for table, place in places.items()})
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, checked against its declared schema."""
         return self._source(table).rows
 
     def origin(self, table: Table) -> str:
-        """Where the table comes from. Restarts use it to tell whether they have the same inputs."""
+        """Where the table comes from."""
         return self._source(table).origin
 
+    def fingerprint(self, table: Table) -> str:
+        """A text that changes whenever the table does. Restarts use it to tell whether they have the same inputs."""
+        return self._source(table).fingerprint(self.read(table))
+
     def with_rows(self, table: Table, rows: DataFrame, origin: str) -> Tables:
-        """The same tables, except that `table` is `rows`. `origin` must change whenever the rows do."""
-        return Tables({**self._sources, table: _Source(table, origin, lambda: rows)})
+        """The same tables, except that `table` is `rows`. `origin` must tell apart other rows of the same files."""
+        return self | Tables({table: _Source(table, origin, lambda: rows, file_fingerprint)})
+
+    def amended(self, table: Table, rows: DataFrame, how: str) -> Tables:
+        """Like `with_rows`, for rows that follow from the present table and from what `how` says."""
+        origin = f"{self.origin(table)} {how}"
+        return self | Tables({table: _Source(table, origin, lambda: rows, lambda _: self.fingerprint(table))})
 
     def __or__(self, other: Tables) -> Tables:
         """The tables of both, for example of two databases; `other` wins where both have one."""

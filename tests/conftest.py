@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from spintally.session import build_session
+from spintally.sources import folders
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -35,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables, large enough to measure estimates and models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,3 +51,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def home(tmp_path: Path) -> str:
     """A folder for what a job writes."""
     return str(tmp_path / "home")
+
+
+@pytest.fixture
+def restart_program(monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Makes the library forget which folders it has written, as a new process would."""
+    return lambda: monkeypatch.setattr(folders, "_reserved", set())
