@@ -59,14 +59,19 @@ def sum_user_rows(users: DataFrame, *more: Column) -> DataFrame:
     return users.groupBy(*TRACK_KEY).agg(*map(F.expr, counters), *more)
 
 
+def new_day(table: Table, settings: RunSettings) -> dict[str, str]:
+    """The stamp and the day counters of a row that has just been refreshed, as SQL."""
+    return {"stamp_date": date_literal(settings.run_date), **dict.fromkeys(table.counters("day"), "0L")}
+
+
 def refresh(table: Table, state: DataFrame, sums: DataFrame, settings: RunSettings) -> Update:
     """Start a new day for the due rows that have sums: stamp them, zero their day and take the sums.
 
     A due row without sums is frozen: it keeps its stamp and all its counters.
     """
     update = update_from(state, sums, table.key)
-    new_day = {"stamp_date": date_literal(settings.run_date), **dict.fromkeys(table.counters("day"), "0L")}
-    return replace(update, where=update.where & is_due(settings), assignments=new_day | update.assignments)
+    assignments = new_day(table, settings) | update.assignments
+    return replace(update, where=update.where & is_due(settings), assignments=assignments)
 
 
 def refresh_users(users: DataFrame, counts: DataFrame, settings: RunSettings) -> Update:
@@ -81,15 +86,16 @@ def refresh_tracks(tracks: DataFrame, users: DataFrame, settings: RunSettings) -
 
 def zero_fill_users(users: DataFrame, counts: DataFrame, settings: RunSettings) -> DataFrame:
     """Only the due user rows, all refreshed: a missing or null sum becomes 0 and no row freezes."""
-    return _zero_fill(USER_STATE, users, sum_counts(counts, settings), settings)
+    return zero_fill(USER_STATE, users, sum_counts(counts, settings), settings)
 
 
 def zero_fill_tracks(tracks: DataFrame, users: DataFrame, settings: RunSettings) -> DataFrame:
     """Only the due track rows, all refreshed from `users`: a missing or null sum becomes 0."""
-    return _zero_fill(TRACK_STATE, tracks, sum_user_rows(users), settings)
+    return zero_fill(TRACK_STATE, tracks, sum_user_rows(users), settings)
 
 
-def _zero_fill(table: Table, state: DataFrame, sums: DataFrame, settings: RunSettings) -> DataFrame:
+def zero_fill(table: Table, state: DataFrame, sums: DataFrame, settings: RunSettings) -> DataFrame:
+    """Start a new day for all due rows, with or without sums, and leave out the other rows."""
     update = refresh(table, state, sums, settings)
     filled = {name: f"coalesce({update.assignments[name]}, 0)" for name in table.counters(*ROLLING_PERIODS)}
     return replace(update, where=is_due(settings), assignments=update.assignments | filled).assigned_rows()

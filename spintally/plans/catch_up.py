@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,6 @@ from spintally.model import Table
 from spintally.plans.daily import run_basis, run_rollover
 from spintally.settings import RunSettings, date_range
 from spintally.sources.buckets import Buckets
-from spintally.sources.scratch import write_and_read
 from spintally.sources.snapshots import RunDay, SnapshotStore
 from spintally.sources.tables import Tables
 
@@ -21,13 +19,13 @@ from spintally.sources.tables import Tables
 def catch_up(tables: Tables, snapshots: SnapshotStore, settings: RunSettings, last: date) -> dict[date, RunDay]:
     """Roll over each date from the run date to `last` in order, each on the snapshots of the one before.
 
-    Dates that are already complete are skipped, so a restart continues where the outage left off. A
-    date that has to be done again gives the later ones new inputs, and so they are done again too.
+    Dates that were completed from the same inputs are skipped, so a restart continues where the outage left
+    off. A date that has to be done again gives the later ones new inputs, and so they are done again too.
     """
     days, keys_checked = {}, False
     for run_date in date_range(settings.run_date, last):
         day = snapshots.day(run_date)
-        if not (day.succeeded and day.basis == run_basis(tables, settings.on(run_date))):
+        if not (day.succeeded and day.basis == run_basis(snapshots.spark, tables, settings.on(run_date))):
             day = run_rollover(tables, snapshots, settings.on(run_date), check_keys=not keys_checked)
             keys_checked = day.succeeded
         days[run_date] = day
@@ -41,8 +39,9 @@ def write_update_set(old: RunDay, new: RunDay, table: Table, location: str) -> D
     Snapshots that have the same buckets are compared bucket by bucket, without a shuffle.
     """
     buckets = Buckets.of(new.spark, new.location_of(table))
-    with buckets.kept_in_joins(new.spark) if buckets else nullcontext():
-        return write_and_read(changed_rows(old.tables().read(table), new.tables().read(table), table), location)
+    changed = changed_rows(old.tables().read(table), new.tables().read(table), table)
+    (buckets.kept_in_joins(changed) if buckets else changed).write.parquet(location)
+    return new.spark.read.schema(changed.schema).parquet(location)
 
 
 def changed_rows(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:

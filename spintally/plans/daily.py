@@ -8,9 +8,10 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import takewhile
 from typing import Any
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spintally.model import (
     COUNTS,
@@ -82,7 +83,7 @@ def run_rollover(
 
     The inputs are never changed. A step that fails is reported in the status and leaves its table as
     it was, and the following steps still run. A run that was stopped continues after its last good
-    step when it is started again with the same inputs and settings; a finished run is done anew.
+    step when it is started again with the same settings and unchanged inputs; any other is done anew.
 
     Raises `RunRefusedError` before any update if a rolling table has conflicting rows for a key.
     Turn `check_keys` off only for tables that an earlier run has checked or written.
@@ -100,15 +101,21 @@ def run_rollover(
 def preview(tables: Tables, settings: RunSettings, *steps: Step) -> Tables:
     """The tables as they would be after the given steps, or after all four. Nothing is computed yet."""
     for step in steps or STEPS:
-        origin = f"{tables.origin(step.target)} after {step.name} for {settings.run_date}"
-        tables = tables.with_rows(step.target, step.update(tables, settings).rows(), origin)
+        rows = step.update(tables, settings).rows()
+        tables = tables.with_rows(step.target, rows, f"{tables.origin(step.target)} after {step.name} by {settings}")
     return tables
 
 
-def run_basis(tables: Tables, settings: RunSettings) -> Basis:
+def run_basis(spark: SparkSession, tables: Tables, settings: RunSettings) -> Basis:
     """What decides the result of a run. Stored work is only reused for an equal basis."""
-    origins = {table.name: tables.origin(table) for table in JOB_TABLES}
-    return {name: str(value) for name, value in asdict(settings).items()} | origins
+    identities = in_parallel(spark, *[partial(_identity, tables, table) for table in JOB_TABLES])
+    inputs = {table.name: identity for table, identity in zip(JOB_TABLES, identities)}
+    return {name: str(value) for name, value in asdict(settings).items()} | inputs
+
+
+def folder_labels(table: Table) -> set[str]:
+    """The labels of the folders in which runs keep the rows of a state table."""
+    return {_unchanged(table), *(step.name for step in STEPS if step.target is table)}
 
 
 class _Run:
@@ -117,7 +124,7 @@ class _Run:
     def __init__(self, tables: Tables, snapshots: SnapshotStore, settings: RunSettings) -> None:
         self.tables, self.settings = tables, settings
         self.day, self.buckets = snapshots.day(settings.run_date), snapshots.buckets
-        self.basis = run_basis(tables, settings)
+        self.basis = run_basis(snapshots.spark, tables, settings)
         self.reports: list[dict[str, Any]] = []
         self.unchecked: dict[Table, Exception] = {}
 
@@ -161,7 +168,7 @@ class _Run:
         folders = {report["table_name"]: report["folder"] for report in self.reports if report["ok"]}
         for table in STATE_TABLES:
             if table.name not in folders:
-                folders[table.name], _ = self.day.write("unchanged", self.tables.read(table))
+                folders[table.name], _ = self.day.write(_unchanged(table), self.tables.read(table))
         dated = [{"run_date": self.settings.run_date, **report} for report in self.reports]
         status = self.day.spark.createDataFrame(pa.Table.from_pylist(dated, _STATUS_SCHEMA))
         folders[STATUS], _ = self.day.write(STATUS, status.coalesce(1))
@@ -191,6 +198,20 @@ class _Run:
         return {"ok": True, "folder": folder, "message": message, **counts}
 
 
+def _unchanged(table: Table) -> str:
+    return f"unchanged_{table.name}"
+
+
+def _identity(tables: Tables, table: Table) -> str:
+    """A table that cannot be read fails the steps that need it, and not the whole run."""
+    try:
+        fingerprint = tables.fingerprint(table)
+    except Exception:
+        log.debug("no fingerprint for %s", table.name, exc_info=True)
+        fingerprint = f"unknown {uuid4().hex}"
+    return f"{tables.origin(table)} ({fingerprint})"
+
+
 def _summary(error: Exception) -> str:
     """The kind of error and its first line, without the JVM's stack trace."""
     cause = getattr(error, "java_exception", None)

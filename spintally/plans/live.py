@@ -75,7 +75,7 @@ class LiveState:
         inputs = {table: self._with_pending_totals(table, settings.run_date) for table in STATE_TABLES}
         inputs[COUNTS] = tables.read(COUNTS).unionByName(count_events(self._increments.read(closed_days)))
         for table, rows in inputs.items():
-            tables = tables.with_rows(table, rows, f"{tables.origin(table)} with increments up to {position}")
+            tables = tables.amended(table, rows, f"with increments up to {position}")
         day = run_rollover(tables, self._snapshots, settings)
         self._published.add(
             snapshots={table.name: day.location_of(table) for table in STATE_TABLES}, absorbed=position

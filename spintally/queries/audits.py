@@ -10,7 +10,7 @@ from spintally.model import COUNTS, JOB_TABLES, STATE_TABLES, TRACK_STATE, USER_
 from spintally.operators.joins import union_all
 from spintally.operators.keys import repeated_keys
 from spintally.plans.daily import REFRESH_USERS, preview
-from spintally.plans.zero_fill import zero_filled
+from spintally.plans.zero_fill import both_forms
 from spintally.queries.base import SETTINGS, Source, inputs, read
 from spintally.settings import RunSettings
 
@@ -63,8 +63,7 @@ def weekly_rows_reconcile(spark: SparkSession, source: Source) -> DataFrame:
 
 def variant_parity_report(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """What a move to the zero-filling form of the job would drop or change, by table and group."""
-    tables = inputs(spark, source)
-    freezing, zero_filling = preview(tables, settings), zero_filled(tables, settings)
+    freezing, zero_filling = both_forms(inputs(spark, source), settings)
     reports = {
         grain: reconciliation.form_parity(freezing.read(table), zero_filling[table], table)
         for grain, table in (("user", USER_STATE), ("track", TRACK_STATE))

@@ -13,12 +13,27 @@ from spintally.plans.daily import RunRefusedError, run_rollover
 from spintally.plans.zero_fill import run_zero_fill
 from spintally.queries.base import SETTINGS
 from spintally.queries.operations import rollover_missed_days_catch_up, rollover_same_day_rerun, user_snapshot_changes
+from spintally.queries.rollover import parquet_output_overwrite
 from spintally.queries.sql import plain_sql
+from spintally.sources.outputs import ForeignOutputError
 from spintally.sources.schemas import SchemaMismatchError
 from spintally.sources.snapshots import NotPublishedError, SnapshotStore
-from spintally.sources.stored import StoredTable
 from spintally.sources.tables import folder_tables, parquet_tables
-from tests.support import IDS, TODAY, Duck, Outage, assert_same_rows, days_ago, frame, outage_at_commit, values
+from tests.support import (
+    IDS,
+    TODAY,
+    Duck,
+    Outage,
+    assert_same_rows,
+    count_row,
+    data_files,
+    days_ago,
+    frame,
+    outage_at_commit,
+    user_row,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -89,6 +104,18 @@ def test_a_stopped_run_is_not_resumed_with_other_settings(tables, snapshots, awk
     assert_same_rows(day.read(USER_STATE), Duck(awkward_dir).expected("daily_rollover_users"))
 
 
+def test_inputs_that_were_mended_in_place_are_read_again(spark, snapshots, tmp_path):
+    def delivered(plays):
+        rows = {USER_STATE: [user_row()], COUNTS: [count_row(streams_count=plays)]}
+        return folder_tables(spark, write_tables(tmp_path / "in put", rows))
+
+    with outage_at_commit(2), pytest.raises(Outage):
+        run_rollover(delivered(1), snapshots, SETTINGS)
+    assert values(run_rollover(delivered(2), snapshots, SETTINGS).read(USER_STATE), "current_week_plays") == [(2,)]
+    (day,) = catch_up(delivered(3), snapshots, SETTINGS, TODAY).values()
+    assert values(day.read(USER_STATE), "current_week_plays") == [(3,)]
+
+
 def test_a_rerun_supersedes_the_first_publication_only_when_it_is_complete(tables, snapshots):
     first = run_rollover(tables, snapshots, SETTINGS)
     kept = sorted(folder.name.partition("-")[0] for folder in Path(first.location).iterdir())
@@ -183,5 +210,44 @@ def test_the_zero_filling_form_overwrites_its_earlier_output(spark, tables, home
     run_zero_fill(tables, home, SETTINGS.on(days_ago(1)))
     run_zero_fill(tables, home, SETTINGS)
     for table, name in ((USER_STATE, "zero_fill_job_users"), (TRACK_STATE, "zero_fill_job_tracks")):
-        stored = StoredTable(spark, f"{home}/{table.name}", table.schema)
-        assert_same_rows(stored.read(), Duck(awkward_dir).expected(name))
+        assert_same_rows(spark.read.parquet(f"{home}/{table.name}"), Duck(awkward_dir).expected(name))
+    assert {folder.name for folder in Path(home).iterdir()} == {USER_STATE.name, TRACK_STATE.name}
+
+
+def test_the_second_of_two_dates_is_all_that_a_plain_reader_finds(spark, awkward_dir):
+    next_day = plain_sql("zero_fill_job_users").replace(str(TODAY), str(days_ago(-1)))
+    assert_same_rows(parquet_output_overwrite(spark, awkward_dir), Duck(awkward_dir).sql(next_day))
+
+
+def test_output_of_an_earlier_program_run_is_set_aside_whole(spark, tables, home, awkward_dir, restart_program):
+    run_zero_fill(tables, home, SETTINGS.on(days_ago(1)))
+    earlier = {file.name for file in data_files(home)}
+    restart_program()
+    written = run_zero_fill(tables, home, SETTINGS)
+    assert_same_rows(written[USER_STATE], Duck(awkward_dir).expected("zero_fill_job_users"))
+    assert {file.name for file in data_files(home) if file.parent.name.startswith("_")} == earlier
+
+
+def test_a_failed_zero_fill_keeps_both_earlier_outputs(tables, home):
+    run_zero_fill(tables, home, SETTINGS)
+    before = data_files(home)
+    damaged = tables.read(COUNTS).withColumn("likes_count", F.expr("bigint(raise_error('damaged file'))"))
+    with pytest.raises(Exception, match="damaged file"):
+        run_zero_fill(tables.with_rows(COUNTS, damaged, "damaged"), home, SETTINGS)
+    assert data_files(home) == before and len(list(Path(home).iterdir())) == 2
+
+
+def test_zero_filling_refuses_to_replace_its_input_or_files_of_others(spark, tables, home):
+    run_zero_fill(tables, home, SETTINGS)
+    with pytest.raises(ForeignOutputError, match="is an input"):
+        run_zero_fill(tables | parquet_tables(spark, {USER_STATE.name: f"{home}/{USER_STATE.name}"}), home, SETTINGS)
+    Path(home, TRACK_STATE.name, "notes.txt").touch()
+    with pytest.raises(ForeignOutputError, match="did not write"):
+        run_zero_fill(tables, home, SETTINGS)
+
+
+def test_zero_filling_refuses_conflicting_keys(spark, tables, home):
+    twins = tables.with_rows(USER_STATE, frame(spark, USER_STATE, [user_row(), user_row(total_likes=1)]), "twins")
+    with pytest.raises(RunRefusedError, match=USER_STATE.name):
+        run_zero_fill(twins, home, SETTINGS)
+    assert not Path(home).exists()
