@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from spintally.functions.periods import utc_date
-from spintally.model import COUNT_KEY, COUNTS, EVENTS, bigints, fields
+from spintally.model import CHANGES, COUNT_KEY, COUNTS, EVENTS, bigints, fields
 from spintally.operators.changes import apply_changes, winning_changes
 from spintally.operators.count_lines import loaded_lines, parse_lines, rejected_lines
 from spintally.operators.events import add_stored_counts, content_fault, count_events
@@ -62,10 +62,31 @@ class EventIntake:
         )
 
 
-def merge_changes(counts: StoredTable, changes: DataFrame) -> None:
-    """Apply a batch of corrections in one change to the table, rewriting only the days they touch."""
-    days = counts.partitions_of(changes)
-    counts.replace(days, apply_changes(counts.read(days), winning_changes(changes)))
+class ChangeIntake:
+    """The change that decided each key in each batch, by the day that it corrects.
+
+    Deletes are remembered too, so that a late, older change of a later batch decides nothing.
+    """
+
+    def __init__(self, spark: SparkSession, home: str) -> None:
+        self.log = DeliveryLog(spark, home, CHANGES.schema, "change_id", BY_STARTDATE)
+
+    def admit(self, changes: DataFrame) -> None:
+        self.log.admit(winning_changes(changes))
+
+    def deciding_since(self, position: int) -> tuple[DataFrame, set[str]]:
+        """The changes admitted after `position` that no other outdates, and their days. No other day is read."""
+        days = self.log.stored.partitions_written_after(position)
+        rivals = self.log.read(days)
+        if self.log.position == 1:
+            return rivals, days
+        return winning_changes(rivals).join(self.log.since(position), "change_id", "left_semi"), days
+
+
+def merge_changes(counts: StoredTable, intake: ChangeIntake) -> None:
+    """Apply the intake's new corrections in one change to the table, rewriting only the days they touch."""
+    deciding, days = intake.deciding_since(counts.progress(CHANGES.name))
+    counts.replace(days, apply_changes(counts.read(days), deciding), {CHANGES.name: intake.log.position})
 
 
 def add_events(counts: StoredTable, intake: EventIntake, events: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.functions.periods import in_lookback
 from spintally.model import CHANGES, COUNTS, EVENTS, EXPORT_LINES
-from spintally.plans.ingest import EventIntake, LineIntake, add_events, merge_changes
+from spintally.plans.ingest import ChangeIntake, EventIntake, LineIntake, add_events, merge_changes
 from spintally.queries.base import SETTINGS, Source, Workspace, read
+from spintally.session import in_parallel
 from spintally.settings import RunSettings
 from spintally.sources.stored import counts_table
 
@@ -37,8 +38,9 @@ def counts_lookback_extract(
 def count_changes_merge(spark: SparkSession, source: Source, home: str | None = None) -> DataFrame:
     """Merge the corrections into a stored copy of the counts, and return the whole table."""
     work = Workspace(spark, source, home)
-    counts = work.updatable(COUNTS)
-    merge_changes(counts, work.read(CHANGES))
+    intake = ChangeIntake(spark, work.folder("changes"))
+    counts, _ = in_parallel(spark, lambda: work.updatable(COUNTS), lambda: intake.admit(work.read(CHANGES)))
+    merge_changes(counts, intake)
     return counts.read()
 
 

@@ -6,9 +6,10 @@ import pytest
 
 from spintally.model import CHANGES, COUNTS, EVENTS, EXPORT_LINES, STATE_TABLES, USER_STATE
 from spintally.operators.count_lines import parse_lines
-from spintally.plans.ingest import EventIntake, LineIntake, add_events, merge_changes
+from spintally.plans.ingest import ChangeIntake, EventIntake, LineIntake, add_events, merge_changes
 from spintally.plans.nightly import NightlyJob
 from spintally.queries.base import SETTINGS, read
+from spintally.queries.ingest import count_changes_merge
 from spintally.queries.operations import feed_to_next_day_scores
 from spintally.queries.sql import plain_sql
 from spintally.sources.stored import counts_table
@@ -81,15 +82,35 @@ def test_loading_files_again_adds_nothing(spark, home, awkward_dir):
 
 
 def test_merging_rewrites_only_the_changed_days_and_can_be_repeated(spark, home, awkward_dir):
-    counts = counts_table(spark, home)
+    counts, intake = counts_table(spark, f"{home}/counts"), ChangeIntake(spark, f"{home}/changes")
     counts.append(read(spark, awkward_dir, COUNTS))
     untouched_files = counts.read([TODAY]).inputFiles()
     for _ in range(2):
-        merge_changes(counts, read(spark, awkward_dir, CHANGES))
+        intake.admit(read(spark, awkward_dir, CHANGES))
+        merge_changes(counts, intake)
         assert_same_rows(counts.read(), Duck(awkward_dir).expected("count_changes_merge"))
     assert counts.read([TODAY]).inputFiles() == untouched_files
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["in order", "late"])
+def test_batches_of_changes_give_the_same_table_in_either_order(spark, tmp_path, home, order):
+    morning = [change_row(1, hour=10, streams_count=1), change_row(2, hour=10, age=2, streams_count=2)]
+    afternoon = [change_row(3, hour=15) | {"change_type": "delete"}, change_row(4, hour=15, age=2, streams_count=4)]
+    for number, batch in enumerate([morning, afternoon][::order]):
+        merged = count_changes_merge(spark, write_tables(tmp_path / str(number), {CHANGES: batch}), home)
+    assert values(merged, "startdate", "streams_count") == [(days_ago(2), 4)]
+
+
+def test_new_changes_are_weighed_only_against_those_of_their_own_days(spark, home):
+    intake = ChangeIntake(spark, home)
+    intake.admit(frame(spark, CHANGES, [change_row(age, age=age) for age in range(1, 6)]))
+    position = intake.log.position
+    intake.admit(frame(spark, CHANGES, [change_row(9, hour=13, age=2)]))
+    deciding, days = intake.deciding_since(position)
+    assert values(deciding, "change_id") == [(9,)] and days == {str(days_ago(2))}
+    assert all(f"startdate={days_ago(2)}" in file for file in deciding.inputFiles())
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2, 3])
 def test_events_count_once_wherever_the_job_stops(spark, home, failing_commit):
     today = [count_row(0, streams_count=2), count_row(0, streams_count=None), count_row(0, date_type="W")]
