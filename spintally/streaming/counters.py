@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
+from spintally.functions.columns import quoted
+from spintally.functions.periods import is_due
 from spintally.model import COUNTS, TRACK_KEY, USER_KEY, USER_STATE, bigints, fields
 from spintally.operators.activity import daily_activity
 from spintally.operators.joins import join_lookup
-from spintally.operators.rollover import refresh, sum_counts
+from spintally.operators.rollover import new_day, sum_counts
 from spintally.operators.trailing import listener_days, trailing_totals
-from spintally.session import configured
 from spintally.settings import RunSettings
 from spintally.sources.incremental import UpsertTable, folding, latest_wins
-from spintally.sources.stored import Layout, Progress, StoredTable
-from spintally.streaming.job import StreamJob
+from spintally.sources.stored import Layout, Progress, StoredTable, by_key
+from spintally.streaming.job import KeyedStateJob, StreamJob
 
 WEEK_DAYS = 7
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _DAY_KEY = (*USER_KEY, "startdate")
 _DAY_SCHEMA = StructType(bigints(*USER_KEY) + fields(DateType(), "startdate") + bigints("plays", "skips"))
 _WEEK_KEY = (*TRACK_KEY, "week_end")
@@ -31,43 +28,33 @@ _WEEK_SCHEMA = StructType(
 )
 
 
-class UserRollover(StreamJob):
+class UserRollover(KeyedStateJob):
     """The refresh of user rows for one run date, kept up as count rows arrive. Use one home per date.
 
-    The sums are the batch job's own aggregate, held as streaming state. Whether a row is due is always
-    judged by the copy of `users` that was stored when the job first started.
+    The sums are the batch job's own aggregate, held as streaming state. Each due row of `users` enters it once,
+    as a count row without counts that carries the columns which a refresh keeps. No batch reads the table.
     """
 
     feed = COUNTS
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, home: str, users: DataFrame, settings: RunSettings) -> None:
-        super().__init__(spark, home)
-        self._settings = settings
-        self.users = UpsertTable(spark, f"{home}/users", users.schema, latest_wins(USER_KEY))
+        due = users.filter(is_due(settings)).drop("stamp_date", *USER_STATE.counters())
+        as_count_row = {"date_type": F.lit(settings.grain), "startdate": F.lit(settings.run_date), "_due": F.lit(True)}
+        super().__init__(spark, home, due.withColumns(as_count_row))
+        self._settings, self._carried = settings, [name for name in due.columns if name not in USER_KEY]
+        self.users = UpsertTable(spark, f"{home}/users", users.schema, latest_wins(USER_KEY), by_key(USER_KEY))
         self.users.upsert(users, {USER_STATE.name: 1})
-        self._at_start = self.users.stored.read(version=1).select(*users.columns)
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Keep the sums on disk and off the heap, unless the session has chosen a state store itself."""
-        spark = stream.sparkSession
-        with configured(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
-            return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return sum_counts(stream, self._settings)
+        carried = [F.first(quoted(name), ignorenulls=True).alias(name) for name in self._carried]
+        is_refreshed = F.expr("count(_due) > 0 AND count_if(_due IS NULL) > 0 AS _refreshed")
+        rows = self.with_initial(stream.select(*COUNTS.columns))
+        refreshed = sum_counts(rows, self._settings, is_refreshed, *carried).filter("_refreshed")
+        return refreshed.withColumns({name: F.expr(new) for name, new in new_day(USER_STATE, self._settings).items()})
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        """A batch holds whole sums, so a replayed one is simply written again.
-
-        Spark saves its state as the batch is read. The join alone would skip that if no user row is due.
-        """
-        sums = batch.persist()
-        try:
-            if sums.count():
-                self.users.upsert(refresh(USER_STATE, self._at_start, sums, self._settings).assigned_rows())
-        finally:
-            sums.unpersist()
+        """A batch holds whole rows, so a replayed one is simply written again. Spark saves its state as it is read."""
+        self.users.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.users.read()

@@ -12,10 +12,13 @@ from spintally.operators.count_lines import file_ledger, parse_lines
 from spintally.operators.events import count_events, live_fault
 from spintally.plans.ingest import EventIntake, LineIntake
 from spintally.session import in_parallel
-from spintally.sources.incremental import UpsertTable, folding
-from spintally.sources.stored import BY_STARTDATE, Progress
+from spintally.sources.incremental import DeliveryLog, UpsertTable, folding
+from spintally.sources.stored import BY_STARTDATE, Progress, by_key
 from spintally.streaming.job import StreamJob
 
+_VERDICT_SCHEMA = StructType(
+    bigints("line_id") + fields(StringType(), "file_name", "verdict") + fields(DateType(), "startdate")
+)
 _LEDGER_SCHEMA = StructType(
     fields(StringType(), "file_name")
     + bigints("line_count", "skipped_lines", "loaded_lines", "rejected_lines")
@@ -68,15 +71,14 @@ class CountFilesLoad(StreamJob):
     def __init__(self, spark: SparkSession, home: str) -> None:
         super().__init__(spark, home)
         self.lines = LineIntake(spark, f"{home}/lines")
+        self._verdicts = DeliveryLog(spark, f"{home}/verdicts", _VERDICT_SCHEMA, "line_id", by_key(["file_name"]))
         add_up = folding(["file_name"], "sum({})", first_date="min({})", last_date="max({})")
         self.ledger = UpsertTable(spark, f"{home}/ledger", _LEDGER_SCHEMA, add_up)
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        in_parallel(
-            self.spark,
-            lambda: self.lines.admit(batch),
-            lambda: self.ledger.upsert(file_ledger(parse_lines(batch)), progress),
-        )
+        in_parallel(self.spark, lambda: self.lines.admit(batch), lambda: self._verdicts.admit(parse_lines(batch)))
+        new_lines = self._verdicts.since(self.ledger.stored.progress(EXPORT_LINES.name))
+        self.ledger.upsert(file_ledger(new_lines), {EXPORT_LINES.name: self._verdicts.position})
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -2,7 +2,7 @@
 
 No job uses a watermark, because offline listening arrives days late and must still count. What a job
 has to remember for good is kept in Parquet folders by date, of which a batch reads only the dates it
-touches. Spark's state store is used where one run date bounds the state.
+touches. Spark's state store is used where one run date bounds the state; there a batch costs only its keys.
 """
 
 from __future__ import annotations
@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spintally.model import Table
+from spintally.session import configured
 from spintally.sources.folders import Folder
-from spintally.sources.stored import Progress
+from spintally.sources.stored import Progress, StoredTable
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(spark: SparkSession, location: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -71,3 +75,26 @@ class StreamJob(ABC):
     def drain(self, location: str, files_per_batch: int | None = None) -> None:
         """Process the files of the feed that have landed since the last run, and stop."""
         self.start(read_feed(self.spark, location, self.feed, files_per_batch)).awaitTermination()
+
+
+class KeyedStateJob(StreamJob):
+    """A job that loads a table into Spark's state store once, and aggregates its feed onto those rows."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, home: str, initial: DataFrame) -> None:
+        """`initial` is copied when the job first starts, and that copy holds for all later starts."""
+        super().__init__(spark, home)
+        self._initial = StoredTable(spark, f"{home}/initial", initial.schema)
+        self._initial.append(initial, {"initial": 1})
+
+    def with_initial(self, stream: DataFrame) -> DataFrame:
+        """The stream, plus the initial rows in its first batch. Columns that a side lacks are null."""
+        initial = self.spark.readStream.schema(self._initial.schema).parquet(*self._initial.locations)
+        return stream.unionByName(initial, allowMissingColumns=True)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Keep the state on disk and off the heap, unless the session has chosen a state store itself."""
+        spark = stream.sparkSession
+        with configured(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+            return super().start(stream, every)

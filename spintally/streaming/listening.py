@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StructType
 
+from spintally.functions.columns import sum_or_zero
 from spintally.functions.periods import date_literal, utc_date
 from spintally.model import (
     EVENTS,
+    GROUP_TRACK_KEY,
     LIFETIME_TOTALS,
     METRICS,
     STATION_LISTENER_KEY,
@@ -20,7 +23,7 @@ from spintally.model import (
     bigints,
     fields,
 )
-from spintally.operators.events import BARE_EVENT_SCHEMA, count_events, usable_events
+from spintally.operators.events import BARE_EVENT_SCHEMA, usable_events
 from spintally.operators.joins import join_lookup
 from spintally.operators.scoring import TRACK_SCORE, explain_scores
 from spintally.operators.sessions import SESSION_GAP, SESSION_SCHEMA, join_sessions, session_pieces
@@ -28,11 +31,13 @@ from spintally.plans.ingest import BY_ARRIVAL
 from spintally.plans.live import increment_log, raise_counters
 from spintally.settings import DEFAULT_Z
 from spintally.sources.incremental import REVISION, DeliveryLog, UpsertTable, folding, latest_wins
-from spintally.sources.stored import Layout, Progress
-from spintally.streaming.job import StreamJob
+from spintally.sources.scratch import scratch_folder
+from spintally.sources.stored import Layout, Progress, StoredTable, by_key
+from spintally.streaming.job import KeyedStateJob, StreamJob
 
+_DAY_COUNTERS = USER_STATE.counters("day")
 _LIVE_COUNTER_SCHEMA = StructType(
-    bigints(*USER_KEY, *USER_STATE.counters("day"), *LIFETIME_TOTALS) + fields(BooleanType(), "inserted")
+    bigints(*USER_KEY, *_DAY_COUNTERS, *LIFETIME_TOTALS) + fields(BooleanType(), "inserted")
 )
 
 _DAY_LISTENERS = ("current_day_users", "current_day_skipusers")
@@ -65,41 +70,37 @@ class LiveWriter(StreamJob):
         return self._increments.read()
 
 
-class UserLiveCounters(StreamJob):
-    """Day counters and lifetime totals of the user rows with an event on one date. Use one home per date."""
+class UserLiveCounters(KeyedStateJob):
+    """Day counters and lifetime totals of the user rows with an event on one date. Use one home per date.
+
+    The stored values enter the streaming state once, and each new event adds to them. No batch reads the table.
+    """
 
     feed = EVENTS
 
     def __init__(self, spark: SparkSession, home: str, users: DataFrame, run_date: date) -> None:
-        super().__init__(spark, home)
-        self._users, self._run_date = users, run_date
-        self._events = DeliveryLog(spark, f"{home}/events", BARE_EVENT_SCHEMA, "event_id", BY_ARRIVAL)
-        self.counters = UpsertTable(spark, f"{home}/counters", _LIVE_COUNTER_SCHEMA, latest_wins(USER_KEY))
+        own_day = [f"IF(stamp_date = {date_literal(run_date)}, {name}, 0) AS {name}" for name in _DAY_COUNTERS]
+        super().__init__(spark, home, users.selectExpr(*USER_KEY, *own_day, *LIFETIME_TOTALS))
+        self._run_date = run_date
+        self.counters = UpsertTable(
+            spark, f"{home}/counters", _LIVE_COUNTER_SCHEMA, latest_wins(USER_KEY), by_key(USER_KEY)
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return usable_events(stream).filter(utc_date("event_time") == self._run_date).drop("client_info")
+        events = usable_events(stream).filter(utc_date("event_time") == self._run_date)
+        gains = [f"bigint(event_type = '{metric.event_type}') AS current_day_{metric.name}" for metric in METRICS]
+        once = events.selectExpr("event_id", *USER_KEY, *gains).dropDuplicates(["event_id"])
+        increments = once.selectExpr("*", "current_day_likes AS total_likes", "current_day_dislikes AS total_dislikes")
+        sums = self.with_initial(increments).groupBy(*USER_KEY).agg(
+            *[sum_or_zero(name).alias(name) for name in (*_DAY_COUNTERS, *LIFETIME_TOTALS)],
+            F.expr("count_if(event_id IS NULL) = 0 AS inserted"),
+            F.count("event_id").alias("events"),
+        )
+        return sums.filter("events > 0")
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        self._events.admit(batch)
-        keys = batch.select(*USER_KEY).distinct()
-        so_far = join_lookup(self._events.read(), keys, USER_KEY, "left_semi")
-        # The outer join below would shuffle the whole user table, however small the batch.
-        stored = self._users.join(keys, list(USER_KEY), "left_semi").withColumn("known", F.lit(True))
-        stamped_today = f"stamp_date = {date_literal(self._run_date)}"
-        day_counters = [
-            f"{metric.count_column} + coalesce(IF({stamped_today}, current_day_{metric.name}, 0), 0)"
-            f" AS current_day_{metric.name}"
-            for metric in METRICS
-        ]
-        joined = count_events(so_far).join(stored, list(USER_KEY), "left")
-        raised = joined.selectExpr(
-            *USER_KEY,
-            *day_counters,
-            "likes_count + coalesce(total_likes, 0) AS total_likes",
-            "dislikes_count + coalesce(total_dislikes, 0) AS total_dislikes",
-            "known IS NULL AS inserted",
-        )
-        self.counters.upsert(raised, progress)
+        """A batch holds whole rows, so a replayed one is simply written again. Spark saves its state as it is read."""
+        self.counters.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.counters.read()
@@ -109,6 +110,7 @@ class TrackLiveScores(StreamJob):
     """Rescores station tracks with each date's distinct listeners and skippers as they arrive.
 
     Who played and who skipped is a set, which a repeated event cannot change, so no event ids are kept.
+    That set and copies of the two track tables lie in shards by track, and a batch reads only those it touches.
     """
 
     feed = EVENTS
@@ -117,11 +119,21 @@ class TrackLiveScores(StreamJob):
         self, spark: SparkSession, home: str, tracks: DataFrame, track_totals: DataFrame, z: float = DEFAULT_Z
     ) -> None:
         super().__init__(spark, home)
-        self._tracks, self._track_totals, self._z = tracks, track_totals, z
-        by_date = Layout("event_date")
-        self._heard = UpsertTable(spark, f"{home}/heard", _HEARD_SCHEMA, folding(_HEARD_KEY, "bool_or({})"), by_date)
+        self._inputs, self._z = (tracks.drop(*_DAY_LISTENERS), track_totals), z
+        by_date, by_track = Layout("event_date"), by_key(GROUP_TRACK_KEY, "event_date")
+        self._heard = UpsertTable(spark, f"{home}/heard", _HEARD_SCHEMA, folding(_HEARD_KEY, "bool_or({})"), by_track)
         self.scores = UpsertTable(spark, f"{home}/scores", _SCORE_SCHEMA, latest_wins(_SCORE_KEY), by_date)
 
+    @cached_property
+    def _lookups(self) -> list[StoredTable]:
+        """The track rows and the track totals, copied once for each start of the job."""
+        copies = []
+        for rows in self._inputs:
+            copy = StoredTable(self.spark, scratch_folder(self.spark, "lookup"), rows.schema, by_key(GROUP_TRACK_KEY))
+            copy.append(rows)
+            copies.append(copy)
+        return copies
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         event_type = F.col("event_type")
         return (
@@ -140,8 +152,9 @@ class TrackLiveScores(StreamJob):
             .agg(F.count_if("played"), F.count_if("skipped"))
             .toDF(*_SCORE_KEY, *_DAY_LISTENERS)
         )
-        live_rows = listeners.join(self._tracks.drop(*_DAY_LISTENERS), list(TRACK_KEY), "left")
-        scored = explain_scores(live_rows, self._track_totals, TRACK_SCORE, self._z)
+        shards = self._lookups[0].partitions_of(batch)
+        tracks, totals = (lookup.read(shards) for lookup in self._lookups)
+        scored = explain_scores(listeners.join(tracks, list(TRACK_KEY), "left"), totals, TRACK_SCORE, self._z)
         self.scores.upsert(scored.withColumn("live_score", F.expr("IF(matched, wilson_score, NULL)")), progress)
 
     def result(self) -> DataFrame:

@@ -1,12 +1,14 @@
 """A stream job's tables do not depend on arrival order, batch boundaries, compaction or restarts."""
 
+import re
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spintally.model import EVENTS, TRACK_STATE, TRACK_TOTALS, USER_STATE, Table
+from spintally.model import COUNTS, EVENTS, EXPORT_LINES, TRACK_STATE, TRACK_TOTALS, USER_KEY, USER_STATE, Table
 from spintally.queries.base import SETTINGS, read
 from spintally.sources import stored
 from spintally.sources.tables import location_in
@@ -14,7 +16,18 @@ from spintally.streaming.counters import SlidingWeek, UserRollover
 from spintally.streaming.feeds import CountFilesLoad, DailyCounts, EventRouting, LatestChanges
 from spintally.streaming.job import read_feed
 from spintally.streaming.listening import ListeningSessions, TrackLiveScores, UserLiveCounters
-from tests.support import TODAY, Duck, Outage, arrow, assert_same_rows, event_row, outage_at_commit, values
+from tests.support import (
+    TODAY,
+    Duck,
+    Outage,
+    arrow,
+    assert_same_rows,
+    count_row,
+    data_files,
+    event_row,
+    outage_at_commit,
+    values,
+)
 
 # For each plain SQL statement: the job and its further arguments.
 JOBS = {
@@ -75,6 +88,37 @@ def test_a_stream_with_stops_and_replays_ends_like_plain_sql(spark, awkward_dir,
     assert_same_rows(restarted().result(), Duck(awkward_dir).expected(name))
 
 
+@pytest.mark.parametrize("name", ["stream_user_rollover", "stream_user_live_counters", "stream_track_live_scores"])
+def test_one_key_batches_neither_read_nor_rewrite_the_whole_state(spark, sample_dir, home, feed, monkeypatch, name):
+    monkeypatch.setattr(stored, "MAX_WRITES_PER_PARTITION", 2)
+    kind, arguments = JOBS[name]
+    tables = shutil.copytree(sample_dir, feed.parent / "tables", copy_function=shutil.copyfile)
+    job = kind(spark, home, *[read(spark, tables, value) if isinstance(value, Table) else value for value in arguments])
+    key = read(spark, tables, USER_STATE).filter(f"stamp_date < '{TODAY}'").select(*USER_KEY).first().asDict()
+    land(feed, pq.read_table(location_in(tables, kind.feed)))
+    job.drain(feed)
+
+    # From here on the input tables are unreadable, and every scan of a stored table is recorded.
+    for file in tables.glob("*rolling.parquet"):
+        file.write_bytes(b"")
+    scan, scanned, before = stored.StoredTable._scan, set(), data_files(home)
+    monkeypatch.setattr(stored.StoredTable, "_scan", lambda table, names: scanned.update(names) or scan(table, names))
+    for number in range(1, 4):
+        land(feed, arrow(kind.feed, [count_row(**key) if kind.feed is COUNTS else event_row(-number, **key)]))
+    job.drain(feed, files_per_batch=1)
+    touched = scanned | {str(file.parent) for file in data_files(home) - before}
+    shards = {re.search(r"shard=(?:.*_)?(\d+)$|event_date=2024-03-05$", folder)[1] for folder in touched}
+    assert len(shards - {None}) == 1
+
+
+def test_a_file_that_lands_twice_is_in_the_ledger_once(spark, awkward_dir, home, feed):
+    job = CountFilesLoad(spark, home)
+    for _ in range(2):
+        land(feed, pq.read_table(location_in(awkward_dir, EXPORT_LINES)))
+        job.drain(feed)
+    assert_same_rows(job.result(), Duck(awkward_dir).expected("stream_count_files_load"))
+
+
 def test_the_user_rollover_runs_on_when_no_row_is_due(spark, awkward_dir, home):
     done = read(spark, awkward_dir, USER_STATE).filter(f"stamp_date = '{TODAY}'")
     job = UserRollover(spark, home, done, SETTINGS)
