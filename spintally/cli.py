@@ -24,7 +24,9 @@ from spintally.queries.index import QUERIES
 from spintally.session import build_session
 from spintally.settings import RunSettings
 from spintally.sources.database import Database
+from spintally.sources.outputs import ForeignOutputError
 from spintally.sources.snapshots import RunDay, SnapshotStore
+from spintally.sources.stored import StoredTable
 from spintally.sources.tables import Tables, location_in, parquet_tables
 from spintally.streaming.counters import SlidingWeek, UserRollover
 from spintally.streaming.feeds import CountFilesLoad, DailyCounts, EventRouting, LatestChanges
@@ -67,7 +69,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         days = args.command(spark or build_session(), args, settings)
-    except RunRefusedError as error:
+    except (RunRefusedError, ForeignOutputError) as error:
         log.error("refused: %s", error)
         return REFUSED
     return OK if all(day.succeeded for day in days or ()) else STEP_FAILED
@@ -78,12 +80,16 @@ def _rollover(spark: SparkSession, args: Namespace, settings: RunSettings) -> li
     snapshots = _snapshots(spark, args)
     tables = _continued(_tables(spark, args), snapshots, args)
     if args.until:
-        return list(catch_up(tables, snapshots, settings, args.until).values())
-    return [run_rollover(tables, snapshots, settings)]
+        days = list(catch_up(tables, snapshots, settings, args.until).values())
+    else:
+        days = [run_rollover(tables, snapshots, settings)]
+    if args.keep and all(day.succeeded for day in days):
+        _list_folders(snapshots.expire(args.keep))
+    return days
 
 
 def _zero_fill(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
-    """Run the zero-filling form on Parquet tables and overwrite two output tables."""
+    """Run the zero-filling form on Parquet tables and replace two plain Parquet folders."""
     run_zero_fill(_tables(spark, args), args.output, settings)
 
 
@@ -119,6 +125,16 @@ def _status(spark: SparkSession, args: Namespace, settings: RunSettings) -> list
     return [day]
 
 
+def _expire(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
+    """Withdraw old run dates, or versions of a stored table, and print the folders that are no longer needed."""
+    _list_folders((StoredTable.at(spark, args.folder) or SnapshotStore(spark, args.folder)).expire(args.keep))
+
+
+def _list_folders(locations: Sequence[str]) -> None:
+    for location in locations:
+        print(location)
+
+
 def _changes(spark: SparkSession, args: Namespace, settings: RunSettings) -> None:
     """Write the state rows that changed since the day before; with --url, also apply them to a database."""
     snapshots = SnapshotStore(spark, args.snapshots)
@@ -237,6 +253,7 @@ def _parser() -> ArgumentParser:
 
     rollover = add("rollover", _rollover, files, output, bucketed, chained)
     rollover.add_argument("--until", type=date.fromisoformat, metavar="DATE", help="catch up to this date")
+    rollover.add_argument("--keep", type=_count, metavar="N", help="afterwards, expire all but the last N run dates")
     add("zero-fill", _zero_fill, files, output)
     add("nightly", _nightly, files, output, bucketed, chained)
     add("live-rollover", _live_rollover, files, output, bucketed)
@@ -244,6 +261,10 @@ def _parser() -> ArgumentParser:
     add("status", _status, finished)
     add("changes", _changes, finished, output, named, _connection(required=False))
 
+    expire = add("expire", _expire)
+    expire.add_argument("folder", help="a snapshot store or a stored table")
+    expire.add_argument("--keep", type=_count, required=True, metavar="N", help="run dates or versions to keep")
+
     database = add("database", _database, named, bucketed, _connection(required=True))
     form = database.add_mutually_exclusive_group(required=True)
     form.add_argument("--output", metavar="FOLDER", help="where the snapshots are kept")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.model import CHANGES, COUNTS, TRACK_STATE, TRACK_TOTALS, USER_STATE, USER_TOTALS
+from spintally.model import CHANGES, COUNTS, EVENTS, TRACK_STATE, TRACK_TOTALS, USER_STATE, USER_TOTALS
 from spintally.operators.rebuilds import (
     track_counters_from_counts,
     track_totals_from_user_totals,
     user_totals_from_counts,
 )
 from spintally.plans import maintenance
+from spintally.plans.retention import erase_inactive_listeners
 from spintally.queries.base import SETTINGS, Source, Workspace
 from spintally.settings import RunSettings
 from spintally.sources.stored import StoredTable
@@ -58,6 +59,20 @@ def dormant_user_rows_archive(
     return maintenance.archive_dormant_rows(users, archive, work.read(COUNTS), settings)
 
 
+def inactive_listener_erasure(
+    spark: SparkSession,
+    source: Source,
+    settings: RunSettings = SETTINGS,
+    home: str | None = None,
+    retention_days: int = 60,
+) -> DataFrame:
+    """Erase listeners past the retention period from the three listener tables, and return the counts."""
+    work = Workspace(spark, source, home)
+    counts, *others = (work.updatable(table) for table in (COUNTS, USER_STATE, USER_TOTALS))
+    erase_inactive_listeners(counts, others, work.read(EVENTS), settings, retention_days)
+    return counts.read()
+
+
 def counts_monthly_compaction(
     spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
 ) -> DataFrame:

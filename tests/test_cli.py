@@ -15,6 +15,7 @@ from tests.support import (
     TODAY,
     assert_same_rows,
     count_row,
+    data_files,
     days_ago,
     event_row,
     frame,
@@ -97,11 +98,21 @@ def test_bad_options_are_usage_errors(run, options):
         run("rollover", *options)
 
 
-def test_zero_filling_names_the_folders_that_it_wrote(spark, run, caplog):
-    assert run("zero-fill") == 0
-    folders = dict(message.split(" is now in ") for message in caplog.messages if " is now in " in message)
+def test_zero_filling_leaves_two_plain_folders(spark, run, home):
+    assert run("zero-fill") == run("zero-fill") == 0
     for table in STATE_TABLES:
-        assert values(spark.read.parquet(folders[table.name]), "current_week_plays", "wilson_score") == [(7, 0.0)]
+        assert values(spark.read.parquet(f"{home}/{table.name}"), "current_week_plays", "wilson_score") == [(7, 0.0)]
+
+
+def test_expiry_removes_the_runs_own_folders_and_prints_those_of_earlier_runs(
+    spark, run, home, capsys, restart_program
+):
+    assert run("rollover", "--until", "2024-03-07", "--keep", "2") == 0
+    assert capsys.readouterr().out == "" and not data_files(f"{home}/run_date={TODAY}")
+    restart_program()
+    assert main(["expire", home, "--keep", "1"], spark) == 0
+    printed = set(capsys.readouterr().out.splitlines())
+    assert printed == {str(file.parent) for file in data_files(f"{home}/run_date=2024-03-06")} and len(printed) == 3
 
 
 def test_catalog_tables_are_found_by_the_given_names(spark, awkward_dir, home, tmp_path):
