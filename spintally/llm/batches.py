@@ -2,47 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from io import BytesIO
-from pathlib import Path
-from typing import Any
-from weakref import WeakSet
-from zipfile import ZipFile
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spintally.llm.arrays import portions
-from spintally.sources.folders import Folder
-from spintally.sources.scratch import scratch_folder
-
-# Arrays or lists of equal length, by column name.
-Columns = Mapping[str, Any]
+from spintally.operators.tasks import Columns, map_batches, ship_package
 
 # Working arrays are many times the size of their text; at this size they still fit the processor's cache.
 _PORTION_BYTES = 1 << 19
 _ROW_BYTES = 64
 
-_has_package: WeakSet[SparkContext] = WeakSet()
-
-
-def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """The rows that a function makes of each partition's batches."""
-    ship_package(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(batches))
-
-    return rows.mapInArrow(run, schema)
-
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """The rows that a function makes of each small portion of rows with a `text` column."""
@@ -69,18 +44,3 @@ def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, _PORTION_BYTES)
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it came in an archive, which they then have too."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _has_package or not package.is_dir():
-        return
-    content, name = BytesIO(), f"{package.name}-tasks.zip"
-    with ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    folder.create_file(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.absolute_location}/{name}")
-    _has_package.add(spark.sparkContext)

@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.llm.arrays import HashIndex, distinct
-from spintally.llm.batches import Columns, map_texts
-from spintally.llm.frames import boxed, join_measured
+from spintally.llm.batches import map_texts
+from spintally.llm.frames import boxed
 from spintally.llm.words import Words, is_alphanumeric, window_hashes
-from spintally.operators.joins import union_all
+from spintally.operators.joins import join_measured, union_all
+from spintally.operators.tasks import Columns
 from spintally.sources.scratch import materialize
 
 _LEAKS = "document struct<doc_id: long, version: long>, item_id long, containment double"

@@ -17,9 +17,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spintally.llm.frames import boxed, join_measured, temporary_tables
+from spintally.llm.frames import boxed, temporary_tables
 from spintally.llm.words import WHITE_SPACE
-from spintally.operators.joins import join_salted
+from spintally.operators.joins import join_measured, join_salted
 from spintally.sources.scratch import materialize
 
 Normalizer = Callable[[Column], Column]

@@ -1,40 +1,17 @@
-"""Joins that leave texts where they are, and the intermediate tables of an operator."""
+"""The working columns and the intermediate tables of an operator."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.operators.joins import join_lookup
 from spintally.sources.folders import Folder
 from spintally.sources.scratch import scratch_folder, write_and_read
 
-# The session setting that bounds a broadcast lookup, in rows of a few numbers each, and its default.
-MAX_BROADCAST_ROWS = "spark.spintally.llm.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
-
-
-def join_measured(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", entries: Column | None = None
-) -> DataFrame:
-    """Join wide rows to a stored, narrow lookup, which is broadcast if it is counted to be small enough.
-
-    Adaptive execution would find that out only after shuffling the wide rows. `entries` says for how many
-    rows a row with an array counts. Beyond the limit both sides are shuffled, with hot keys split.
-    """
-    size = lookup.count() if entries is None else lookup.agg(F.sum(entries)).first()[0] or 0
-    if size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return join_lookup(rows, lookup, key, how)
-
 
 def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
     """Working columns beside the whole `row`, whose own names cannot clash with them. `row.*` unpacks it."""

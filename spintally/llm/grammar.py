@@ -152,16 +152,9 @@ def _reported_speech(voice: str, symbol: Symbol) -> Arc:
     return voice, symbol, 1.0 if voice == "own" else 0.2
 
 
-CLAUSE_MACHINE = reduce(
-    Transducer.compose,
-    [
-        Transducer.compile(False, _insult),
-        Transducer.compile("opening", _threat),
-        Transducer.compile((None, 0), _target),
-        Transducer.compile(0, _negation),
-        Transducer.compile("own", _reported_speech),
-    ],
-)
+# Each transducer's start state and step, in the order in which they rewrite a clause.
+TRANSDUCERS = ((False, _insult), ("opening", _threat), ((None, 0), _target), (0, _negation), ("own", _reported_speech))
+CLAUSE_MACHINE = reduce(Transducer.compose, (Transducer.compile(start, step) for start, step in TRANSDUCERS))
 
 
 class Grammar:

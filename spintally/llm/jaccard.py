@@ -32,12 +32,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spintally.llm.arrays import HashIndex, begins_run, distinct, mix
-from spintally.llm.batches import Columns, map_batches, map_texts, text_portions
-from spintally.llm.frames import boxed, broadcast_limit, join_measured, temporary_tables
-from spintally.llm.set_relations import Bundle, lowest_connected, pairs_in_lists, prefix_length, witnesses
+from spintally.llm.batches import map_texts, text_portions
+from spintally.llm.frames import boxed, temporary_tables
+from spintally.llm.set_relations import Bundle, pairs_in_lists, prefix_length, witnesses
 from spintally.llm.words import Words, window_hashes
-from spintally.operators.components import smallest_connected
-from spintally.operators.joins import join_lookup
+from spintally.operators.components import lowest_connected, smallest_connected
+from spintally.operators.joins import broadcast_limit, join_lookup, join_measured
+from spintally.operators.tasks import Columns, map_batches
 from spintally.sources.scratch import materialize
 
 Store = Callable[[DataFrame], DataFrame]

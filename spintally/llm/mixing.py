@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spintally.llm.frames import boxed, join_measured
+from spintally.llm.frames import boxed
 from spintally.llm.words import WORD
+from spintally.operators.joins import join_measured
 from spintally.operators.ranking import ranked
 from spintally.sources.scratch import materialize
 

@@ -121,15 +121,3 @@ def _incidence(members: np.ndarray, elements: np.ndarray, chosen: np.ndarray, n_
     matrix, occurs = np.zeros((n_members, len(chosen)), np.float32), np.isin(elements, chosen)
     matrix[members[occurs], chosen.searchsorted(elements[occurs])] = 1
     return matrix
-
-
-def lowest_connected(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each node of a small graph, the lowest node of its component."""
-    roots = np.arange(n_nodes)
-    while len(ones):
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        apart = roots[ones] != roots[others]
-        ones, others = roots[ones[apart]], roots[others[apart]]
-    return roots

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.llm.arrays import begins_run, expand
-from spintally.llm.batches import Columns, map_texts
-from spintally.llm.frames import join_measured, temporary_tables
+from spintally.llm.batches import map_texts
+from spintally.llm.frames import temporary_tables
 from spintally.llm.words import Words, window_hashes
-from spintally.operators.joins import join_lookup, union_all
+from spintally.operators.joins import join_lookup, join_measured, union_all
+from spintally.operators.tasks import Columns
 from spintally.sources.scratch import materialize
 
 # `version` is a hash of the text, which keeps differing texts under one id apart.

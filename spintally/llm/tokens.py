@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from spintally.llm.batches import Columns, map_batches, text_function, text_portions
+from spintally.llm.batches import text_function, text_portions
 from spintally.llm.words import Words, text_bytes
+from spintally.operators.tasks import Columns, map_batches
 
 _SAMPLING_TASKS = 8
 

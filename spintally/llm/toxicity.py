@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from spintally.functions.columns import computed_once
 from spintally.llm.additive import sigmoid
-from spintally.llm.batches import Columns, text_function
+from spintally.llm.batches import text_function
 from spintally.llm.examples import labelled_texts
 from spintally.llm.frames import temporary_tables
 from spintally.llm.grammar import STEM_LENGTHS, STEM_MARK, Grammar
+from spintally.operators.tasks import Columns
 from spintally.sources.scratch import materialize
 
 Clauses = Sequence[tuple[int, int, float]]
