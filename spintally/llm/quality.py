@@ -7,7 +7,6 @@ fitted to those of a bounded sample, and scoring adds up its tables on the map s
 from __future__ import annotations
 
 import string
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +77,7 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     """The features of each text, by name. A share of nothing is 0."""
     words, lines = Words.of(texts), Words.of(texts, lambda data: (data != ord("\n")) & (data != ord("\r")))
     data, lengths = words.data, words.ends - words.starts
-    tallies = np.array([np.bincount(data[start : end - 1], minlength=256) for start, end in pairwise(words.text_offsets)])
+    tallies = np.array([np.bincount(text[:-1], minlength=256) for text in np.split(data, words.text_offsets[1:-1])])
     shares = _share(tallies, tallies.sum(1, keepdims=True))
     repeated_words, commonest_word = _repetition(words, 1)
     return {name: shares[:, list(kind)].sum(1) for name, kind in _BYTE_KINDS.items()} | {

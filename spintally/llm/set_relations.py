@@ -74,7 +74,8 @@ class Bundle:
         pivot = elements[2 * holders > len(sets)]
         deltas = [np.setxor1d(members, pivot, assume_unique=True) for members in sets]
         sizes, lengths = (np.array([len(each) for each in arrays]) for arrays in (sets, deltas))
-        return cls(np.frombuffer(b"".join(digests), "V16"), np.array(copies), sizes, lengths, pivot, np.concatenate(deltas))
+        names = np.frombuffer(b"".join(digests), "V16")
+        return cls(names, np.array(copies), sizes, lengths, pivot, np.concatenate(deltas))
 
     def to_bytes(self) -> bytes:
         header = np.array([len(self.sizes), len(self.pivot)], np.int64)
@@ -103,7 +104,8 @@ class Bundle:
         from their pivots in the same element, the two moves are taken back.
         """
         between_pivots = np.setxor1d(self.pivot, other.pivot, assume_unique=True)
-        elements, places, uses = np.unique(np.append(self.deltas, other.deltas), return_inverse=True, return_counts=True)
+        deltas = np.append(self.deltas, other.deltas)
+        elements, places, uses = np.unique(deltas, return_inverse=True, return_counts=True)
         moves = np.where(np.isin(elements, between_pivots, assume_unique=True), -1, 1)
         mine, theirs = np.split(places, [len(self.deltas)])
         rows, columns = expand(0, self.delta_lengths)[0], expand(0, other.delta_lengths)[0]

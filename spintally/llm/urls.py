@@ -106,7 +106,7 @@ def _host_links(parsed: DataFrame, domain_links: float) -> DataFrame:
     """Rows (host, target, weight), where the weight is the number of pages that link so."""
     linked = parsed.select("host", F.explode("linked").alias("target"), F.lit(1.0).alias("weight"))
     parent = F.regexp_extract("host", r"^[^.]*\.([^.]*\..*)", 1)
-    upward = parsed.select("host").distinct().select("host", parent.alias("target"), F.lit(domain_links).alias("weight"))
+    upward = parsed.select("host").distinct().withColumns({"target": parent, "weight": F.lit(domain_links)})
     links = linked.union(upward).union(upward.select("target", "host", "weight"))
     between_hosts = links.filter("host != target AND host != '' AND target != '' AND weight > 0")
     return between_hosts.groupBy("host", "target").agg(F.sum("weight").alias("weight"))
@@ -132,5 +132,6 @@ def _propagate(seeds: DataFrame, edges: DataFrame, propagation: Propagation) ->
             ranks = states.store(ranks)
     # The order of a sum varies from run to run; rounding keeps that from tipping a verdict.
     return ranks.groupBy("host").agg(
-        F.expr("round(sum(IF(trusting, mass, 0)), 9) AS trust"), F.expr("round(sum(IF(trusting, 0, mass)), 9) AS distrust")
+        F.expr("round(sum(IF(trusting, mass, 0)), 9) AS trust"),
+        F.expr("round(sum(IF(trusting, 0, mass)), 9) AS distrust"),
     )
