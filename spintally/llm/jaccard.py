@@ -247,7 +247,8 @@ def _bundles(texts: DataFrame, sets: DataFrame, similarity: _Similarity) -> Data
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for bundle, members in groupby(rows, itemgetter(0)):
-            _, digests, copies, contents = zip(*members)
+            # A repeated row comes once from each task that read it.
+            _, digests, copies, contents = zip(*(next(same) for _, same in groupby(members, itemgetter(1))))
             packed = Bundle.of(digests, copies, [np.frombuffer(content, np.int64) for content in contents])
             yield {"bundle": [bundle], "members": [len(digests)], "content": [packed.to_bytes()]}
 

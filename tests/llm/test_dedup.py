@@ -76,6 +76,7 @@ def test_links_derived_from_pivots_equal_those_counted_directly():
 def test_components_and_links_equal_brute_force(spark, monkeypatch, either_plan, width, threshold, vocabulary):
     monkeypatch.setattr(jaccard, "_BUNDLE_SETS", 3)
     rows = edited_copies(width, copies=25, vocabulary=vocabulary) + ODD_DOCUMENTS
+    rows += rows[:40]
     found = jaccard_components(documents(spark, rows), width, threshold)
     assert multiset(found, "*") == plain.jaccard_components(rows, width, threshold)
 
