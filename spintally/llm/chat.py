@@ -15,31 +15,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.columns import computed_once
+from spintally.operators.joins import join_measured
+from spintally.operators.ranking import ranked
+from spintally.sources.scratch import materialize
 
 # The markers of the template. The last stands for a line break inside a role.
 START, SEPARATOR, END, LINE_BREAK = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<|nl|>"
 
+_PART = ("conv_id", "part", "n_parts")
+
 
 def format_conversations(
-    turns: DataFrame, learned_roles: Sequence[str] = ("assistant",), turns_per_row: int | None = None
+    turns: DataFrame, learned_roles: Sequence[str] = ("assistant",), turns_per_row: int = 1000
 ) -> DataFrame:
-    """For rows (conv_id, turn, role, text), one row for each conversation: conv_id, part, text, loss_spans.
+    """For rows (conv_id, turn, role, text), each conversation as a row: conv_id, part, n_parts, text, loss_spans.
 
     `loss_spans` is the loss mask: the start and end, in characters from 0, of each text of a learned role.
-    A row must fit a task's memory. Where conversations can be endless, `turns_per_row` cuts them by turn
-    number into parts that are shuffled and formatted apart; otherwise `part` is 0.
+    A conversation of more than `turns_per_row` turns is cut into several rows, with `part` counting from 0,
+    which are sorted, collected and formatted apart.
 
     Turns are ordered by number, with null last, then by role and text; repeated rows are all written.
     A null role or text is empty, and the rows without a conv_id form one conversation.
     """
-    part = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("long")
-    turn = F.expr("struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)")
-    collected = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be positive")
+    parts = _in_parts(turns, turns_per_row).groupBy("conversation.conv_id", "part", "n_parts")
+    collected = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     opened = collected.select("*", computed_once(openers=_role_changes(F.col("turns"))))
-    merged = opened.select("conv_id", "part", computed_once(messages=_messages(F.col("turns"), F.col("openers"))))
+    merged = opened.select(*_PART, computed_once(messages=_messages(F.col("turns"), F.col("openers"))))
     written = F.transform("messages", lambda m: F.concat(m["header"], F.array_join(m["texts"], SEPARATOR), F.lit(END)))
     spans = _loss_spans(F.col("messages"), learned_roles)
-    return merged.select("conv_id", "part", F.array_join(written, "").alias("text"), spans.alias("loss_spans"))
+    return merged.select(*_PART, F.array_join(written, "").alias("text"), spans.alias("loss_spans"))
 
 
 def read_turns(text: Column) -> Column:
@@ -59,22 +65,21 @@ def read_learned(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: _unescape(text.substr(span["start"] + 1, span["end"] - span["start"])))
 
 
-def audit_conversations(formatted: DataFrame) -> DataFrame:
-    """What each formatted row reads back as, to compare with its source without moving the texts.
-
-    `turns_sha256` covers role and text of every turn, each followed by a line break. `loss_chars` and
-    `loss_sha256` cover the texts under the loss mask, with nothing between them.
-    """
-    turns, learned = read_turns(F.col("text")), F.array_join(read_learned(F.col("text"), F.col("loss_spans")), "")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return formatted.select("conv_id", "text", computed_once(turns=turns, learned=learned)).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Rows (conversation, turn, n_parts, part). Only the turns of conversations that need cutting are ranked."""
+    rows = turns.selectExpr(
+        "struct(conv_id) AS conversation",
+        "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text) AS turn",
     )
+    sizes = rows.groupBy("conversation").agg(F.ceil(F.count("*") / turns_per_row).alias("n_parts"))
+    oversized = materialize(sizes.filter("n_parts > 1"), "conversations")
+    whole = {"n_parts": F.lit(1).cast("long"), "part": F.lit(0).cast("long")}
+    if oversized.isEmpty():
+        return rows.withColumns(whole)
+    marked = join_measured(rows, oversized, ["conversation"], "left")
+    placed = ranked(marked.filter("n_parts > 1"), ["conversation"], [F.asc("turn")], "part")
+    cut = placed.withColumn("part", F.expr(f"(part - 1) DIV {turns_per_row}"))
+    return marked.filter("n_parts IS NULL").withColumns(whole).unionByName(cut)
 
 
 def _escape(text: Column) -> Column:

@@ -5,8 +5,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from spintally.llm.chat import audit_conversations, format_conversations, read_learned, read_turns
-from tests.support import plan_of, values
+from spintally.llm.chat import format_conversations, read_learned, read_turns
+from spintally.llm.chat_audit import audit_conversations
+from tests.support import assert_same_rows, plan_of, values
 
 FRAGMENTS = ["<|im_start|>", "<|im_sep|>", "<|im_end|>\n", "<|nl|>", "<", "|", "\\", "<\\|", "\n", "$1", "🙂", "ok "]
 
@@ -41,13 +42,17 @@ def test_hostile_null_tied_and_repeated_turns_read_back_exactly(spark):
     }
 
 
-def test_an_endless_conversation_is_cut_into_parts_in_one_shuffle_without_python(spark):
-    role = "IF(id % 2 = 0, 'user', 'assistant') AS role"
-    turns = spark.range(5000).selectExpr("1L AS conv_id", "id AS turn", role, "'hello' AS text")
-    parts = audit_conversations(format_conversations(turns, turns_per_row=500))
-    assert plan_of(parts).count("Exchange") == 1 and "Python" not in plan_of(parts)
-    assert values(parts, "n_turns", "loss_chars") == [(500, 1250)] * 10
-    assert values(audit_conversations(format_conversations(turns)), "n_turns", "loss_chars") == [(5000, 12_500)]
+def test_conversations_are_formatted_in_one_shuffle_without_python(spark):
+    plan = plan_of(format_conversations(turns_table(spark, [(1, 0, "user", "hello")])))
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_cut_into_parts_with_the_same_digests(spark):
+    columns = ["IF(id % 3 = 0, NULL, id DIV 9) AS conv_id", "7 * id AS turn", "concat('é', id) AS text"]
+    turns = spark.range(15_000).selectExpr(*columns, "IF(id % 2 = 0, 'user', 'assistant') AS role")
+    cut, whole = (format_conversations(turns, turns_per_row=limit) for limit in (500, 5000))
+    assert values(cut.filter("conv_id IS NULL"), "part", "n_parts") == [(part, 10) for part in range(10)]
+    assert_same_rows(audit_conversations(cut), audit_conversations(whole))
 
 
 def test_no_turns_give_no_rows(spark):
