@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spintally.llm.frames import boxed, temporary_tables
+from spintally.llm.frames import boxed, null_safe_id, temporary_tables
 from spintally.llm.words import WHITE_SPACE
 from spintally.operators.joins import join_measured, join_salted
 from spintally.sources.scratch import materialize
@@ -37,43 +37,51 @@ def find_copies(docs: DataFrame, normalize: Normalizer = without_white_space) ->
 
     Input columns of those three names are replaced.
     """
-    alone, suspects = _refine(docs.drop("keep_id", "group_size", "kept"), normalize)
-    rest = F.col("row").dropFields("text").alias("row")
+    docs = docs.drop("keep_id", "group_size", "kept")
+    survivors = _survivors(docs, normalize)
+    alone = _marked(docs.drop("text"), survivors).filter("survives IS NULL")
     # The row numbers that break ties are written down before they are used, so a repeated task cannot change them.
     place = F.col("rank").withField("row_no", F.monotonically_increasing_id())
-    hashed = materialize(suspects.select(rest, "digest", place.alias("rank")), "copies")
+    suspects = _hashed(_marked(docs, survivors), normalize)
+    hashed = materialize(suspects.withColumns({"row": F.col("row").dropFields("text"), "rank": place}), "copies")
     groups = hashed.groupBy("digest").agg(F.min("rank").alias("best"), F.count("*").alias("group_size"))
     judged = join_salted(hashed, groups, ["digest"]).selectExpr(
         "row.*", "best.doc_id AS keep_id", "group_size", "rank.row_no = best.row_no AS kept"
     )
-    return judged.union(alone.select(rest, "doc_id").selectExpr("row.*", "doc_id", "1L", "true"))
+    return judged.union(alone.selectExpr("row.*", "row.doc_id", "1L", "true"))
 
 
 def drop_copies(docs: DataFrame, normalize: Normalizer = without_white_space) -> DataFrame:
     """The rows that stay, with all their columns."""
-    alone, suspects = _refine(docs, normalize)
-    best = suspects.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
-    return alone.select("row.*").union(best.select("row.*"))
+    rows = _marked(docs, _survivors(docs, normalize))
+    best = _hashed(rows, normalize).groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
+    return rows.filter("survives IS NULL").select("row.*").union(best.select("row.*"))
 
 
-def _refine(docs: DataFrame, normalize: Normalizer) -> tuple[DataFrame, DataFrame]:
-    """The rows whose length and prefix no other has, and the others with their full digest and their rank."""
+def _content(text: str, normalize: Normalizer) -> Column:
+    return normalize(F.coalesce(text, F.lit(""))).cast("binary")
 
-    def content(text: str) -> Column:
-        return normalize(F.coalesce(text, F.lit(""))).cast("binary")
 
-    outlines = docs.select("doc_id", content("text").alias("content")).selectExpr(
-        "doc_id", "length(content) AS length", f"xxhash64(substring(content, 1, {_PREFIX_BYTES})) AS prefix"
+def _survivors(docs: DataFrame, normalize: Normalizer) -> DataFrame:
+    """The ids of the rows whose length another row has too, and then also its prefix."""
+    outlines = docs.select(null_safe_id(), _content("text", normalize).alias("content")).selectExpr(
+        "id", "length(content) AS length", f"xxhash64(substring(content, 1, {_PREFIX_BYTES})) AS prefix"
     )
     with temporary_tables(docs.sparkSession, "outlines") as store:
         same_length = store(_in_company(store(outlines), ["length"]))
         same_prefix = _in_company(same_length, ["length", "prefix"])
-        survivors = materialize(same_prefix.select("doc_id", F.lit(True).alias("survives")).distinct(), "survivors")
-    rows = join_measured(boxed(docs, "doc_id"), survivors, ["doc_id"], "left")
-    is_suspect = F.col("survives").isNotNull() | F.col("doc_id").isNull()
-    rank = F.expr("struct(-coalesce(length(row.text), 0) AS shortness, doc_id IS NULL AS nameless, doc_id)")
-    digest = F.unhex(F.sha2(content("row.text"), 256))
-    return rows.filter(~is_suspect), rows.filter(is_suspect).select("row", digest.alias("digest"), rank.alias("rank"))
+        return materialize(same_prefix.select("id", F.lit(True).alias("survives")).distinct(), "survivors")
+
+
+def _marked(docs: DataFrame, survivors: DataFrame) -> DataFrame:
+    return join_measured(boxed(docs, null_safe_id()), survivors, ["id"], "left")
+
+
+def _hashed(marked: DataFrame, normalize: Normalizer) -> DataFrame:
+    """The surviving rows with the digest of their whole content, and a rank that is least for the one to keep."""
+    rank = F.expr("struct(-coalesce(length(row.text), 0) AS shortness, row.doc_id IS NULL AS nameless, row.doc_id)")
+    digest = F.unhex(F.sha2(_content("row.text", normalize), 256))
+    return marked.filter("survives").select("row", digest.alias("digest"), rank.alias("rank"))
 
 
 def _in_company(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -18,6 +18,14 @@ def boxed(rows: DataFrame, *working: Column | str) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *working)
 
 
+def null_safe_id() -> Column:
+    """The doc_id as a join key `id` in which null equals null.
+
+    Spark adds no filter for such a key, so the matched and the unmatched rows can come from one shuffle.
+    """
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes rows to the shared folder and returns them as written, until the block ends."""

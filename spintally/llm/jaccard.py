@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 
 from spintally.llm.arrays import HashIndex, begins_run, distinct, mix
 from spintally.llm.batches import map_texts, text_portions
-from spintally.llm.frames import boxed, temporary_tables
+from spintally.llm.frames import boxed, null_safe_id, temporary_tables
 from spintally.llm.set_relations import Bundle, pairs_in_lists, prefix_length, witnesses
 from spintally.llm.words import Words, window_hashes
 from spintally.operators.components import lowest_connected, smallest_connected
@@ -96,11 +96,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     All columns stay. Differing texts under one id all stay if one of them does.
     """
-    by_id = jaccard_components(docs, shingle_words, threshold).groupBy("doc_id")
+    by_id = jaccard_components(docs, shingle_words, threshold).groupBy(null_safe_id())
     verdicts = by_id.agg(F.max("n_links").alias("n_links"), F.bool_or(F.expr("doc_id = component_id")).alias("stays"))
     linked = materialize(verdicts.filter("n_links > 0").drop("n_links"), "linked")
-    rows = join_measured(boxed(docs, "doc_id"), linked, ["doc_id"], "left")
-    first = rows.filter("stays").groupBy("doc_id", F.xxhash64("row.text")).agg(F.first("row").alias("row"))
+    rows = join_measured(boxed(docs, null_safe_id()), linked, ["id"], "left")
+    first = rows.filter("stays").groupBy("id", F.xxhash64("row.text")).agg(F.first("row").alias("row"))
     return rows.filter("stays IS NULL").select("row.*").union(first.select("row.*"))
 
 
@@ -124,7 +124,7 @@ def _profiles(texts: DataFrame, similarity: _Similarity, store: Store) -> DataFr
         return _profile(batch, _vote_index(*batch["votes"].flatten().flatten()), similarity)
 
     shingles = map_texts(texts.filter("doc_id IS NOT NULL"), with_shingles, "doc_id long, shingles array<long>")
-    found = join_lookup(shingles.select("doc_id", F.explode("shingles").alias("shingle")), frequent, ["shingle"])
+    found = shingles.select("doc_id", F.explode("shingles").alias("shingle")).join(frequent, "shingle")
     own = found.groupBy("doc_id").agg(F.collect_set(F.struct("shingle", "count")).alias("votes"))
     return store(map_texts(join_lookup(texts, own, ["doc_id"], "left"), with_own_votes, _PROFILES))
 
