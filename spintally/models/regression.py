@@ -64,11 +64,12 @@ def fit_median(examples: DataFrame, features: Sequence[str], resolution: float)
     examples = materialize(examples.select(*features, "label"), "examples")
     terms = ["1", *features]
     moments = ", ".join(f"nvl(sum(weight * {one} * {other}), 0)" for one in terms for other in (*terms, "label"))
+    huber_loss = "nvl(sum(1 / weight + weight * error * error), 0)"
     model, last_loss = LinearModel(0.0, dict.fromkeys(features, 0.0)), np.inf
     for steps in range(1, MAX_STEPS + 1):
         errors = examples.withColumn("error", F.abs(F.col("label") - model.value()))
         weighted = errors.withColumn("weight", 1 / F.greatest("error", F.lit(resolution)))
-        sums, loss = weighted.selectExpr(f"array({moments})", "nvl(sum(1 / weight + weight * error * error), 0)").first()
+        sums, loss = weighted.selectExpr(f"array({moments})", huber_loss).first()
         if loss >= (1 - _LEAST_PROGRESS) * last_loss:
             break
         system = np.reshape(sums, (len(terms), -1))
