@@ -27,7 +27,7 @@ def either_plan(request):
 
 
 def test_one_row_of_equal_texts_stays(spark, either_plan):
-    same_outline = [(6000 + number, "p" * 300 + end) for number, end in enumerate(["ab", "a b", "ba", "a\u00a0", "a\tb"])]
+    same_outline = list(enumerate(("p" * 300 + end for end in ["ab", "a b", "ba", "a\u00a0", "a\tb"]), start=6000))
     rows = edited_copies(1) + same_outline + ODD_DOCUMENTS
     groups = {}
     for row in sorted(rows, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0] or 0)):
@@ -45,7 +45,8 @@ def test_one_row_of_equal_texts_stays(spark, either_plan):
 
 def test_block_skipping_finds_the_pairs_that_checking_all_would():
     rng = random.Random(1)
-    entries = [(rng.randrange(6), size := rng.randrange(1, 12), max(size + rng.randrange(-3, 5), 0)) for _ in range(300)]
+    sizes = rng.choices(range(1, 12), k=300)
+    entries = [(rng.randrange(6), size, max(size + rng.randrange(-3, 5), 0)) for size in sizes]
     entries.sort(key=lambda entry: (entry[0], entry[1], -entry[2]))
     expected = [
         (first, second)
@@ -94,7 +95,7 @@ def test_a_large_group_of_near_copies_is_counted_without_making_its_pairs(spark)
     docs = spark.range(6000).selectExpr("id AS doc_id", f"concat('{passage} ', least(id, 4000)) AS text")
     with rows_moved(spark) as moved:
         found = jaccard_components(docs)
-    assert values(found.groupBy("component_id", "n_links").count(), "component_id", "n_links", "count") == [(0, 5999, 6000)]
+    assert multiset(found, "component_id", "n_links") == {(0, 5999): 6000}
     assert moved[0] < 100 * 6000
 
 

@@ -36,7 +36,8 @@ def test_the_sample_mix_meets_its_targets_within_half_a_document(spark, sample_d
 def test_caps_cascade_and_the_draw_depends_on_the_seed_alone(spark):
     source = "CASE WHEN id < 10 THEN 'a' WHEN id < 1500 THEN 'b' WHEN id < 1600 THEN 'unweighted' END AS source"
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'two words' AS text", source)
-    weights = spark.createDataFrame([("a", 100.0), ("b", 1.0), (None, 0.5), (None, 0.5), ("absent", 9.0)], ["source", "weight"])
+    wanted = [("a", 100.0), ("b", 1.0), (None, 0.5), (None, 0.5), ("absent", 9.0)]
+    weights = spark.createDataFrame(wanted, ["source", "weight"])
     first, shuffled, reseeded = (
         plan_mix(rows, weights, max_epochs=2.5, seed=seed).report()
         for rows, seed in ((docs, 0), (docs.repartition(3), 0), (docs, 1))

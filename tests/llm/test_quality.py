@@ -30,8 +30,8 @@ def test_measures_cover_the_whole_text_and_do_not_depend_on_its_neighbours():
     texts = ["a b a b a.\na b a b a.", None, "fine " * 20_000 + "### " * 20_000, ""]
     measures = measure_texts(pa.array(texts))
     assert tuple(measures) == FEATURES and measures["words"].tolist() == [10, 0, 40_000, 0]
-    first = {name: measures[name][0] for name in ("repeated_words", "commonest_word", "repeated_lines", "finished_lines")}
-    assert first == {"repeated_words": 0.7, "commonest_word": 0.4, "repeated_lines": 0.5, "finished_lines": 1}
+    first = {"repeated_words": 0.7, "commonest_word": 0.4, "repeated_lines": 0.5, "finished_lines": 1}
+    assert {name: measures[name][0] for name in first} == first
     assert measures["words_starting_in_marks"][2] == 0.5
     for place, text in enumerate(texts):
         alone = measure_texts(pa.array([text], pa.string()))

@@ -97,8 +97,8 @@ def test_each_stage_drops_what_brute_force_finds_in_its_input(spark, sample_dir,
     items = queries.read_table(spark, sample_dir, "benchmark").collect()
     assert set(clean) == set(dissimilar) - {row[0] for row in plain.leaks(list(dissimilar.items()), items, 5, 0.8)}
     assert all(clean[row.doc_id] == row.text and row.repetition <= 2 for row in mixed)
-    words_in, words_out = (sum(len(words_of(text)) for text in texts) for texts in (clean.values(), (r.text for r in mixed)))
-    assert words_out == pytest.approx(1.5 * words_in, rel=0.01)
+    words_in = sum(len(words_of(text)) for text in clean.values())
+    assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(1.5 * words_in, rel=0.01)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
