@@ -22,7 +22,7 @@ ODD_DOCUMENTS: list[Document] = [
     (9003, " \t\n\x0b\x0c\r"),
     (9004, "one"),
     (9005, "ONE"),
-    (9006, "Ünï ünï 数字 🙂 no break \x00 nul"),
+    (9006, "Ünï ünï 数字 🙂 no\u00a0break \x00 nul"),
     (9007, "x" * 100_000),
     (9008, "again " * 30_000),
     (9009, "again " * 70),

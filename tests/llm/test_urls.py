@@ -67,7 +67,8 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
 
 
 def test_a_host_shares_the_standing_of_its_siblings(spark):
-    pages = pages_table(spark, [(1, "http://a.spam.test/", ""), (2, "http://b.spam.test/", ""), (3, "http://c.test/", "")])
+    hosts = {1: "a.spam.test", 2: "b.spam.test", 3: "c.test"}
+    pages = pages_table(spark, [(page_id, f"http://{host}/", "") for page_id, host in hosts.items()])
     judged = judge_urls(pages, rule_table(spark, [("block", "a.spam.test/")]), Propagation(steps=2))
     assert values(judged, "page_id", "verdict") == [(1, "block"), (2, "block"), (3, "allow")]
 
