@@ -1,7 +1,7 @@
 """Each operator with its production settings, on a folder that holds the tables as `<name>.parquet`.
 
 The tables are `documents` (doc_id, text, source), `labels` (doc_id, quality, toxic), `benchmark` (item_id,
-text) and `pages` (page_id, url, html).
+text), `pages` (page_id, url, html) and `conversations` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.llm.chat import format_conversations
 from spintally.llm.decontamination import contamination_report, find_leaks
 from spintally.llm.exact import find_copies, without_white_space
 from spintally.llm.examples import in_fold
@@ -56,6 +57,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(score_quality(docs, model), held_out)
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text, with the spans of what the assistant says as its loss mask."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being toxic, by a model that has not seen a fifth of the labels."""
     docs = read_table(spark, folder, "documents")

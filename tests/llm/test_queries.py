@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spintally.llm import plain_sql, queries
+from spintally.llm.__main__ import main
 from tests.llm import plain
 from tests.llm.plain import ODD_DOCUMENTS, documents, multiset, words_of
 from tests.support import assert_same_rows
@@ -73,6 +74,12 @@ def test_held_out_labels_do_not_move_a_score(spark, sample_dir, tmp_path, query,
     assert_same_rows(query(spark, str(tmp_path)), query(spark, str(small_dir)))
 
 
+def test_the_command_line_saves_a_result(spark, sample_dir, home):
+    main(["chat_texts", "--tables", sample_dir, "--output", home], spark)
+    conversations = queries.read_table(spark, sample_dir, "conversations").select("conv_id").distinct()
+    assert_same_rows(spark.read.parquet(home).select("conv_id"), conversations)
+
+
 def test_each_stage_drops_what_brute_force_finds_in_its_input(spark, sample_dir, monkeypatch):
     inputs = []
 
