@@ -5,7 +5,7 @@ strength of the listener's share of attention for the station times the track's
 airplay, and the affinity is that of the strongest such path. Both shares are learned from recent plays
 and reactions. Popularity in the group is one more, faint path, which leads to every track.
 
-Along one path the order of tracks is the same for all listeners. Every path is first followed for `n` places,
+Along one path the order of tracks is the same for all listeners. Every path is first followed for `2n` places,
 and further only while its next track could still enter the listener's best `n` (the threshold algorithm of
 Fagin, Lotem and Naor, PODS 2001). The result is the exact top `n` of all tracks in the group.
 """
@@ -36,7 +36,7 @@ _UNITS = 1_000_000
 
 # The group's chart is one more rotation beside those of its stations.
 _ROTATION = (*STATION_KEY, "is_chart")
-_DEEPENING = 4
+_DEEPENING = 8
 
 
 def recommend_tracks(counts: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
@@ -63,12 +63,11 @@ def best_unheard(interest: DataFrame, n: int) -> DataFrame:
     """Each listener's `n` unheard tracks of highest affinity, given the rows of `learn_interest`."""
     spark = interest.sparkSession
     heard = interest.select(*LISTENER_KEY, "track_id")
-    by_station, by_popularity = in_parallel(spark, lambda: _station_rotations(interest), lambda: _charts(heard))
-    rotations = by_station.unionByName(by_popularity)
-    charts = heard.select(*LISTENER_KEY).distinct().selectExpr("*", "0L AS station_id", "1D AS attention", "true")
-    stations = _shares(interest, LISTENER_KEY, "station_id", "attention").withColumn("is_chart", F.lit(False))
     best_so_far, open_paths = Iterations(spark, "recommendations"), Iterations(spark, "paths")
-    paths, best, followed, depth = open_paths.store(stations.union(charts)), None, 0, n
+    by_station, by_popularity, paths = in_parallel(
+        spark, lambda: _station_rotations(interest), lambda: _charts(heard), lambda: open_paths.store(_paths(interest))
+    )
+    rotations, best, followed, depth = by_station.unionByName(by_popularity), None, 0, 2 * n
     while best is None or not paths.isEmpty():
         found = _unheard_places(paths, rotations, heard, followed, depth)
         candidates = found if best is None else found.unionByName(best.drop("track_rank"))
@@ -80,6 +79,12 @@ def best_unheard(interest: DataFrame, n: int) -> DataFrame:
     return best.select(*LISTENER_KEY, "track_rank", "track_id", "affinity")
 
 
+def _paths(interest: DataFrame) -> DataFrame:
+    """Each listener's attention for each of their stations, and all of it for the chart."""
+    stations = _shares(interest, LISTENER_KEY, "station_id", "attention").withColumn("is_chart", F.lit(False))
+    return stations.union(interest.select(*LISTENER_KEY).distinct().selectExpr("*", "0L", "1D", "true"))
+
+
 def _station_rotations(interest: DataFrame) -> DataFrame:
     airplay = _shares(interest, STATION_KEY, "track_id", "share")
     rotations = ranked(airplay, STATION_KEY, [F.desc("share"), F.asc("track_id")], "place")
