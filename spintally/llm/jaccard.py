@@ -175,9 +175,9 @@ def _bundled_sets(profiles: DataFrame) -> DataFrame:
         F.min("family").alias("family"),
         F.greatest(F.min("size"), F.lit(_BUNDLE_SHINGLES // _BUNDLE_SETS)).alias("load"),
     )
-    families = sets.groupBy("family").agg(
-        F.count("*").alias("members"), F.ceil(F.sum("load") / _BUNDLE_SHINGLES).alias("parts")
-    )
+    # A large family is cut finer than memory demands, to share it out, but into fewer pairs of parts than sets.
+    parts = F.greatest(F.ceil(F.sum("load") / _BUNDLE_SHINGLES), F.floor(F.sqrt(F.count("*")) / 2))
+    families = sets.groupBy("family").agg(F.count("*").alias("members"), parts.alias("parts"))
     return join_lookup(sets, families.filter("members > 1"), ["family"], "left").selectExpr(
         "digest",
         "doc_id",
