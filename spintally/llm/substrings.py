@@ -11,6 +11,7 @@ anchor's earliest document is settled at once. Windows are compared by two indep
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import count
 
@@ -47,22 +48,32 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     if window < 1 or doublings < 0:
         raise ValueError("window must be positive, and doublings not negative")
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
-    candidates, length, repeats = texts.filter("doc_id IS NOT NULL"), -(-window >> doublings), []
-    for level in count(1):
-        verdicts = _judge(map_texts(candidates, partial(_runs, window=window, length=length, seed=level), _RUNS))
-        repeats.append(verdicts.filter("repeated"))
-        undecided = verdicts.filter("NOT repeated").drop("repeated")
-        if undecided.isEmpty():
-            break
-        candidates = join_measured(texts, undecided, _TEXT_KEY, entries=F.size("starts"))
-        # At the full length only colliding anchors stay undecided, and the next level's seed parts them.
-        length = min(2 * length, window)
-    ranges = [F.flatten(F.collect_list(side)).alias(side) for side in ("starts", "ends")]
-    repeated = materialize(union_all(repeats).groupBy(*_TEXT_KEY).agg(*ranges), "repeats")
+    repeated = _repeated_windows(texts.filter("doc_id IS NOT NULL"), window, math.ceil(window / 2**doublings))
     marked = join_measured(texts, repeated, _TEXT_KEY, "left", entries=F.size("starts"))
     return map_texts(marked, partial(_cut, window=window), _RESULT)
 
 
+def _repeated_windows(candidates: DataFrame, window: int, length: int) -> DataFrame:
+    """For each text that has any, the ranges in which its repeated windows start."""
+    repeats = []
+    with temporary_tables(candidates.sparkSession, "candidates") as store:
+        for level in count(1):
+            verdicts = _judge(map_texts(candidates, partial(_runs, window=window, length=length, seed=level), _RUNS))
+            repeats.append(verdicts.filter("repeated"))
+            undecided = verdicts.filter("NOT repeated").drop("repeated")
+            if undecided.isEmpty():
+                break
+            texts = candidates.drop("starts", "ends")
+            candidates = join_measured(texts, undecided, _TEXT_KEY, entries=F.size("starts"))
+            if level == 1:
+                # Later levels choose among these texts, and need not go back to the whole corpus.
+                candidates = store(candidates)
+            # At the full length only colliding anchors stay undecided, and the next level's seed parts them.
+            length = min(2 * length, window)
+    ranges = [F.flatten(F.collect_list(side)).alias(side) for side in ("starts", "ends")]
+    return materialize(union_all(repeats).groupBy(*_TEXT_KEY).agg(*ranges), "repeats")
+
+
 def _runs(batch: pa.RecordBatch, window: int, length: int, seed: int) -> Columns:
     """The runs of candidate windows with one anchor of `length` words. Without `starts`, all are candidates."""
     words = Words.of(batch["text"])
