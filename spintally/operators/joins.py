@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ _MOST_SALTED_KEYS = 1000
 
 # The session setting that bounds a measured broadcast, in rows of a few numbers each, and its default.
 MAX_BROADCAST_ROWS = "spark.spintally.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 2_000_000
+_DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,17 +60,22 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def join_measured(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", entries: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    entries: Column | None = None,
+    otherwise: Callable[..., DataFrame] = join_lookup,
 ) -> DataFrame:
     """Join many or wide rows to a stored, narrow lookup, which is broadcast if it is counted to be small enough.
 
     Adaptive execution would find that out only after shuffling the rows. `entries` says for how many rows
-    a row with an array counts. Beyond the limit, this is `join_lookup`.
+    a row with an array counts. Beyond the limit, the join is left to `otherwise`.
     """
     size = lookup.count() if entries is None else lookup.agg(F.sum(entries)).first()[0] or 0
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return join_lookup(rows, lookup, key, how)
+    return otherwise(rows, lookup, key, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

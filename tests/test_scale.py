@@ -10,7 +10,7 @@ from spintally.functions.columns import is_valid_score
 from spintally.model import CHANGES, COUNTS, EXPORT_LINES, TRACK_STATE, USER_STATE
 from spintally.operators.changes import apply_changes, winning_changes
 from spintally.operators.count_lines import loaded_lines, parse_lines
-from spintally.operators.joins import join_lookup, join_salted
+from spintally.operators.joins import MAX_BROADCAST_ROWS, join_lookup, join_salted
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
 from spintally.operators.rollover import sum_counts, zero_fill_users
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, preview
@@ -22,6 +22,7 @@ from tests.support import assert_same_rows, change_row, count_row, frame, plan_o
 
 # Makes Spark plan small tables the way it plans large ones.
 AS_IF_LARGE = {
+    MAX_BROADCAST_ROWS: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
