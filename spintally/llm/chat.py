@@ -41,8 +41,7 @@ def format_conversations(
         raise ValueError("turns_per_row must be positive")
     parts = _in_parts(turns, turns_per_row).groupBy("conversation.conv_id", "part", "n_parts")
     collected = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    opened = collected.select("*", computed_once(openers=_role_changes(F.col("turns"))))
-    merged = opened.select(*_PART, computed_once(messages=_messages(F.col("turns"), F.col("openers"))))
+    merged = collected.select(*_PART, computed_once(messages=_messages(F.col("turns"))))
     written = F.transform("messages", lambda m: F.concat(m["header"], F.array_join(m["texts"], SEPARATOR), F.lit(END)))
     spans = _loss_spans(F.col("messages"), learned_roles)
     return merged.select(*_PART, F.array_join(written, "").alias("text"), spans.alias("loss_spans"))
@@ -90,23 +89,19 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*\|)", "<$1")
 
 
-def _role_changes(turns: Column) -> Column:
-    """The places, from 0, of the turns that open a message."""
-    places = F.sequence(F.lit(0), F.size(turns) - 1)
-    return F.filter(places, lambda place: ~turns[place]["role"].eqNullSafe(F.get(turns, place - 1)["role"]))
+def _messages(turns: Column) -> Column:
+    """Fold sorted turns into one (role, header, texts) for each run of a role, with header and texts escaped."""
 
-
-def _messages(turns: Column, openers: Column) -> Column:
-    """One (role, header, texts) for each run of turns of one role, with header and texts escaped."""
-
-    def message(first: Column, number: Column) -> Column:
-        role = turns[first]["role"]
+    def with_turn(messages: Column, turn: Column) -> Column:
+        role, texts, last = turn["role"], F.array(_escape(turn["text"])), F.try_element_at(messages, F.lit(-1))
+        longer = last.withField("texts", F.concat(last["texts"], texts))
+        continued = F.concat(F.slice(messages, 1, F.size(messages) - 1), F.array(longer))
         header = F.concat(F.lit(START), F.replace(_escape(role), F.lit("\n"), F.lit(LINE_BREAK)), F.lit("\n"))
-        run = F.slice(turns, first + 1, F.coalesce(F.get(openers, number + 1), F.size(turns)) - first)
-        texts = F.transform(run, lambda turn: _escape(turn["text"]))
-        return F.struct(role.alias("role"), header.alias("header"), texts.alias("texts"))
+        opened = F.struct(role.alias("role"), header.alias("header"), texts.alias("texts"))
+        return F.when(last["role"] == role, continued).otherwise(F.concat(messages, F.array(opened)))
 
-    return F.transform(openers, message)
+    none_yet = F.array().cast("array<struct<role: string, header: string, texts: array<string>>>")
+    return F.aggregate(turns, none_yet, with_turn)
 
 
 def _loss_spans(messages: Column, learned_roles: Sequence[str]) -> Column:
