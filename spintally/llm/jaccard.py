@@ -37,7 +37,7 @@ from spintally.llm.frames import boxed, null_safe_id, temporary_tables
 from spintally.llm.set_relations import Bundle, pairs_in_lists, prefix_length, witnesses
 from spintally.llm.words import Words, window_hashes
 from spintally.operators.components import lowest_connected, smallest_connected
-from spintally.operators.joins import broadcast_limit, join_lookup, join_measured
+from spintally.operators.joins import broadcast_limit, join_lookup, join_measured, join_salted
 from spintally.operators.tasks import Columns, map_batches
 from spintally.sources.scratch import materialize
 
@@ -85,7 +85,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
         bundles = store(_bundles(texts, store(_sets_to_compare(sets, pairs)), similarity))
         links = store(_compare(bundles, pairs, similarity.threshold))
         keyed = profiles.select("doc_id", "size", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
-        result = join_measured(keyed, store(_classes(sets, links)), ["digest"], "left").selectExpr(
+        classed = join_measured(keyed, store(_classes(sets, links)), ["digest"], "left", otherwise=join_salted)
+        result = classed.selectExpr(
             "doc_id", "size AS n_shingles", "nvl(component_id, doc_id) AS component_id", "nvl(n_links, 0) AS n_links"
         )
         return materialize(result, "components")
