@@ -118,16 +118,30 @@ def _profiles(texts: DataFrame, similarity: _Similarity, store: Store) -> DataFr
         votes.destroy()
         return profiles
 
-    def with_shingles(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "shingles": list(similarity.sets(batch["text"]))}
-
     def with_own_votes(batch: pa.RecordBatch) -> Columns:
         return _profile(batch, _vote_index(*batch["votes"].flatten().flatten()), similarity)
 
-    shingles = map_texts(texts.filter("doc_id IS NOT NULL"), with_shingles, "doc_id long, shingles array<long>")
-    found = shingles.select("doc_id", F.explode("shingles").alias("shingle")).join(frequent, "shingle")
-    own = found.groupBy("doc_id").agg(F.collect_set(F.struct("shingle", "count")).alias("votes"))
-    return store(map_texts(join_lookup(texts, own, ["doc_id"], "left"), with_own_votes, _PROFILES))
+    own = store(_votes_by_document(texts, frequent, similarity))
+    return store(map_texts(texts.join(own, "doc_id", "left"), with_own_votes, _PROFILES))
+
+
+def _votes_by_document(texts: DataFrame, frequent: DataFrame, similarity: _Similarity) -> DataFrame:
+    """Each id's frequent shingles and their votes. A Bloom filter of fixed size keeps most others off the shuffle."""
+    sieve = np.zeros(max(broadcast_limit(texts.sparkSession), 1), np.int64)
+    by_word = frequent.groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(len(sieve))))
+    places, bits = by_word.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")).toArrow().columns
+    sieve[places.to_numpy()] = bits.to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def suspects(batch: pa.RecordBatch) -> Columns:
+        sets, words = list(similarity.sets(batch["text"])), shared.value
+        shingles, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+        passes = (words[(shingles >> 6) % len(words)] >> (shingles & 63) & 1).astype(bool)
+        return {"doc_id": batch["doc_id"].take(rows[passes]), "shingle": shingles[passes]}
+
+    passed = map_texts(texts.filter("doc_id IS NOT NULL"), suspects, "doc_id long, shingle long")
+    votes = F.collect_set(F.struct("shingle", "count")).alias("votes")
+    return passed.join(frequent, "shingle").groupBy("doc_id").agg(votes)
 
 
 def _ballots(batch: pa.RecordBatch, similarity: _Similarity) -> Columns:
