@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.llm.chat import format_conversations
-from spintally.llm.decontamination import contamination_report, find_leaks
+from spintally.llm.decontamination import find_leaks
 from spintally.llm.exact import find_copies, without_white_space
 from spintally.llm.examples import in_fold
 from spintally.llm.jaccard import jaccard_components
@@ -75,9 +75,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every document contains an item of the benchmark, and how much of it."""
-    docs = read_table(spark, folder, "documents")
-    return contamination_report(docs, find_leaks(docs, read_table(spark, folder, "benchmark")))
+    """Every document and benchmark item of which it holds 80% of the 5-word shingles, with that share."""
+    leaks = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return leaks.select("document.doc_id", "item_id", "containment")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
