@@ -5,7 +5,7 @@ strength of the listener's share of attention for the station times the track's
 airplay, and the affinity is that of the strongest such path. Both shares are learned from recent plays
 and reactions. Popularity in the group is one more, faint path, which leads to every track.
 
-Along one path the order of tracks is the same for all listeners. Every path is first followed for `2n` places,
+Along one path the order of tracks is the same for all listeners. Every path is first followed for `n` places,
 and further only while its next track could still enter the listener's best `n` (the threshold algorithm of
 Fagin, Lotem and Naor, PODS 2001). The result is the exact top `n` of all tracks in the group.
 """
@@ -36,7 +36,7 @@ _UNITS = 1_000_000
 
 # The group's chart is one more rotation beside those of its stations.
 _ROTATION = (*STATION_KEY, "is_chart")
-_DEEPENING = 8
+_DEEPENING = 16
 
 
 def recommend_tracks(counts: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
@@ -67,7 +67,7 @@ def best_unheard(interest: DataFrame, n: int) -> DataFrame:
     by_station, by_popularity, paths = in_parallel(
         spark, lambda: _station_rotations(interest), lambda: _charts(heard), lambda: open_paths.store(_paths(interest))
     )
-    rotations, best, followed, depth = by_station.unionByName(by_popularity), None, 0, 2 * n
+    rotations, best, followed, depth = by_station.unionByName(by_popularity), None, 0, n
     while best is None or not paths.isEmpty():
         found = _unheard_places(paths, rotations, heard, followed, depth)
         candidates = found if best is None else found.unionByName(best.drop("track_rank"))
