@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -14,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -156,9 +157,15 @@ def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = map(store.lastStageAttempt, numbers)
-    total.append(sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages))
+    jobs, rows = tracker.getJobIdsForGroup(group), []
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets stages: first the skipped ones, which moved nothing, and then the oldest.
+        with suppress(Py4JJavaError):
+            stage = store.lastStageAttempt(number)
+            if stage.numCompleteTasks():
+                rows.append(stage.shuffleWriteRecords() + stage.outputRecords())
+    assert len(rows) >= len(jobs), "the session has forgotten a stage that ran"
+    total.append(sum(rows))
 
 
 def data_files(folder: str | Path) -> set[Path]:
