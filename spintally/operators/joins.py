@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spintally.session import shuffle_partitions
 
-_KEY_HASH, _SALT = "_key_hash", "_salt"
+_KEY_HASH, _SALT, _WORD, _BITS = "_key_hash", "_salt", "_word", "_bits"
 
 # At most this many keys are salted; every other key then holds less than a thousandth of the rows.
 _MOST_SALTED_KEYS = 1000
@@ -19,6 +19,9 @@ _MOST_SALTED_KEYS = 1000
 MAX_BROADCAST_ROWS = "spark.spintally.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# With this many keys in each 64-bit word, a Bloom filter still turns away over half of all other keys.
+_MOST_KEYS_PER_WORD = 32
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup with one row per key, where one key may hold a large share of the rows.
@@ -55,6 +58,34 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return join_lookup(spread, repeated, [*key, _SALT], how).drop(_SALT)
 
 
+def join_sieved(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `join_lookup`, for wide rows of which most have no partner in a stored lookup.
+
+    A Bloom filter of the lookup's keys, with no more words than may be broadcast, keeps most of those rows
+    off the shuffle. A left or anti join reads the rows a second time to add them. A lookup that would fill
+    the filter is joined without it.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a sieved join cannot be of the kind {how!r}")
+    words, key_hash = broadcast_limit(rows.sparkSession), F.xxhash64(*key)
+    if not 0 < lookup.count() <= words * _MOST_KEYS_PER_WORD:
+        return join_lookup(rows, lookup, key, how)
+    word, bits = F.pmod(F.shiftright(key_hash, 12), F.lit(words)), _bit(key_hash, 0).bitwiseOR(_bit(key_hash, 6))
+    sieve = lookup.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
+    probed = rows.withColumn(_WORD, word).join(F.broadcast(sieve), _WORD, "left")
+    passes = F.col(_BITS).bitwiseAND(bits).eqNullSafe(bits)
+    joined = join_lookup(probed.filter(passes).drop(_WORD, _BITS), lookup, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.filter(~passes).drop(_WORD, _BITS), allowMissingColumns=True)
+
+
+def _bit(hashes: Column, skipped: int) -> Column:
+    """A word with the one bit set that six bits of a hash choose."""
+    place = F.shiftright(hashes, skipped).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
 

@@ -10,7 +10,7 @@ from spintally.functions.columns import is_valid_score
 from spintally.model import CHANGES, COUNTS, EXPORT_LINES, TRACK_STATE, USER_STATE
 from spintally.operators.changes import apply_changes, winning_changes
 from spintally.operators.count_lines import loaded_lines, parse_lines
-from spintally.operators.joins import MAX_BROADCAST_ROWS, join_lookup, join_salted
+from spintally.operators.joins import MAX_BROADCAST_ROWS, join_lookup, join_salted, join_sieved
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
 from spintally.operators.rollover import sum_counts, zero_fill_users
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, preview
@@ -18,7 +18,7 @@ from spintally.queries.base import SETTINGS, Workspace, read
 from spintally.session import configured
 from spintally.sources import stored
 from spintally.sources.tables import folder_tables
-from tests.support import assert_same_rows, change_row, count_row, frame, plan_of, values
+from tests.support import assert_same_rows, change_row, count_row, frame, plan_of, rows_moved, values
 
 # Makes Spark plan small tables the way it plans large ones.
 AS_IF_LARGE = {
@@ -62,6 +62,18 @@ def test_a_salted_join_spreads_exact_copies_and_changes_no_row(spark, how, hot_k
     assert values(joined.groupBy(F.spark_partition_id()).count(), "count")[-1] < (6000,)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sieved_join_shuffles_few_rows_without_a_partner_and_changes_no_row(spark, how):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("IF(id % 7 = 0, NULL, id) AS key", "-id AS `odd.name`")
+    lookup = spark.range(0, 100_000, 50, 2).selectExpr("id AS key", "id + 1 AS value")
+    with configured(spark, {MAX_BROADCAST_ROWS: "500", "spark.sql.shuffle.partitions": "4"}):
+        joined = join_sieved(rows, lookup, ["key"], how)
+        with rows_moved(spark) as moved:
+            joined.write.format("noop").mode("append").save()
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+    assert moved[0] < 8000
+
+
 def test_a_stored_flood_of_copies_is_read_and_corrected_by_many_tasks(spark, home, monkeypatch):
     monkeypatch.setattr(stored, "ROWS_PER_FILE", 1000)
     counts = stored.counts_table(spark, home)
