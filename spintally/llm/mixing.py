@@ -110,10 +110,11 @@ def _water_level(sources: DataFrame, budget: float, max_epochs: float) -> float:
 
 
 def _end_of_draw(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source, the lot that straddles the rest of its target, and whether to take it comes nearer."""
+    """For each source with a rest of its target, the lot that straddles it, and whether to take that comes nearer."""
     sliced = sizes.withColumn("slice", F.shiftright("lot", 64 - _SLICE_BITS))
     slices = sliced.groupBy("origin", "slice").agg(F.sum("size").alias("size"))
-    last_slices = _straddling(slices.join(targets.select("origin", "rest"), "origin"), "slice").drop("size")
+    unmet = targets.filter("rest > 0").select("origin", "rest")
+    last_slices = _straddling(slices.join(unmet, "origin"), "slice").drop("size")
     inside = join_measured(sliced, materialize(last_slices, "slices"), ["origin", "slice"])
     lots = inside.groupBy("origin", "lot", "rest").agg(F.sum("size").alias("size"))
     return _straddling(lots, "lot").selectExpr("origin", "lot AS last_lot", "2 * rest >= size AS takes_last")

@@ -58,6 +58,14 @@ def test_odd_rows_are_sized_and_repeated_when_the_budget_exceeds_all_caps(spark)
     assert multiset(mix.repeat(docs), "*") == multiset(twice, "*")
 
 
+def test_texts_without_words_keep_to_the_cap_and_to_a_weight_of_nothing(spark):
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "IF(id < 2, 'two words', '') AS text", "IF(id % 2 = 0, 'capped', 'unweighted') AS source"
+    )
+    mix = plan_mix(docs, spark.createDataFrame([("capped", 1.0)], ["source", "weight"]), budget=9, max_epochs=2)
+    assert multiset(mix.report(), "source", "repetitions") == {("capped", 2): 200, ("unweighted", 0): 200}
+
+
 def test_weights_cycle_over_the_sources_by_code_point_with_null_last(spark):
     docs = spark.createDataFrame([(source,) for source in ("a", None, "🙂", "B", "\uffee", "", "a")], "source string")
     weights = dict(values(cycled_weights(docs, (3, 1, 2)), "source", "weight"))
