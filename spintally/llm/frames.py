@@ -1,14 +1,15 @@
-"""The working columns and the intermediate tables of an operator."""
+"""The working columns, the lookups and the intermediate tables of an operator."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.operators.joins import join_measured, join_sieved
 from spintally.sources.folders import Folder
 from spintally.sources.scratch import scratch_folder, write_and_read
 
@@ -26,6 +27,13 @@ def null_safe_id() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")
 
 
+def join_texts(
+    texts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", entries: Column | None = None
+) -> DataFrame:
+    """Join texts to a stored lookup. If it is too large to broadcast, only texts that may be in it are shuffled."""
+    return join_measured(texts, lookup, key, how, entries, otherwise=join_sieved)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes rows to the shared folder and returns them as written, until the block ends."""

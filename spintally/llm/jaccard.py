@@ -33,7 +33,7 @@ from xxhash import xxh3_128_digest
 
 from spintally.llm.arrays import HashIndex, begins_run, distinct, mix
 from spintally.llm.batches import map_texts, text_portions
-from spintally.llm.frames import boxed, null_safe_id, temporary_tables
+from spintally.llm.frames import boxed, join_texts, null_safe_id, temporary_tables
 from spintally.llm.set_relations import Bundle, pairs_in_lists, prefix_length, witnesses
 from spintally.llm.words import Words, window_hashes
 from spintally.operators.components import lowest_connected, smallest_connected
@@ -100,7 +100,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     by_id = jaccard_components(docs, shingle_words, threshold).groupBy(null_safe_id())
     verdicts = by_id.agg(F.max("n_links").alias("n_links"), F.bool_or(F.expr("doc_id = component_id")).alias("stays"))
     linked = materialize(verdicts.filter("n_links > 0").drop("n_links"), "linked")
-    rows = join_measured(boxed(docs, null_safe_id()), linked, ["id"], "left")
+    rows = join_texts(boxed(docs, null_safe_id()), linked, ["id"], "left")
     first = rows.filter("stays").groupBy("id", F.xxhash64("row.text")).agg(F.first("row").alias("row"))
     return rows.filter("stays IS NULL").select("row.*").union(first.select("row.*"))
 
@@ -108,40 +108,57 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 def _profiles(texts: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
     """For each row, the digest, size, family and prefix of its set.
 
-    The frequent shingles are broadcast if they are few enough. Otherwise each document gets its own by a join.
+    The frequent shingles are broadcast if they are few enough. Otherwise a Bloom filter of them is, and the
+    shingles that it turns away come first in the order. Most sets have enough of those to fill their prefix;
+    only the others get their shingles' votes, by a join.
     """
+    spark = texts.sparkSession
     ballots = map_texts(texts, partial(_ballots, similarity=similarity), "shingle long")
     frequent = store(ballots.groupBy("shingle").count().filter(F.col("count") >= _FREQUENT_VOTES))
-    if frequent.count() <= broadcast_limit(texts.sparkSession):
-        votes = texts.sparkSession.sparkContext.broadcast(_vote_index(*frequent.toArrow().columns))
-        profiles = store(map_texts(texts, lambda batch: _profile(batch, votes.value, similarity), _PROFILES))
+    if frequent.count() <= broadcast_limit(spark):
+        votes = spark.sparkContext.broadcast(_vote_index(*frequent.toArrow().columns))
+        profiles = store(map_texts(texts, lambda batch: _profile(batch, similarity, votes.value), _PROFILES))
         votes.destroy()
         return profiles
 
+    sieve = spark.sparkContext.broadcast(_Sieve(frequent, words=max(broadcast_limit(spark), 1)))
+
     def with_own_votes(batch: pa.RecordBatch) -> Columns:
-        return _profile(batch, _vote_index(*batch["votes"].flatten().flatten()), similarity)
+        return _profile(batch, similarity, _vote_index(*batch["votes"].flatten().flatten()), sieve.value)
+
+    named = texts.filter("doc_id IS NOT NULL")
+    asked = map_texts(named, lambda batch: _unplaced(batch, similarity, sieve.value), "doc_id long, shingle long")
+    answers = F.collect_set(F.struct("shingle", "count")).alias("votes")
+    own = store(asked.join(frequent, "shingle").groupBy("doc_id").agg(answers))
+    voted = join_texts(texts, own, ["doc_id"], "left", entries=F.size("votes"))
+    profiles = store(map_texts(voted, with_own_votes, _PROFILES))
+    sieve.destroy()
+    return profiles
+
 
-    own = store(_votes_by_document(texts, frequent, similarity))
-    return store(map_texts(texts.join(own, "doc_id", "left"), with_own_votes, _PROFILES))
+class _Sieve:
+    """A Bloom filter of a fixed number of 64-bit words, which all the given shingles pass, and few others."""
 
+    def __init__(self, shingles: DataFrame, words: int) -> None:
+        by_word = shingles.groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(words)))
+        places, bits = by_word.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")).toArrow().columns
+        self._words = np.zeros(words, np.int64)
+        self._words[places.to_numpy()] = bits.to_numpy()
 
-def _votes_by_document(texts: DataFrame, frequent: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Each id's frequent shingles and their votes. A Bloom filter of fixed size keeps most others off the shuffle."""
-    sieve = np.zeros(max(broadcast_limit(texts.sparkSession), 1), np.int64)
-    by_word = frequent.groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(len(sieve))))
-    places, bits = by_word.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")).toArrow().columns
-    sieve[places.to_numpy()] = bits.to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    def passes(self, shingles: np.ndarray) -> np.ndarray:
+        return (self._words[(shingles >> 6) % len(self._words)] >> (shingles & 63) & 1).astype(bool)
 
-    def suspects(batch: pa.RecordBatch) -> Columns:
-        sets, words = list(similarity.sets(batch["text"])), shared.value
-        shingles, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(members) for members in sets])
-        passes = (words[(shingles >> 6) % len(words)] >> (shingles & 63) & 1).astype(bool)
-        return {"doc_id": batch["doc_id"].take(rows[passes]), "shingle": shingles[passes]}
 
-    passed = map_texts(texts.filter("doc_id IS NOT NULL"), suspects, "doc_id long, shingle long")
-    votes = F.collect_set(F.struct("shingle", "count")).alias("votes")
-    return passed.join(frequent, "shingle").groupBy("doc_id").agg(votes)
+def _unplaced(batch: pa.RecordBatch, similarity: _Similarity, sieve: _Sieve) -> Columns:
+    """The shingles that pass the sieve, of the sets in which they reach into the prefix or up to the median."""
+    sets = list(similarity.sets(batch["text"]))
+    sizes = np.array([len(members) for members in sets])
+    shingles, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    passes = sieve.passes(shingles)
+    surely_rare = np.bincount(rows[~passes], minlength=len(sets))
+    needs_votes = surely_rare < np.maximum(prefix_length(sizes, similarity.threshold), sizes // 2 + 1)
+    asked = passes & needs_votes[rows]
+    return {"doc_id": batch["doc_id"].take(rows[asked]), "shingle": shingles[asked]}
 
 
 def _ballots(batch: pa.RecordBatch, similarity: _Similarity) -> Columns:
@@ -156,11 +173,14 @@ def _vote_index(shingles: pa.Array, counts: pa.Array) -> HashIndex:
     return HashIndex(hashes, counts.to_numpy()[firsts])
 
 
-def _profile(batch: pa.RecordBatch, frequent: HashIndex, similarity: _Similarity) -> Columns:
+def _profile(
+    batch: pa.RecordBatch, similarity: _Similarity, frequent: HashIndex, sieve: _Sieve | None = None
+) -> Columns:
+    """A shingle that passes the sieve without being frequent counts as having one vote."""
     sets = list(similarity.sets(batch["text"]))
-    sizes = np.array([len(members) for members in sets])
-    all_votes = np.zeros(sizes.sum(), np.int64)
-    places, counts = frequent.find(np.concatenate(sets))
+    sizes, shingles = np.array([len(members) for members in sets]), np.concatenate(sets)
+    all_votes = sieve.passes(shingles).astype(np.int64) if sieve else np.zeros(len(shingles), np.int64)
+    places, counts = frequent.find(shingles)
     all_votes[places] = counts
     prefixes, families = [], []
     for members, votes in zip(sets, np.split(all_votes, np.cumsum(sizes))):
@@ -267,7 +287,7 @@ def _bundles(texts: DataFrame, sets: DataFrame, similarity: _Similarity) -> Data
             packed = Bundle.of(digests, copies, [np.frombuffer(content, np.int64) for content in contents])
             yield {"bundle": [bundle], "members": [len(digests)], "content": [packed.to_bytes()]}
 
-    chosen = join_measured(texts, sets, ["doc_id"])
+    chosen = join_texts(texts, sets, ["doc_id"])
     fetched = map_batches(chosen, fetch, "bundle long, digest binary, copies long, set binary")
     gathered = fetched.repartition("bundle").sortWithinPartitions("bundle", "digest")
     return map_batches(gathered, pack, "bundle long, members int, content binary")

@@ -33,8 +33,8 @@ def witnesses(size: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
     return np.minimum(least_overlap(size, threshold), 3 + size // 100)
 
 
-def prefix_length(size: int, threshold: Fraction) -> int:
-    return size - least_overlap(size, threshold) + int(witnesses(size, threshold))
+def prefix_length(size: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
+    return size - least_overlap(size, threshold) + witnesses(size, threshold)
 
 
 def pairs_in_lists(tokens: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

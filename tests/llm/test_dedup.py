@@ -14,19 +14,23 @@ from spintally.llm.exact import drop_copies, find_copies
 from spintally.llm.jaccard import drop_near_duplicates, jaccard_components
 from spintally.llm.set_relations import Bundle, pairs_in_lists
 from spintally.llm.substrings import remove_repeated_passages
+from spintally.operators.joins import MAX_BROADCAST_ROWS
+from spintally.session import configured
 from tests.llm import plain
 from tests.llm.plain import ODD_DOCUMENTS, documents, edited_copies, multiset, words_of
 from tests.support import rows_moved, values
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_plan(request):
-    if request.param == "shuffled":
+@pytest.fixture(params=["broadcast", "sieved", "shuffled"])
+def any_plan(request, spark):
+    """Lookups are broadcast, or only Bloom filters of them are, or nothing is."""
+    if request.param != "broadcast":
         request.getfixturevalue("as_if_large")
-    return request.param
+    with configured(spark, {MAX_BROADCAST_ROWS: "25"} if request.param == "sieved" else {}):
+        yield
 
 
-def test_one_row_of_equal_texts_stays(spark, either_plan):
+def test_one_row_of_equal_texts_stays(spark, any_plan):
     same_outline = list(enumerate(("p" * 300 + end for end in ["ab", "a b", "ba", "a\u00a0", "a\tb"]), start=6000))
     rows = edited_copies(1) + same_outline + ODD_DOCUMENTS
     groups = {}
@@ -70,11 +74,18 @@ def test_links_derived_from_pivots_equal_those_counted_directly():
 
 
 @pytest.mark.parametrize(
-    ("either_plan", "width", "threshold", "vocabulary"),
-    [("broadcast", 4, 0.85, 300), ("shuffled", 5, 0.8, 300), ("broadcast", 2, 0.5, 6), ("broadcast", 1, 1.0, 4)],
-    indirect=["either_plan"],
+    ("any_plan", "width", "threshold", "vocabulary"),
+    [
+        ("broadcast", 4, 0.85, 300),
+        ("sieved", 4, 0.85, 300),
+        ("sieved", 3, 0.4, 300),
+        ("shuffled", 5, 0.8, 300),
+        ("broadcast", 2, 0.5, 6),
+        ("broadcast", 1, 1.0, 4),
+    ],
+    indirect=["any_plan"],
 )
-def test_components_and_links_equal_brute_force(spark, monkeypatch, either_plan, width, threshold, vocabulary):
+def test_components_and_links_equal_brute_force(spark, monkeypatch, any_plan, width, threshold, vocabulary):
     monkeypatch.setattr(jaccard, "_BUNDLE_SETS", 3)
     rows = edited_copies(width, copies=25, vocabulary=vocabulary) + ODD_DOCUMENTS
     rows += rows[:40]
@@ -100,11 +111,11 @@ def test_a_large_group_of_near_copies_is_counted_without_making_its_pairs(spark)
 
 
 @pytest.mark.parametrize(
-    ("either_plan", "window", "vocabulary"),
-    [("broadcast", 50, 300), ("shuffled", 50, 2), ("broadcast", 7, 4), ("broadcast", 1, 3000)],
-    indirect=["either_plan"],
+    ("any_plan", "window", "vocabulary"),
+    [("broadcast", 50, 300), ("sieved", 50, 300), ("shuffled", 50, 2), ("broadcast", 7, 4), ("broadcast", 1, 3000)],
+    indirect=["any_plan"],
 )
-def test_removed_passages_equal_brute_force(spark, either_plan, window, vocabulary):
+def test_removed_passages_equal_brute_force(spark, any_plan, window, vocabulary):
     periodic = [(7000 + length, "tick tock tack " * length) for length in (16, 17, 40, 900)]
     rows = edited_copies(window, vocabulary=vocabulary) + periodic + ODD_DOCUMENTS
     cleaned = remove_repeated_passages(documents(spark, rows), window).collect()
@@ -128,7 +139,7 @@ def test_leaks_equal_brute_force(spark, threshold, index_bytes):
     assert multiset(leaks, "document.doc_id", "item_id", "containment") == plain.leaks(rows, items, 5, threshold)
 
 
-def test_a_short_item_deep_in_a_long_document_costs_just_that_row(spark, either_plan):
+def test_a_short_item_deep_in_a_long_document_costs_just_that_row(spark, any_plan):
     # The question is made up for the test.
     items = spark.createDataFrame([(1, "Which of the seven moons rises first?")], "item_id long, text string")
     leaky = "filler words " * 50_000 + "**which of the SEVEN\nmoons rises first**"
