@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from spintally.llm.arrays import begins_run, expand
 from spintally.llm.batches import map_texts
-from spintally.llm.frames import temporary_tables
+from spintally.llm.frames import join_texts, temporary_tables
 from spintally.llm.words import Words, window_hashes
-from spintally.operators.joins import join_lookup, join_measured, union_all
+from spintally.operators.joins import join_lookup, union_all
 from spintally.operators.tasks import Columns
 from spintally.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
         raise ValueError("window must be positive, and doublings not negative")
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
     repeated = _repeated_windows(texts.filter("doc_id IS NOT NULL"), window, math.ceil(window / 2**doublings))
-    marked = join_measured(texts, repeated, _TEXT_KEY, "left", entries=F.size("starts"))
+    marked = join_texts(texts, repeated, _TEXT_KEY, "left", entries=F.size("starts"))
     return map_texts(marked, partial(_cut, window=window), _RESULT)
 
 
@@ -64,7 +64,7 @@ def _repeated_windows(candidates: DataFrame, window: int, length: int) -> DataFr
             if undecided.isEmpty():
                 break
             texts = candidates.drop("starts", "ends")
-            candidates = join_measured(texts, undecided, _TEXT_KEY, entries=F.size("starts"))
+            candidates = join_texts(texts, undecided, _TEXT_KEY, entries=F.size("starts"))
             if level == 1:
                 # Later levels choose among these texts, and need not go back to the whole corpus.
                 candidates = store(candidates)
