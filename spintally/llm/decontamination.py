@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from spintally.llm.arrays import HashIndex, distinct
 from spintally.llm.batches import map_texts
-from spintally.llm.frames import boxed
+from spintally.llm.frames import boxed, join_texts
 from spintally.llm.words import Words, is_alphanumeric, window_hashes
 from spintally.operators.joins import join_measured, union_all
 from spintally.operators.tasks import Columns
@@ -76,7 +76,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows that contain no item, with all their columns."""
     contaminated = materialize(leaks.select("document").distinct(), "contaminated")
-    return join_measured(boxed(docs, _document()), contaminated, ["document"], "left_anti").select("row.*")
+    return join_texts(boxed(docs, _document()), contaminated, ["document"], "left_anti").select("row.*")
 
 
 def _document() -> Column:

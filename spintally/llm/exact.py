@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spintally.llm.frames import boxed, null_safe_id, temporary_tables
+from spintally.llm.frames import boxed, join_texts, null_safe_id, temporary_tables
 from spintally.llm.words import WHITE_SPACE
 from spintally.operators.joins import join_measured, join_salted
 from spintally.sources.scratch import materialize
@@ -39,7 +39,7 @@ def find_copies(docs: DataFrame, normalize: Normalizer = without_white_space) ->
     """
     docs = docs.drop("keep_id", "group_size", "kept")
     survivors = _survivors(docs, normalize)
-    alone = _marked(docs.drop("text"), survivors).filter("survives IS NULL")
+    alone = join_measured(boxed(docs.drop("text"), null_safe_id()), survivors, ["id"], "left_anti")
     # The row numbers that break ties are written down before they are used, so a repeated task cannot change them.
     place = F.col("rank").withField("row_no", F.monotonically_increasing_id())
     suspects = _hashed(_marked(docs, survivors), normalize)
@@ -74,7 +74,7 @@ def _survivors(docs: DataFrame, normalize: Normalizer) -> DataFrame:
 
 
 def _marked(docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    return join_measured(boxed(docs, null_safe_id()), survivors, ["id"], "left")
+    return join_texts(boxed(docs, null_safe_id()), survivors, ["id"], "left")
 
 
 def _hashed(marked: DataFrame, normalize: Normalizer) -> DataFrame:
