@@ -65,6 +65,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
     if args.command is _query and args.home and not _takes(args.name, "home"):
         parser.error(f"{args.name} keeps no tables in a home")
+    if args.command is _database and args.only_changed and args.zero_fill:
+        parser.error("--only-changed does not go with --zero-fill")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -109,7 +111,7 @@ def _database(spark: SparkSession, args: Namespace, settings: RunSettings) -> li
     database = _connected(spark, args)
     if args.zero_fill:
         return zero_fill_database(database, _names(args), settings)
-    return [roll_over_database(database, _names(args), _snapshots(spark, args), settings)]
+    return [roll_over_database(database, _names(args), _snapshots(spark, args), settings, args.only_changed)]
 
 
 def _catalog(spark: SparkSession, args: Namespace, settings: RunSettings) -> list[RunDay]:
@@ -269,6 +271,7 @@ def _parser() -> ArgumentParser:
     form = database.add_mutually_exclusive_group(required=True)
     form.add_argument("--output", metavar="FOLDER", help="where the snapshots are kept")
     form.add_argument("--zero-fill", action="store_true", help="run the zero-filling form, which keeps none")
+    database.add_argument("--only-changed", action="store_true", help="write back just the rows that differ")
 
     stream = add("stream", _stream, files, output)
     stream.add_argument("job", choices=_STREAM_JOBS)

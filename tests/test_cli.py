@@ -79,6 +79,11 @@ def test_a_database_is_rolled_over_and_then_kept_current_by_the_changes_alone(sp
     assert 0 < sent.count() < published.read(USER_STATE).count()
 
 
+def test_the_zero_filling_form_cannot_write_back_only_changed_rows(spark):
+    with pytest.raises(SystemExit, match="2"):
+        main(["database", "--url", "jdbc:derby:unused", "--zero-fill", "--only-changed"], spark)
+
+
 def test_the_status_of_a_date_without_a_run(spark, home, capsys):
     assert main(["status", "--snapshots", home], spark) == 1
     assert json.loads(capsys.readouterr().out) == {"state": None, "steps": [], "snapshots": {}}
