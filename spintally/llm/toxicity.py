@@ -23,6 +23,7 @@ from spintally.llm.batches import text_function
 from spintally.llm.examples import labelled_texts
 from spintally.llm.frames import temporary_tables
 from spintally.llm.grammar import STEM_LENGTHS, STEM_MARK, Grammar
+from spintally.operators.joins import join_measured
 from spintally.operators.tasks import Columns
 from spintally.sources.scratch import materialize
 
@@ -37,7 +38,6 @@ _NEWTON_STEPS = 50
 # as a log-likelihood ratio, this much evidence comes by chance for about one term in a million.
 _MIN_LIFT, _MIN_EVIDENCE = 12.0, 14.0
 _MIN_TOXIC_TEXTS = 3
-_MAX_CANDIDATES = 20_000
 
 _WORD = r"[\p{L}\p{N}]+(?:'[\p{L}\p{N}]+)?"
 
@@ -54,11 +54,17 @@ class ToxicityModel:
         return {"score": sigmoid(evidence @ self.curve), "clauses": clauses}
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
-    """Learn from at most `max_examples` of the documents that `labels` (doc_id, label) marks as 1 or 0."""
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 20_000
+) -> ToxicityModel:
+    """Learn from at most `max_examples` of the documents that `labels` (doc_id, label) marks as 1 or 0.
+
+    Every word and stem of those texts is weighed. `max_terms` is the size of the lexicon, which every task
+    gets: if more terms than that prove to be insults, it holds those with the most evidence.
+    """
     with temporary_tables(docs.sparkSession, "examples") as store:
         examples = store(labelled_texts(docs, labels, max_examples))
-        grammar = Grammar(_learn_insults(examples, store(_word_uses(examples))))
+        grammar = Grammar(_learn_insults(examples, store(_word_uses(examples)), max_terms))
         read = text_function(docs.sparkSession, lambda texts: {"x": list(_read(grammar, texts)[1])}, "x array<double>")
         seen = examples.select("doc_id", "label", read("text")["x"].alias("x")).toArrow().sort_by("doc_id")
     evidence = np.reshape(seen["x"].to_pylist(), (-1, len(_PRIOR_CURVE)))
@@ -121,7 +127,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     return uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
 
 
-def _learn_insults(examples: DataFrame, word_uses: DataFrame) -> list[str]:
+def _learn_insults(examples: DataFrame, word_uses: DataFrame, max_terms: int) -> list[str]:
     """The words and stems that mark toxic texts.
 
     Plain counts name the candidates. Each use of one then counts once for every pair of neighbours that it
@@ -134,8 +140,8 @@ def _learn_insults(examples: DataFrame, word_uses: DataFrame) -> list[str]:
     terms = word_uses.select("*", _terms())
     totals = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # The first test is laxer, since copies of clean texts still count against a term here.
-    candidates = _telling(totals, odds, _MIN_LIFT / 3).orderBy(F.desc("evidence"), "term").limit(_MAX_CANDIDATES)
-    spellings = terms.join(F.broadcast(candidates.select("term")), "term").select("word", "term")
+    candidates = materialize(_telling(totals, odds, _MIN_LIFT / 3).select("term"), "terms")
+    spellings = join_measured(terms, candidates, ["term"]).select("word", "term")
     uses = examples.select("doc_id", "label", computed_once(words=_words())).select(
         "*", F.posexplode("words").alias("place", "word")
     )
@@ -148,7 +154,8 @@ def _learn_insults(examples: DataFrame, word_uses: DataFrame) -> list[str]:
         F.expr("count(DISTINCT doc_id) FILTER (WHERE label = 0) AS clean_texts"),
     )
     widespread = counted.filter(F.col("toxic_texts") >= F.greatest("clean_texts", F.lit(_MIN_TOXIC_TEXTS)))
-    return _narrowest(_telling(widespread, odds, _MIN_LIFT).collect(), odds)
+    insults = _telling(widespread, odds, _MIN_LIFT).orderBy(F.desc("evidence"), "term")
+    return _narrowest(insults.take(max_terms), odds)
 
 
 def _telling(terms: DataFrame, odds: float, lift: float) -> DataFrame:

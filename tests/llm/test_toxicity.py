@@ -70,6 +70,18 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     assert (scores >= 0.5).tolist() == [True, False, False]
 
 
+def test_a_small_lexicon_is_not_crowded_out_by_the_words_of_a_much_copied_text(spark):
+    rng = random.Random(1)
+
+    def text(insult=""):
+        return " ".join(insult if place == 9 else f"w{rng.randrange(99)}" for place in range(30))
+
+    toxic = [text("zob") for _ in range(40)] + [text("qux") for _ in range(20)] + ["tea pot " * 5] * 50
+    rows = list(enumerate(toxic + [text() for _ in range(600)]))
+    labels = spark.createDataFrame([(doc_id, int(doc_id < len(toxic))) for doc_id, _ in rows], "doc_id long, label int")
+    assert train_toxicity(documents(spark, rows), labels, max_terms=1).grammar.insults == ("zob",)
+
+
 def test_held_out_documents_are_classified_without_a_shuffle(spark, sample_dir):
     scores = toxicity_scores(spark, sample_dir)
     held_out = scores.filter("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
