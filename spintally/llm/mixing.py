@@ -7,8 +7,9 @@ A source's target is then met by repeating all its documents a whole number of t
 Those are drawn by a seeded lot: in the order of their lots, until the rest of the target is reached. A source
 therefore misses its target by at most half of one document, and a rerun draws the same documents.
 
-A null text has no words, and null is a source like any other. Rows that share a doc_id, or have none, share
-a lot and so count as one document. A source without words, or without a positive weight, gets nothing.
+A null text has no words, and null is a source like any other. A lot follows from id and text, so rows that
+share a doc_id, or have none, are drawn apart unless they are repeats, which count as one document. A source
+without words, or without a positive weight, gets nothing.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def _origin() -> Column:
 
 
 def _lot(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id").alias("lot")
+    return F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
 
 
 def _water_level(sources: DataFrame, budget: float, max_epochs: float) -> float:

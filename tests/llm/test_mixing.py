@@ -70,3 +70,11 @@ def test_weights_cycle_over_the_sources_by_code_point_with_null_last(spark):
     docs = spark.createDataFrame([(source,) for source in ("a", None, "🙂", "B", "\uffee", "", "a")], "source string")
     weights = dict(values(cycled_weights(docs, (3, 1, 2)), "source", "weight"))
     assert weights == {"": 3, "B": 1, "a": 2, "\uffee": 3, "🙂": 1, None: 2}
+
+
+@pytest.mark.parametrize("doc_id", ["NULL", "7"], ids=["no id", "one id"])
+def test_texts_that_their_id_does_not_tell_apart_still_meet_the_target(spark, doc_id):
+    docs = spark.range(1000).selectExpr(f"bigint({doc_id}) AS doc_id", "'text ' || id AS text", "'web' AS source")
+    mix = plan_mix(docs, cycled_weights(docs, (1,)), budget=1.5, max_epochs=2)
+    assert mix.report().selectExpr("sum(taken)", "max(target)").first() == (3000, 3000.0)
+    assert mix.repeat(docs).count() == 1500
