@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from spintally.model import ALL_TABLES, JOB_TABLES, STATE_TABLES, TRACK_STATE, TRACK_TOTALS, USER_STATE
+from spintally.model import ALL_TABLES, JOB_TABLES, STATE_TABLES, TRACK_STATE, TRACK_TOTALS, USER_KEY, USER_STATE
 from spintally.plans.catch_up import catch_up, write_update_set
 from spintally.plans.daily import RunRefusedError, run_rollover
 from spintally.plans.in_place import roll_over_catalog, roll_over_database, zero_fill_database
@@ -179,7 +179,7 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
 
 def _connected(spark: SparkSession, args: Namespace) -> Database:
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return Database(spark, args.url, properties, args.connections)
+    return Database(spark, args.url, properties, args.connections, args.indexed_id)
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> SnapshotStore:
@@ -213,6 +213,7 @@ def _connection(required: bool) -> ArgumentParser:
     options.add_argument("--url", required=required, help="JDBC address")
     options.add_argument("--properties", type=Path, metavar="FILE", help="JSON with user, password and the like")
     options.add_argument("--connections", type=_count, default=8, help="per table (default: %(default)s)")
+    options.add_argument("--indexed-id", choices=USER_KEY, help="read by ranges of this id, which leads an index")
     return options
 
 

@@ -61,13 +61,16 @@ def test_the_status_and_the_changes_of_a_published_date(spark, run, home, tmp_pa
         assert values(spark.read.parquet(location_in(tmp_path / "changes", table)), "changed_counters") == [(1,)]
 
 
-def test_a_database_is_rolled_over_and_then_kept_current_by_the_changes_alone(spark, awkward_dir, home, tmp_path):
+@pytest.mark.parametrize("reading", [[], ["--indexed-id", "user_id"]], ids=["by hash", "by range"])
+def test_a_database_is_rolled_over_and_then_kept_current_by_the_changes_alone(
+    spark, awkward_dir, home, tmp_path, reading
+):
     database, tables = EmbeddedDatabase(spark), folder_tables(spark, awkward_dir)
     for table in JOB_TABLES:
         database.create(table.name, tables.read(table))
     next_day = ["--run-date", "2024-03-06"]
     for command in (
-        ["database", "--url", database.url, "--output", home, "--run-date", str(TODAY)],
+        ["database", "--url", database.url, "--output", home, "--run-date", str(TODAY), *reading],
         ["rollover", "--tables", awkward_dir, "--output", home, "--state-from", str(TODAY), *next_day],
         ["changes", "--url", database.url, "--snapshots", home, "--output", str(tmp_path / "changes"), *next_day],
     ):
