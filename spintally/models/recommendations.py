@@ -22,8 +22,9 @@ from spintally.model import GROUP_TRACK_KEY, LISTENER_KEY, STATION_KEY, USER_KEY
 from spintally.operators.activity import daily_activity
 from spintally.operators.joins import join_lookup, join_measured
 from spintally.operators.ranking import leading_rows, ranked, top_ranked
-from spintally.session import in_parallel, shuffle_partitions
+from spintally.session import in_parallel, in_session, shuffle_partitions
 from spintally.sources.scratch import Iterations, materialize
+from spintally.sources.sizing import in_bounded_tasks
 
 HALF_LIFE_DAYS = 21
 
@@ -38,10 +39,14 @@ _UNITS = 1_000_000
 _ROTATION = (*STATION_KEY, "is_chart")
 _DEEPENING = 16
 
+# A listener's bar is the affinity of the last of their best `n` so far, or null while they have fewer.
+_REACHES_BAR = "bar IS NULL OR attention * share >= bar"
+
 
 def recommend_tracks(counts: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For every listener, `n` tracks that the group had played by `cutoff` and they had not; all if fewer."""
-    return best_unheard(materialize(learn_interest(counts, cutoff), "interest"), n)
+    interest = materialize(learn_interest(in_bounded_tasks(counts), cutoff), "interest")
+    return in_session(best_unheard(interest, n), counts.sparkSession)
 
 
 def learn_interest(counts: DataFrame, cutoff: date) -> DataFrame:
@@ -69,20 +74,22 @@ def best_unheard(interest: DataFrame, n: int) -> DataFrame:
     )
     rotations, best, followed, depth = by_station.unionByName(by_popularity), None, 0, n
     while best is None or not paths.isEmpty():
-        found = _unheard_places(paths, rotations, heard, followed, depth)
+        found = _contenders(paths, rotations, followed, depth)
         candidates = found if best is None else found.unionByName(best.drop("track_rank"))
         strongest = candidates.groupBy(*heard.columns).agg(F.max("affinity").alias("affinity"))
+        unheard = strongest.join(heard, heard.columns, "left_anti")
         order = [F.desc("affinity"), F.asc("track_id")]
-        best = best_so_far.store(top_ranked(strongest, LISTENER_KEY, order, n, "track_rank"))
+        best = best_so_far.store(top_ranked(unheard, LISTENER_KEY, order, n, "track_rank"))
         paths = open_paths.store(_promising(paths, rotations.filter(F.col("place") == depth + 1), best, n))
         followed, depth = depth, depth * _DEEPENING
     return best.select(*LISTENER_KEY, "track_rank", "track_id", "affinity")
 
 
 def _paths(interest: DataFrame) -> DataFrame:
-    """Each listener's attention for each of their stations, and all of it for the chart."""
+    """Each listener's attention for each of their stations, and all of it for the chart; no `bar` yet."""
     stations = _shares(interest, LISTENER_KEY, "station_id", "attention").withColumn("is_chart", F.lit(False))
-    return stations.union(interest.select(*LISTENER_KEY).distinct().selectExpr("*", "0L", "1D", "true"))
+    charts = interest.select(*LISTENER_KEY).distinct().selectExpr("*", "0L", "1D", "true")
+    return stations.union(charts).withColumn("bar", F.lit(None).cast("double"))
 
 
 def _station_rotations(interest: DataFrame) -> DataFrame:
@@ -98,21 +105,21 @@ def _charts(heard: DataFrame) -> DataFrame:
     )
 
 
-def _unheard_places(paths: DataFrame, rotations: DataFrame, heard: DataFrame, followed: int, depth: int) -> DataFrame:
-    """The tracks after place `followed` and up to `depth` of each path that its listener has not heard."""
+def _contenders(paths: DataFrame, rotations: DataFrame, followed: int, depth: int) -> DataFrame:
+    """The tracks after place `followed` and up to `depth` of each path that reach its listener's bar."""
     spread = paths.repartition(shuffle_partitions(paths.sparkSession), *LISTENER_KEY, "station_id")
     stretch = rotations.filter(F.col("place").between(followed + 1, depth))
     askers = spread.withColumn("depth", F.lit(depth).cast("long"))
     found = leading_rows(askers, stretch, _ROTATION, "depth", "place", followed)
-    return found.selectExpr(*heard.columns, "attention * share AS affinity").join(heard, heard.columns, "left_anti")
+    return found.filter(_REACHES_BAR).selectExpr(*LISTENER_KEY, "track_id", "attention * share AS affinity")
 
 
 def _promising(paths: DataFrame, next_places: DataFrame, best: DataFrame, n: int) -> DataFrame:
     """The paths whose next track is no worse than the last of their listener's best `n`, or who has fewer."""
     bars = best.filter(F.col("track_rank") == n).select(*LISTENER_KEY, F.col("affinity").alias("bar"))
-    ahead = join_measured(paths, next_places.select(*_ROTATION, "share"), _ROTATION)
+    ahead = join_measured(paths.drop("bar"), next_places.select(*_ROTATION, "share"), _ROTATION)
     judged = join_lookup(ahead, bars, LISTENER_KEY, "left")
-    return judged.filter("bar IS NULL OR attention * share >= bar").select(paths.columns)
+    return judged.filter(_REACHES_BAR).select(paths.columns)
 
 
 def _shares(interest: DataFrame, whole: Sequence[str], part: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spintally.operators.joins import join_measured
 from spintally.sources.scratch import materialize
 
-_PLACES_PER_ARRAY = 1024
+_PLACES_PER_RUN = 32
 
 
 def top_ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
@@ -58,9 +58,17 @@ def leading_rows(
 ) -> DataFrame:
     """Give each row of `askers` the first `depth` rows of its group's stored ranking, less the first `skipped`.
 
-    Rows are looked up by place, so the work is the sum of the depths and not askers times ranking.
+    Rows are looked up by place, so the work is the sum of the depths and not askers times ranking. The join
+    takes a run of places at a time, and only its result has a row for each asker and place.
     """
-    starts = F.expr(f"explode(sequence({skipped + 1}L, {depth}, {_PLACES_PER_ARRAY}L))")
-    places = F.expr(f"explode(sequence(_start, least(_start + {_PLACES_PER_ARRAY - 1}, {depth})))")
-    wanted = askers.filter(F.col(depth) > skipped).withColumn("_start", starts).withColumn(rank, places)
-    return join_measured(wanted.drop("_start", depth), ranking, [*group, rank])
+    run = f"({{}} - {skipped + 1}) DIV {_PLACES_PER_RUN}"
+    details = F.struct(*[column for column in ranking.columns if column not in group])
+    runs = (
+        ranking.filter(F.col(rank) > skipped)
+        .groupBy(*group, F.expr(run.format(rank)).alias("_run"))
+        .agg(F.collect_list(details).alias("_places"))
+    )
+    own_runs = F.expr(f"explode(sequence(0L, {run.format(depth)}))")
+    wanted = askers.filter(F.col(depth) > skipped).withColumn("_run", own_runs)
+    joined = join_measured(wanted, runs, [*group, "_run"], entries=F.size("_places"))
+    return joined.select("*", F.inline("_places")).filter(F.col(rank) <= F.col(depth)).drop("_run", "_places", depth)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import COUNTS
 from spintally.models import forecast, lapse, recommendations, segments, skips
-from spintally.queries.base import SETTINGS, Source, read
+from spintally.queries.base import SETTINGS, Source, read, split_inputs
 from spintally.settings import RunSettings
 
 
@@ -17,7 +17,8 @@ def learned_skip_score(spark: SparkSession, source: Source, settings: RunSetting
 
 def track_recommendations(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Ten unheard tracks for every listener, as they would have been chosen before the last full week."""
-    return recommendations.recommend_tracks(read(spark, source, COUNTS), settings.days_back(settings.week_days + 1))
+    counts = split_inputs(spark, source).read(COUNTS)
+    return recommendations.recommend_tracks(counts, settings.days_back(settings.week_days + 1))
 
 
 def listener_lapse_model(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
