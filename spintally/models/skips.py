@@ -18,7 +18,9 @@ from spintally.model import GROUP_TRACK_KEY, LISTENER_KEY, USER_KEY
 from spintally.models.regression import fit_logistic
 from spintally.operators.activity import daily_activity
 from spintally.operators.joins import join_lookup, join_measured
+from spintally.session import in_session
 from spintally.sources.scratch import materialize
+from spintally.sources.sizing import in_bounded_tasks
 
 HORIZON_DAYS = 7
 
@@ -32,7 +34,8 @@ _EVIDENCE = ("early_plays", "early_skips", "known_plays", "known_skips")
 
 def predict_skips(counts: DataFrame, cutoff: date) -> DataFrame:
     """Every key played in the week after `cutoff`, with its plays, skips and predicted skip_probability."""
-    keys = materialize(_with_evidence(materialize(_history(counts, cutoff), "history")), "evidence")
+    history = materialize(_history(in_bounded_tasks(counts), cutoff), "history")
+    keys = in_session(materialize(_with_evidence(history), "evidence"), counts.sparkSession)
     outcomes = "stack(2, 1D, held_skips, 0D, held_plays - held_skips) AS (label, weight)"
     model = fit_logistic(_with_odds(keys, "early").selectExpr("*", outcomes), _FEATURES)
     return (

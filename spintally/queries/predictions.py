@@ -12,7 +12,8 @@ from spintally.settings import RunSettings
 
 def learned_skip_score(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The predicted chance of a skip, beside the real skips, for every key played in the last full week."""
-    return skips.predict_skips(read(spark, source, COUNTS), settings.days_back(skips.HORIZON_DAYS + 1))
+    counts = split_inputs(spark, source).read(COUNTS)
+    return skips.predict_skips(counts, settings.days_back(skips.HORIZON_DAYS + 1))
 
 
 def track_recommendations(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:

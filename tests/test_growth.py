@@ -1,11 +1,21 @@
 """What grows with the tables: the rows that a job shuffles, and the rows that one of its tasks holds."""
 
+from contextlib import suppress
+
+import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from spintally.model import JOB_TABLES
 from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
+from spintally.queries import predictions
 from spintally.session import configured
-from tests.support import rows_moved
+from spintally.sources.sizing import TASK_BYTES
+from spintally.sources.tables import location_in
+from tests.support import arrow, days_ago, rows_moved, write_tables
+
+KEYS = 12_000
 
 
 @pytest.fixture(autouse=True)
@@ -14,6 +24,39 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory):
+    """Tables in small row groups, in which each of `KEYS` keys has one count row, one user row and its totals."""
+
+    def row(table, number):
+        ids = {"station_id": number % 4, "track_id": number % 200, "user_id": number // 200}
+        dates = {"date_type": "D", "startdate": days_ago(1 + number % 23), "stamp_date": days_ago(1)}
+        return dict.fromkeys(table.columns, 1) | ids | dates | {"total_dislikes": 0}
+
+    sizes = {table: KEYS if "user_id" in table.key else 200 for table in JOB_TABLES}
+    folder = write_tables(tmp_path_factory.mktemp("even"), {})
+    for table, size in sizes.items():
+        rows = arrow(table, (row(table, number) for number in range(size)))
+        pq.write_table(rows, location_in(folder, table), row_group_size=500)
+    return folder
+
+
+def most_rows_a_task(spark, query, folder):
+    """The rows that a task reads, on average, in the query's stage with the largest tasks."""
+    context = spark.sparkContext._jsc.sc()
+    first, loads = context.dagScheduler().nextStageId(), []
+    with configured(spark, {TASK_BYTES: "12k", "spark.sql.shuffle.partitions": "1"}):
+        result = query(spark, folder)
+        assert result.sparkSession is spark and result.toArrow().num_rows
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        # A long session forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            loads.append((stage.inputRecords() + stage.shuffleReadRecords()) / max(stage.numTasks(), 1))
+    return max(loads)
+
+
 def test_leading_rows_are_not_shuffled_place_by_place(spark):
     ranking = spark.range(1, 201).selectExpr("1 AS key", "id AS place")
     askers = spark.range(500).selectExpr("1 AS key", "id AS asker", "160L AS depth")
@@ -21,3 +64,7 @@ def test_leading_rows_are_not_shuffled_place_by_place(spark):
         found = leading_rows(askers, ranking, ["key"], "depth", "place", 10).toArrow()
     assert sorted(found["place"].to_pylist()) == sorted([*range(11, 161)] * 500)
     assert moved[0] < found.num_rows / 10
+
+
+def test_skips_are_learned_in_bounded_tasks(spark, even_dir):
+    assert most_rows_a_task(spark, predictions.learned_skip_score, even_dir) < KEYS / 2
