@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.model import TRACK_STATE, TRACK_TOTALS, USER_STATE
-from spintally.queries.base import SETTINGS, Source, inputs, read
+from spintally.queries.base import SETTINGS, Source, inputs, read, split_inputs
 from spintally.settings import RunSettings
 from spintally.sources.scratch import scratch_folder
 from spintally.streaming.counters import SlidingWeek, UserRollover
@@ -36,7 +36,7 @@ def stream_count_changes_upsert(spark: SparkSession, source: Source) -> DataFram
 
 def stream_user_rollover(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The user table refreshed as count rows arrive, so that late rows need not wait for the next rollover."""
-    return _drained(UserRollover, spark, source, read(spark, source, USER_STATE), settings)
+    return _drained(UserRollover, spark, source, split_inputs(spark, source).read(USER_STATE), settings)
 
 
 def stream_sliding_week(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,8 +13,10 @@ from spintally.operators.activity import daily_activity
 from spintally.operators.joins import join_lookup
 from spintally.operators.rollover import new_day, sum_counts
 from spintally.operators.trailing import listener_days, trailing_totals
+from spintally.session import in_session
 from spintally.settings import RunSettings
 from spintally.sources.incremental import UpsertTable, folding, latest_wins
+from spintally.sources.sizing import in_bounded_tasks, small_scans
 from spintally.sources.stored import Layout, Progress, StoredTable, by_key
 from spintally.streaming.job import KeyedStateJob, StreamJob
 
@@ -42,8 +44,10 @@ class UserRollover(KeyedStateJob):
         as_count_row = {"date_type": F.lit(settings.grain), "startdate": F.lit(settings.run_date), "_due": F.lit(True)}
         super().__init__(spark, home, due.withColumns(as_count_row))
         self._settings, self._carried = settings, [name for name in due.columns if name not in USER_KEY]
-        self.users = UpsertTable(spark, f"{home}/users", users.schema, latest_wins(USER_KEY), by_key(USER_KEY))
-        self.users.upsert(users, {USER_STATE.name: 1})
+        self.users = UpsertTable(
+            small_scans(spark), f"{home}/users", users.schema, latest_wins(USER_KEY), by_key(USER_KEY)
+        )
+        self.users.upsert(in_bounded_tasks(users), {USER_STATE.name: 1})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         carried = [F.first(quoted(name), ignorenulls=True).alias(name) for name in self._carried]
@@ -57,7 +61,7 @@ class UserRollover(KeyedStateJob):
         self.users.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self.users.read()
+        return in_session(self.users.read(), self.spark)
 
 
 class SlidingWeek(StreamJob):

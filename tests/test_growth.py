@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from spintally.model import JOB_TABLES
 from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
-from spintally.queries import predictions
+from spintally.queries import predictions, streams
 from spintally.session import configured
 from spintally.sources.sizing import TASK_BYTES
 from spintally.sources.tables import location_in
@@ -68,3 +68,7 @@ def test_leading_rows_are_not_shuffled_place_by_place(spark):
 
 def test_skips_are_learned_in_bounded_tasks(spark, even_dir):
     assert most_rows_a_task(spark, predictions.learned_skip_score, even_dir) < KEYS / 2
+
+
+def test_user_rows_follow_a_stream_in_bounded_tasks(spark, even_dir):
+    assert most_rows_a_task(spark, streams.stream_user_rollover, even_dir) < KEYS / 2
