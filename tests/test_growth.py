@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from spintally.model import JOB_TABLES
+from spintally.model import CHANGES, COUNTS, JOB_TABLES
+from spintally.operators.changes import apply_changes
 from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
 from spintally.queries import predictions, streams
+from spintally.queries.base import read
 from spintally.session import configured
 from spintally.sources.sizing import TASK_BYTES
 from spintally.sources.tables import location_in
-from tests.support import arrow, days_ago, rows_moved, write_tables
+from tests.support import arrow, change_row, days_ago, frame, rows_moved, write_tables
 
 KEYS = 12_000
 
@@ -72,3 +74,11 @@ def test_skips_are_learned_in_bounded_tasks(spark, even_dir):
 
 def test_user_rows_follow_a_stream_in_bounded_tasks(spark, even_dir):
     assert most_rows_a_task(spark, streams.stream_user_rollover, even_dir) < KEYS / 2
+
+
+def test_many_corrections_leave_the_other_count_rows_off_the_shuffle(spark, even_dir):
+    counts = read(spark, even_dir, COUNTS)
+    deletes = [change_row(1) | row.asDict() | {"change_type": "delete"} for row in counts.take(150)]
+    with configured(spark, {MAX_BROADCAST_ROWS: "100"}), rows_moved(spark) as moved:
+        assert apply_changes(counts, frame(spark, CHANGES, deletes)).toArrow().num_rows == KEYS - 150
+    assert moved[0] < KEYS / 5
