@@ -2,7 +2,7 @@
 
 Copying each row into all 30 windows that contain it would multiply the shuffle by 30. Instead a row
 is recorded where it enters and where it leaves a window, and a running sum gives every date's value.
-All window functions here run over one row per date, so the calendar bounds their partitions.
+All window functions here run over a few rows per date, so the calendar bounds their partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spintally.sources.sizing import task_count
+
 
 def listener_days(activity: DataFrame, key: Sequence[str], sums: Sequence[str] = ("plays",)) -> DataFrame:
     """One row per key, user and date, with `sums` and the distance to the user's neighbouring plays.
@@ -52,7 +54,9 @@ def trailing_totals(
     if between:
         first, last = map(F.lit, between)
         clipped = {"valid_from": F.greatest("valid_from", first), "valid_to": F.least("valid_to", last)}
-        levels = levels.withColumns(clipped).filter("valid_from <= valid_to")
+        levels = levels.withColumns(clipped)
+    # Of several changes on one date, only the last lasts for a day or more.
+    levels = levels.filter("valid_from <= valid_to")
     dates = F.explode(F.sequence("valid_from", "valid_to")).alias("as_of")
     return levels.select(*key, dates, *[column for column in totals if not column.endswith("_rows")])
 
@@ -60,17 +64,21 @@ def trailing_totals(
 def _daily_changes(
     days: DataFrame, key: Sequence[str], periods: Mapping[str, int], sums: Sequence[str]
 ) -> DataFrame:
-    """By how much each total moves on each date on which it does.
+    """By how much each date's rows move the totals when they enter the periods, and when they leave each.
 
     A user enters a window with a play that follows no other within the window's length, and leaves
-    that many days after a play that no other follows so soon.
+    that many days after a play that no other follows so soon. A key's dates are brought together before
+    they are multiplied, so the changes are never shuffled.
     """
+    daily = {name: f"sum({name})" for name in sums} | {"_rows": "count(*)"}
     entering, leaving = {}, {}
     for period, length in periods.items():
-        amounts = {f"{period}_{name}": f"sum({name})" for name in sums} | {f"{period}_rows": "count(*)"}
+        amounts = {f"{period}_{name}": name for name in sums} | {f"{period}_rows": "_rows"}
         is_apart = f"count_if(plays > 0 AND coalesce({{}} > {length}, true))"
-        entering |= amounts | {f"{period}_users": is_apart.format("days_since_play")}
-        leaving[period] = amounts | {f"{period}_users": is_apart.format("days_until_play")}
+        daily[f"_{period}_entering"] = is_apart.format("days_since_play")
+        daily[f"_{period}_leaving"] = is_apart.format("days_until_play")
+        entering |= amounts | {f"{period}_users": f"_{period}_entering"}
+        leaving[period] = amounts | {f"{period}_users": f"_{period}_leaving"}
 
     def change(days_later: int, sign: str, amounts: Mapping[str, str]) -> str:
         values = [f"{sign}{amounts.get(column, '0L')} AS {column}" for column in entering]
@@ -79,8 +87,7 @@ def _daily_changes(
     moves = [change(0, "", entering), *[change(periods[name], "-", leaving[name]) for name in periods]]
     return (
         days.groupBy(*key, "startdate")
-        .agg(F.expr(f"array({', '.join(moves)}) AS moves"))
-        .select(*key, F.inline("moves"))
-        .groupBy(*key, "change_date")
-        .agg(*[F.expr(f"sum({column}) AS {column}") for column in entering])
+        .agg(*[F.expr(f"{amount} AS {name}") for name, amount in daily.items()])
+        .repartition(task_count(days), *key)
+        .selectExpr(*key, f"inline(array({', '.join(moves)}))")
     )

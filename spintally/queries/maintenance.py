@@ -12,7 +12,7 @@ from spintally.operators.rebuilds import (
 )
 from spintally.plans import maintenance
 from spintally.plans.retention import erase_inactive_listeners
-from spintally.queries.base import SETTINGS, Source, Workspace
+from spintally.queries.base import SETTINGS, Source, Workspace, split_inputs
 from spintally.settings import RunSettings
 from spintally.sources.stored import StoredTable
 
@@ -123,7 +123,7 @@ def track_history_backfill(
     spark: SparkSession, source: Source, settings: RunSettings = SETTINGS, home: str | None = None
 ) -> DataFrame:
     """Backfill each station track's rolling counters for every date of the month up to the run date."""
-    work = Workspace(spark, source, home)
+    work = Workspace(spark, split_inputs(spark, source), home)
     history = maintenance.history_table(spark, work.folder("track_history"))
     first = settings.days_back(settings.month_days - 1)
     return maintenance.backfill_history(history, work.read(COUNTS), first, settings)

@@ -10,7 +10,7 @@ from spintally.model import CHANGES, COUNTS, JOB_TABLES
 from spintally.operators.changes import apply_changes
 from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
-from spintally.queries import predictions, streams
+from spintally.queries import maintenance, predictions, streams
 from spintally.queries.base import read
 from spintally.session import configured
 from spintally.sources.sizing import TASK_BYTES
@@ -82,3 +82,7 @@ def test_many_corrections_leave_the_other_count_rows_off_the_shuffle(spark, even
     with configured(spark, {MAX_BROADCAST_ROWS: "100"}), rows_moved(spark) as moved:
         assert apply_changes(counts, frame(spark, CHANGES, deletes)).toArrow().num_rows == KEYS - 150
     assert moved[0] < KEYS / 5
+
+
+def test_history_is_backfilled_in_bounded_tasks(spark, even_dir):
+    assert most_rows_a_task(spark, maintenance.track_history_backfill, even_dir) < KEYS / 2
