@@ -6,16 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from spintally.model import CHANGES, COUNTS, JOB_TABLES
+from spintally.model import CHANGES, COUNTS, JOB_TABLES, USER_TOTALS
 from spintally.operators.changes import apply_changes
 from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
-from spintally.queries import maintenance, predictions, streams
-from spintally.queries.base import read
+from spintally.plans.catch_up import catch_up
+from spintally.plans.daily import RunRefusedError
+from spintally.queries import maintenance, operations, predictions, streams
+from spintally.queries.base import SETTINGS, inputs, new_snapshots, read
 from spintally.session import configured
+from spintally.sources.buckets import Buckets
 from spintally.sources.sizing import TASK_BYTES
 from spintally.sources.tables import location_in
-from tests.support import arrow, change_row, days_ago, frame, rows_moved, write_tables
+from tests.support import arrow, change_row, days_ago, frame, plan_of, rows_moved, write_tables
 
 KEYS = 12_000
 
@@ -43,6 +46,20 @@ def even_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def user_step_shuffles(monkeypatch):
+    """A list that gets the number of shuffles in each step that writes a user snapshot."""
+    write, shuffles = Buckets.write, []
+
+    def recorded(buckets, rows, location):
+        if "run_date=" in location:
+            shuffles.append(plan_of(buckets.kept_in_joins(buckets.arrange(rows))).count("Exchange"))
+        return write(buckets, rows, location)
+
+    monkeypatch.setattr(Buckets, "write", recorded)
+    return shuffles
+
+
 def most_rows_a_task(spark, query, folder):
     """The rows that a task reads, on average, in the query's stage with the largest tasks."""
     context = spark.sparkContext._jsc.sc()
@@ -86,3 +103,16 @@ def test_many_corrections_leave_the_other_count_rows_off_the_shuffle(spark, even
 
 def test_history_is_backfilled_in_bounded_tasks(spark, even_dir):
     assert most_rows_a_task(spark, maintenance.track_history_backfill, even_dir) < KEYS / 2
+
+
+def test_the_runs_before_an_expiry_share_their_shuffles(spark, even_dir, user_step_shuffles):
+    operations.snapshot_expiry(spark, even_dir)
+    assert user_step_shuffles == [0] * 8
+
+
+def test_shared_totals_hide_no_conflicting_row(spark, even_dir):
+    tables, snapshots, row = inputs(spark, even_dir), new_snapshots(spark), dict.fromkeys(USER_TOTALS.columns, 1)
+    totals = frame(spark, USER_TOTALS, [row, row, row | {"current_month_plays": None}])
+    with pytest.raises(RunRefusedError):
+        catch_up(tables.with_rows(USER_TOTALS, totals, "conflicting"), snapshots, SETTINGS, days_ago(-1))
+    assert snapshots.day(SETTINGS.run_date).quarantine(USER_TOTALS).count() == 3
