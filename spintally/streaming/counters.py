@@ -84,7 +84,7 @@ class SlidingWeek(StreamJob):
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         add_up = folding(_DAY_KEY, "sum({})")
-        self._days.append(add_up(batch), progress)
+        self._days.append(add_up(in_bounded_tasks(batch)), progress)
         self._days.compact(add_up)
         is_first = self._days.version == 1
         self.weeks.upsert(_weeks(self._days.read()) if is_first else self._changed_weeks(batch), progress)
@@ -103,10 +103,11 @@ class SlidingWeek(StreamJob):
 
 
 def _weeks(days: DataFrame) -> DataFrame:
-    sums = ("plays", "skips")
+    """Stored days have been added up, so one shuffle by listener serves both their sums and their order."""
+    days, sums = in_bounded_tasks(days).repartition(*USER_KEY), ("plays", "skips")
     totals = trailing_totals(listener_days(days, TRACK_KEY, sums), TRACK_KEY, {"week": WEEK_DAYS}, sums)
     return totals.withColumnRenamed("as_of", "week_end")
 
 
 def _by_calendar_week(column: str) -> Layout:
-    return Layout("monday", lambda: F.trunc(column, "week"))
+    return Layout("monday", lambda: F.trunc(column, "week"), rebalanced=False)

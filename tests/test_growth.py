@@ -18,6 +18,7 @@ from spintally.session import configured
 from spintally.sources.buckets import Buckets
 from spintally.sources.sizing import TASK_BYTES
 from spintally.sources.tables import location_in
+from spintally.streaming.counters import SlidingWeek
 from tests.support import arrow, change_row, days_ago, frame, plan_of, rows_moved, write_tables
 
 KEYS = 12_000
@@ -116,3 +117,12 @@ def test_shared_totals_hide_no_conflicting_row(spark, even_dir):
     with pytest.raises(RunRefusedError):
         catch_up(tables.with_rows(USER_TOTALS, totals, "conflicting"), snapshots, SETTINGS, days_ago(-1))
     assert snapshots.day(SETTINGS.run_date).quarantine(USER_TOTALS).count() == 3
+
+
+def test_a_sliding_week_shuffles_a_listeners_day_only_twice(spark, even_dir, home):
+    job = SlidingWeek(spark, home)
+    with rows_moved(spark) as moved:
+        job.apply(job.prepare(read(spark, even_dir, COUNTS)), {"stream": 1})
+    track_days, weeks = 200 * 23, 200 * 29
+    assert job.result().count() == weeks
+    assert moved[0] <= 3 * KEYS + 2 * track_days + weeks
