@@ -11,8 +11,10 @@ from spintally.operators.joins import union_all
 from spintally.operators.keys import repeated_keys
 from spintally.plans.daily import REFRESH_USERS, preview
 from spintally.plans.zero_fill import both_forms
-from spintally.queries.base import SETTINGS, Source, inputs, read
+from spintally.queries.base import SETTINGS, Source, inputs, read, split_inputs
+from spintally.session import in_session
 from spintally.settings import RunSettings
+from spintally.sources.scratch import materialize
 
 
 def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,9 +65,10 @@ def weekly_rows_reconcile(spark: SparkSession, source: Source) -> DataFrame:
 
 def variant_parity_report(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """What a move to the zero-filling form of the job would drop or change, by table and group."""
-    freezing, zero_filling = both_forms(inputs(spark, source), settings)
+    freezing, zero_filling = both_forms(split_inputs(spark, source), settings)
     reports = {
         grain: reconciliation.form_parity(freezing.read(table), zero_filling[table], table)
         for grain, table in (("user", USER_STATE), ("track", TRACK_STATE))
     }
-    return union_all(report.select(F.lit(grain).alias("grain"), "*") for grain, report in reports.items())
+    both = union_all(report.select(F.lit(grain).alias("grain"), "*") for grain, report in reports.items())
+    return in_session(materialize(both, "parity"), spark)

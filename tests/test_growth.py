@@ -12,7 +12,7 @@ from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
 from spintally.plans.catch_up import catch_up
 from spintally.plans.daily import RunRefusedError
-from spintally.queries import maintenance, operations, predictions, streams
+from spintally.queries import audits, maintenance, operations, predictions, streams
 from spintally.queries.base import SETTINGS, inputs, new_snapshots, read
 from spintally.session import configured
 from spintally.sources.buckets import Buckets
@@ -126,3 +126,9 @@ def test_a_sliding_week_shuffles_a_listeners_day_only_twice(spark, even_dir, hom
     track_days, weeks = 200 * 23, 200 * 29
     assert job.result().count() == weeks
     assert moved[0] <= 3 * KEYS + 2 * track_days + weeks
+
+
+def test_both_forms_and_their_comparison_share_their_shuffles(spark, even_dir):
+    with rows_moved(spark) as moved:
+        audits.variant_parity_report(spark, even_dir).collect()
+    assert moved[0] < 10 * KEYS
