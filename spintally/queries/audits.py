@@ -15,6 +15,7 @@ from spintally.queries.base import SETTINGS, Source, inputs, read, split_inputs
 from spintally.session import in_session
 from spintally.settings import RunSettings
 from spintally.sources.scratch import materialize
+from spintally.sources.sizing import materialize_bounded
 
 
 def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,7 +40,7 @@ def state_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
 
 def count_quality_by_day(spark: SparkSession, source: Source) -> DataFrame:
     """A profile of the counts by date, in which missing, doubled or damaged deliveries stand out."""
-    return input_audits.count_quality(read(spark, source, COUNTS))
+    return materialize_bounded(input_audits.count_quality(split_inputs(spark, source).read(COUNTS)), "quality")
 
 
 def frozen_rows_inflation(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:

@@ -132,3 +132,7 @@ def test_both_forms_and_their_comparison_share_their_shuffles(spark, even_dir):
     with rows_moved(spark) as moved:
         audits.variant_parity_report(spark, even_dir).collect()
     assert moved[0] < 10 * KEYS
+
+
+def test_counts_are_profiled_in_bounded_tasks(spark, even_dir):
+    assert most_rows_a_task(spark, audits.count_quality_by_day, even_dir) < KEYS / 2
