@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spintally.analytics import audience, graphs, reach
 from spintally.functions.periods import in_last
 from spintally.model import COUNTS, GROUP_TRACK_KEY, USER_TOTALS
-from spintally.queries.base import SETTINGS, Source, Workspace, read
+from spintally.queries.base import SETTINGS, Source, Workspace, read, split_inputs
 from spintally.settings import RunSettings
+from spintally.sources.sizing import materialize_bounded
 
 
 def engagement_rollup(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
@@ -30,7 +31,8 @@ def window_slide_deltas(spark: SparkSession, source: Source, settings: RunSettin
 
 def track_fatigue_curve(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """The skip rate by how often the listener heard the track in the month before."""
-    return audience.fatigue_curve(read(spark, source, COUNTS), settings.month_days)
+    counts = split_inputs(spark, source).read(COUNTS)
+    return materialize_bounded(audience.fatigue_curve(counts, settings.month_days), "fatigue")
 
 
 def approx_heavy_tracks(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:

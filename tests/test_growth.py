@@ -12,7 +12,7 @@ from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
 from spintally.plans.catch_up import catch_up
 from spintally.plans.daily import RunRefusedError
-from spintally.queries import audits, maintenance, operations, predictions, streams
+from spintally.queries import audience, audits, maintenance, operations, predictions, streams
 from spintally.queries.base import SETTINGS, inputs, new_snapshots, read
 from spintally.session import configured
 from spintally.sources.buckets import Buckets
@@ -136,3 +136,7 @@ def test_both_forms_and_their_comparison_share_their_shuffles(spark, even_dir):
 
 def test_counts_are_profiled_in_bounded_tasks(spark, even_dir):
     assert most_rows_a_task(spark, audits.count_quality_by_day, even_dir) < KEYS / 2
+
+
+def test_fatigue_is_measured_in_bounded_tasks(spark, even_dir):
+    assert most_rows_a_task(spark, audience.track_fatigue_curve, even_dir) < KEYS / 2
