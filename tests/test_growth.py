@@ -140,3 +140,8 @@ def test_counts_are_profiled_in_bounded_tasks(spark, even_dir):
 
 def test_fatigue_is_measured_in_bounded_tasks(spark, even_dir):
     assert most_rows_a_task(spark, audience.track_fatigue_curve, even_dir) < KEYS / 2
+
+
+def test_the_runs_of_a_score_history_share_their_shuffles(spark, even_dir, user_step_shuffles):
+    operations.track_score_history(spark, even_dir)
+    assert user_step_shuffles == [0] * 6
