@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.functions.periods import date_literal, utc_date
-from spintally.model import COUNTS, LIFETIME_TOTALS, METRICS, STATE_TABLES, Table
+from spintally.model import COUNTS, LIFETIME_TOTALS, METRICS, STATE_TABLES, USER_STATE, Table
 from spintally.operators.events import BARE_EVENT_SCHEMA, count_events, usable_events
 from spintally.operators.rebuilds import blank_rows
 from spintally.operators.updates import Update
 from spintally.plans.daily import run_rollover
 from spintally.settings import RunSettings
+from spintally.sources.buckets import Buckets
 from spintally.sources.folders import Journal
 from spintally.sources.incremental import DeliveryLog
 from spintally.sources.snapshots import RunDay, SnapshotStore
@@ -50,19 +51,25 @@ class LiveState:
         self._published = Journal(spark, f"{home}/_journal")
         self._increments = increment_log(spark, home)
         self._snapshots = SnapshotStore(spark, f"{home}/snapshots", user_buckets)
-        self._tables = tables | parquet_tables(spark, self._published.current.get("snapshots", {}))
+        published = self._published.current.get("snapshots", {})
+        self._tables = tables | parquet_tables(spark, published)
+        self._buckets = self._snapshots.buckets
+        if published and not user_buckets:
+            self._buckets = {USER_STATE: Buckets.of(spark, published[USER_STATE.name])}
         self._pending = count_events(self._increments.since(self._published.current.get("absorbed", 0)))
 
     def read(self, table: Table, today: date) -> DataFrame:
         """A state table with all increments in its totals, and those of `today` in its day counters.
 
-        Day counters that a row has kept from another day do not count, rolled over or not.
+        Day counters that a row has kept from another day do not count, rolled over or not. Bucketed user
+        rows come in a copy of the session, in which only the increments are shuffled.
         """
         stamped_today = f"stamp_date <=> {date_literal(today)}"
         own_day = {name: F.expr(f"IF({stamped_today}, {name}, 0)") for name in table.counters("day")}
         rows = self._with_pending_totals(table, today).withColumns(own_day)
-        gains = _gains(count_events(self._increments.read([today])), table)
-        return _raised(rows, gains, table, table.counters("day"))
+        gains = _gains(self._arranged(count_events(self._increments.read([today])), table), table)
+        raised, buckets = _raised(rows, gains, table, table.counters("day")), self._buckets.get(table)
+        return buckets.kept_in_joins(raised) if buckets else raised
 
     def roll_over(self, settings: RunSettings) -> RunDay:
         """Absorb the increments so far into the totals, roll over, and publish both in one record.
@@ -73,6 +80,7 @@ class LiveState:
         position, tables = self._increments.position, self._tables
         closed_days = [settings.days_back(days) for days in range(1, settings.lookback_days)]
         inputs = {table: self._with_pending_totals(table, settings.run_date) for table in STATE_TABLES}
+        inputs |= {table: buckets.stored(inputs[table]) for table, buckets in self._snapshots.buckets.items()}
         inputs[COUNTS] = tables.read(COUNTS).unionByName(count_events(self._increments.read(closed_days)))
         for table, rows in inputs.items():
             tables = tables.amended(table, rows, f"with increments up to {position}")
@@ -84,10 +92,14 @@ class LiveState:
 
     def _with_pending_totals(self, table: Table, today: date) -> DataFrame:
         """New keys get a row stamped the day before, so that the next rollover fills it."""
-        stored = self._tables.read(table)
-        added = blank_rows(self._pending, stored, table, today - timedelta(days=1))
-        rows = stored.unionByName(added, allowMissingColumns=True)
-        return _raised(rows, _gains(self._pending, table), table, list(LIFETIME_TOTALS))
+        stored, pending = self._arranged(self._tables.read(table), table), self._arranged(self._pending, table)
+        added = blank_rows(pending, stored, table, today - timedelta(days=1))
+        gains, totals = _gains(pending, table), list(LIFETIME_TOTALS)
+        return _raised(stored.unionByName(added, allowMissingColumns=True), gains, table, totals)
+
+    def _arranged(self, rows: DataFrame, table: Table) -> DataFrame:
+        buckets = self._buckets.get(table)
+        return buckets.arrange(rows) if buckets else rows
 
 
 def _gains(counts: DataFrame, table: Table) -> DataFrame:

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from spintally.model import CHANGES, COUNTS, JOB_TABLES, USER_TOTALS
+from spintally.model import CHANGES, COUNTS, EVENTS, JOB_TABLES, USER_STATE, USER_TOTALS
 from spintally.operators.changes import apply_changes
 from spintally.operators.joins import MAX_BROADCAST_ROWS
 from spintally.operators.ranking import leading_rows
 from spintally.plans.catch_up import catch_up
 from spintally.plans.daily import RunRefusedError
+from spintally.plans.live import LiveState, increment_log, raise_counters
 from spintally.queries import audience, audits, maintenance, operations, predictions, streams
 from spintally.queries.base import SETTINGS, inputs, new_snapshots, read
 from spintally.session import configured
@@ -145,3 +146,14 @@ def test_fatigue_is_measured_in_bounded_tasks(spark, even_dir):
 def test_the_runs_of_a_score_history_share_their_shuffles(spark, even_dir, user_step_shuffles):
     operations.track_score_history(spark, even_dir)
     assert user_step_shuffles == [0] * 6
+
+
+def test_live_user_rows_are_shuffled_once_and_then_stay_in_their_buckets(spark, even_dir, awkward_dir, home):
+    tables = inputs(spark, even_dir)
+    raise_counters(increment_log(spark, home), read(spark, awkward_dir, EVENTS).limit(30))
+    with rows_moved(spark) as rolled:
+        LiveState(spark, home, tables, 3).roll_over(SETTINGS)
+    raise_counters(increment_log(spark, home), read(spark, awkward_dir, EVENTS).limit(60))
+    with rows_moved(spark) as moved:
+        assert LiveState(spark, home, tables).read(USER_STATE, SETTINGS.run_date).toArrow().num_rows >= KEYS
+    assert rolled[0] < 10 * KEYS and moved[0] < KEYS / 5
