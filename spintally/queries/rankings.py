@@ -7,13 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.analytics import rankings, score_checks
-from spintally.model import COUNTS, EVENTS, TRACK_STATE, TRACK_TOTALS, USER_STATE
+from spintally.model import COUNTS, EVENTS, TRACK_STATE, TRACK_TOTALS, USER_STATE, USER_TOTALS
 from spintally.operators.scoring import TRACK_SCORE, explain_scores
 from spintally.plans.daily import REFRESH_TRACKS, REFRESH_USERS, SCORE_TRACKS, SCORE_USERS, preview
 from spintally.plans.maintenance import publish_for_date
-from spintally.queries.base import SETTINGS, Source, Workspace, inputs, read
+from spintally.queries.base import SETTINGS, Source, Workspace, inputs, read, split_inputs
+from spintally.session import in_session
 from spintally.settings import RunSettings
+from spintally.sources.buckets import Buckets
 from spintally.sources.scratch import materialize
+from spintally.sources.sizing import in_bounded_tasks, materialize_bounded, task_count
 from spintally.sources.tables import Tables
 
 
@@ -28,10 +31,13 @@ def station_top_tracks(
 
 def listener_station_playlist(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:
     """Ten tracks for every listener on each of their stations, by the station's score plus their own."""
-    tables = preview(inputs(spark, source), settings, REFRESH_USERS, SCORE_USERS)
-    users = materialize(tables.read(USER_STATE), "users")
+    tables = split_inputs(spark, source)
+    buckets = Buckets(task_count(tables.read(USER_STATE)), USER_TOTALS.key)
+    tables = preview(tables.rearranged(USER_STATE, buckets.stored), settings, REFRESH_USERS, SCORE_USERS)
+    users = in_session(materialize(buckets.kept_in_joins(in_bounded_tasks(tables.read(USER_STATE))), "users"), spark)
     tables = tables.with_rows(USER_STATE, users, tables.origin(USER_STATE))
-    return rankings.playlists(preview(tables, settings, REFRESH_TRACKS, SCORE_TRACKS).read(TRACK_STATE), users)
+    tracks = preview(tables, settings, REFRESH_TRACKS, SCORE_TRACKS).read(TRACK_STATE)
+    return materialize_bounded(rankings.playlists(in_bounded_tasks(tracks), users), "playlists")
 
 
 def group_track_chart(spark: SparkSession, source: Source, settings: RunSettings = SETTINGS) -> DataFrame:

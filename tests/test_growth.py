@@ -13,7 +13,7 @@ from spintally.operators.ranking import leading_rows
 from spintally.plans.catch_up import catch_up
 from spintally.plans.daily import RunRefusedError
 from spintally.plans.live import LiveState, increment_log, raise_counters
-from spintally.queries import audience, audits, maintenance, operations, predictions, streams
+from spintally.queries import audience, audits, maintenance, operations, predictions, rankings, streams
 from spintally.queries.base import SETTINGS, inputs, new_snapshots, read
 from spintally.session import configured
 from spintally.sources.buckets import Buckets
@@ -157,3 +157,7 @@ def test_live_user_rows_are_shuffled_once_and_then_stay_in_their_buckets(spark,
     with rows_moved(spark) as moved:
         assert LiveState(spark, home, tables).read(USER_STATE, SETTINGS.run_date).toArrow().num_rows >= KEYS
     assert rolled[0] < 10 * KEYS and moved[0] < KEYS / 5
+
+
+def test_playlists_are_picked_in_bounded_tasks(spark, even_dir):
+    assert most_rows_a_task(spark, rankings.listener_station_playlist, even_dir) < KEYS / 2
