@@ -161,3 +161,11 @@ def test_live_user_rows_are_shuffled_once_and_then_stay_in_their_buckets(spark,
 
 def test_playlists_are_picked_in_bounded_tasks(spark, even_dir):
     assert most_rows_a_task(spark, rankings.listener_station_playlist, even_dir) < KEYS / 2
+
+
+def test_a_catch_up_shares_its_shuffles_and_a_restart_repeats_none(spark, even_dir, user_step_shuffles):
+    snapshots = new_snapshots(spark)
+    catch_up(inputs(spark, even_dir), snapshots, SETTINGS, days_ago(-1))
+    with rows_moved(spark) as moved:
+        catch_up(inputs(spark, even_dir), snapshots, SETTINGS, days_ago(-1))
+    assert user_step_shuffles == [0] * 4 and moved[0] < 100
